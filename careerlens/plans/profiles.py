@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from careerlens.functions.expressions import band_values, cast_numeric
 from careerlens.operators.aggregates import weighted_mean
 from careerlens.operators.reshape import pivot_values
+from careerlens.plans.master import ELIGIBLE_ELEMENTS_SQL, MAJOR_OCCUPATIONS_SQL, element_lists_sql
 from careerlens.plans.occupations import oj_band, rw_band
 from careerlens.settings import (
     ENTRY_LEVEL_RW_BELOW,
@@ -68,3 +69,50 @@ def major_entry_wage(profiles: DataFrame, rw_below: int = ENTRY_LEVEL_RW_BELOW)
         weighted_mean("a_mean", "tot_emp").alias("wage")
     )
     return wage.withColumn("wage_band", wage_band("wage"))
+
+
+def bands_sql(a_mean: str = "a_mean") -> str:
+    return f"""
+  CASE WHEN {a_mean} < 50000 THEN '5万以下' WHEN {a_mean} > 50000 AND {a_mean} <= 100000 THEN '5万-10万'
+       WHEN {a_mean} > 100000 AND {a_mean} <= 150000 THEN '10万-15万' WHEN {a_mean} > 150000 THEN '15万-20万'
+  END AS wage_band,
+  CASE WHEN rw < 7 THEN '初级，2年以下' WHEN rw >= 7 AND rw < 11 THEN '中级，2-8年'
+       WHEN rw = 11 THEN '高级，10年以上' END AS rw_band,
+  CASE WHEN oj <= 3 THEN '0-3月' WHEN oj > 3 AND oj < 6 THEN '3-12月' WHEN oj >= 6 THEN '1年以上' END AS oj_band"""
+
+
+def pivot_sql(rows: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return f"""
+SELECT {k},
+  max(elements) FILTER (WHERE measure = 'Abilities') AS abilities,
+  max(elements) FILTER (WHERE measure = 'Knowledge') AS knowledge,
+  max(elements) FILTER (WHERE measure = 'Skills') AS skills,
+  max(elements) FILTER (WHERE measure = 'WorkActivities') AS work_activities
+FROM ({rows}) r GROUP BY {k}"""
+
+
+def _profiles_sql() -> str:
+    rows = f"""
+SELECT mo.major_code, l.* FROM ({MAJOR_OCCUPATIONS_SQL}) mo
+JOIN ({element_lists_sql(ELIGIBLE_ELEMENTS_SQL)}) l ON mo.occ_code = l.occ_code WHERE l.rl <= 6"""
+    wide = pivot_sql(rows, PROFILE_KEYS)
+    return f"""
+SELECT major_code, occ_title, oj, pt, rw, tot_emp, a_mean, a_median,
+  abilities, knowledge, skills, work_activities, {bands_sql()}
+FROM (SELECT * REPLACE (TRY_CAST(a_mean AS DOUBLE) AS a_mean) FROM ({wide}) w) p"""
+
+
+MAJOR_PROFILES_SQL = _profiles_sql()
+
+MAJOR_ENTRY_WAGE_SQL = f"""
+SELECT major_code, wage,
+  CASE WHEN wage < 50000 THEN '5万以下' WHEN wage > 50000 AND wage <= 100000 THEN '5万-10万'
+       WHEN wage > 100000 AND wage <= 150000 THEN '10万-15万' WHEN wage > 150000 THEN '15万-20万'
+  END AS wage_band
+FROM (
+  SELECT major_code,
+    CASE WHEN bool_or(tot_emp IS NULL OR (a_mean IS NULL AND tot_emp <> 0)) OR sum(tot_emp) = 0 THEN NULL
+         ELSE sum(a_mean * tot_emp) / sum(tot_emp) END AS wage
+  FROM ({MAJOR_PROFILES_SQL}) p WHERE rw < 7 GROUP BY major_code) g
+"""

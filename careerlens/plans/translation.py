@@ -15,8 +15,16 @@ from careerlens.functions.expressions import render_template
 from careerlens.operators.aggregates import aligned_string_agg, ordered_string_agg
 from careerlens.operators.joins import dictionary_lookup
 from careerlens.operators.ranking import first_per_key, with_position
-from careerlens.plans.master import LIST_KEYS
-from careerlens.plans.profiles import LIST_COLUMNS, PROFILE_COLUMNS, pivot_profiles, with_bands
+from careerlens.plans.master import ELIGIBLE_ELEMENTS_SQL, LIST_KEYS, MAJOR_OCCUPATIONS_SQL
+from careerlens.plans.profiles import (
+    LIST_COLUMNS,
+    MAJOR_ENTRY_WAGE_SQL,
+    PROFILE_COLUMNS,
+    bands_sql,
+    pivot_profiles,
+    pivot_sql,
+    with_bands,
+)
 from careerlens.settings import MAJOR_PARAGRAPH, MAX_EDUCATION_LEVEL, OCCUPATION_PARAGRAPH
 
 APPENDIX_KEYS = ["major_code", "occ_title", "occ_label", "oj", "pt", "rw", "tot_emp", "a_mean", "a_median"]
@@ -137,3 +145,63 @@ def untranslated_terms(
         .unionByName(missing(profiles, "occ_title", title_dict, "occ_title", "final_translation", "title"))
         .unionByName(missing(profiles, "major_code", major_dict, "major_code", "major_label", "major"))
     )
+
+
+def _appendix_sql() -> str:
+    k = ", ".join(LIST_KEYS)
+    lists = f"""
+SELECT {k}, string_agg(coalesce(tr, 'NA'), ',' ORDER BY data_value DESC, element_id, tr NULLS LAST) AS elements
+FROM (SELECT e.*, d.final_translation AS tr FROM ({ELIGIBLE_ELEMENTS_SQL}) e
+      LEFT JOIN element_dict d ON e.element_name = d.element_name) x
+WHERE measure IS NOT NULL GROUP BY {k}"""
+    rows = f"""
+SELECT mo.major_code, l.*, t.final_translation AS occ_label FROM ({MAJOR_OCCUPATIONS_SQL}) mo
+JOIN ({lists}) l ON mo.occ_code = l.occ_code
+LEFT JOIN title_dict t ON l.occ_title = t.occ_title
+WHERE l.rl <= 6"""
+    wide = pivot_sql(rows, APPENDIX_KEYS)
+    banded = f"""
+SELECT p.major_code, occ_title, occ_label, oj, pt, rw, tot_emp, a_mean, a_median,
+  abilities, knowledge, skills, work_activities, {bands_sql()}, md.major_label
+FROM (SELECT * REPLACE (TRY_CAST(a_mean AS DOUBLE) AS a_mean) FROM ({wide}) w) p
+LEFT JOIN major_dict md ON p.major_code = md.major_code"""
+    rest = [c for c in APPENDIX_COLUMNS if c not in ("major_code", "rw", "occ_title", "occ_label")]
+    order = ", ".join(
+        ["major_code NULLS FIRST", "rw NULLS LAST", "occ_title NULLS FIRST", "occ_label NULLS FIRST"]
+        + [f"{c} NULLS FIRST" for c in rest]
+    )
+    return f"SELECT *, CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS position FROM ({banded}) b"
+
+
+TRANSLATED_APPENDIX_SQL = _appendix_sql()
+
+MAJOR_PARAGRAPHS_SQL = f"""
+WITH a AS ({TRANSLATED_APPENDIX_SQL}),
+g AS (
+  SELECT major_code, major_label,
+    string_agg(coalesce(occ_label, 'NA'), ',' ORDER BY position) AS occ_labels,
+    string_agg(coalesce(rw_band, 'NA'), ',' ORDER BY position) AS rw_bands,
+    string_agg(coalesce(oj_band, 'NA'), ',' ORDER BY position) AS oj_bands
+  FROM a GROUP BY major_code, major_label)
+SELECT g.major_code, g.major_label, occ_labels, rw_bands, oj_bands, w.wage_band,
+  '以美国2015年的数据为例，' || coalesce(g.major_label, 'NA') || '所对应的主要就业岗位包括' || occ_labels
+  || '。根据美国职业信息库的调查,该专业对应的初级岗位在美国平均工资区间为' || coalesce(w.wage_band, 'NA') || '美元。' AS text
+FROM g LEFT JOIN ({MAJOR_ENTRY_WAGE_SQL}) w ON g.major_code = w.major_code
+"""
+
+EDIT_WORKLIST_SQL = f"""
+SELECT {', '.join(c for c in APPENDIX_COLUMNS if c != 'major_code')} FROM (
+  SELECT *, row_number() OVER (PARTITION BY occ_title ORDER BY position) AS rn
+  FROM ({TRANSLATED_APPENDIX_SQL}) a) t WHERE rn = 1
+"""
+
+OCCUPATION_PARAGRAPHS_SQL = f"""
+SELECT a.major_code, a.occ_title,
+  coalesce(md.major_label, 'NA') || coalesce(e.rw_band, 'NA') || chr(10) || coalesce(e.occ_label, 'NA')
+  || ' (' || coalesce(a.occ_title, 'NA') || ') 所需要的培训时间为' || coalesce(e.oj_band, 'NA')
+  || '。该岗位的工作任务包括' || coalesce(e.work_activities, 'NA') || '。按重要性排列，要求掌握的技能有'
+  || coalesce(e.skills, 'NA') || '；知识包括' || coalesce(e.knowledge, 'NA') || '。' || chr(10) AS text
+FROM ({TRANSLATED_APPENDIX_SQL}) a
+LEFT JOIN profile_edits e ON a.occ_title = e.occ_title
+LEFT JOIN major_dict md ON a.major_code = md.major_code
+"""
