@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careerlens.plans import lookups as LK
+from careerlens.plans import majors as MJ
 from careerlens.plans import master as M
 from careerlens.plans import occupations as O
 from careerlens.plans import profiles as P
+from careerlens.plans import quality as QA
 from careerlens.plans import translation as TR
+from careerlens.plans import wages as W
 from careerlens.sources.tables import Tables
 
 
@@ -194,3 +198,115 @@ def untranslated_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return TR.untranslated_terms(
         s.eligible(), s.profiles(), s.t.element_dict, s.t.title_dict, s.t.major_dict
     )
+
+
+# Wages -------------------------------------------------------------------------
+
+def wage_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.wage_bands(Tables(spark, source_dir).wages)
+
+
+def wage_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.load_wages(Tables(spark, source_dir).wages)
+
+
+def distinct_wages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.distinct_wages(Tables(spark, source_dir).wages)
+
+
+def wage_lookup_by_occupation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return W.wage_lookup_by_occupation(t.occ2soc, t.wages)
+
+
+def soc_group_wage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.soc_group_wage(Tables(spark, source_dir).wages)
+
+
+# Majors ------------------------------------------------------------------------
+
+def major_slots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.major_slots(Tables(spark, source_dir).majors)
+
+
+def major_slot_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    return MJ.major_slot_lists(Tables(spark, source_dir).majors)
+
+
+def repaired_major_slots(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return MJ.repaired_major_slots(t.majors, t.cip2soc)
+
+
+def major_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Study(spark, source_dir)
+    return MJ.major_summary(s.t.majors, s.t.cip2soc, s.major_occupations(), s.entry_wage())
+
+
+# Lookups -----------------------------------------------------------------------
+
+def distinct_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LK.distinct_rows(Tables(spark, source_dir).cip2soc)
+
+
+def distinct_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LK.distinct_rows(Tables(spark, source_dir).ratings)
+
+
+def rated_occupations(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return LK.rated_occupations(t.occ2soc, t.ratings)
+
+
+def title_translation_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return LK.title_translation_lookup(t.occ2soc, t.title_dict)
+
+
+def element_translation_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return LK.element_translation_lookup(t.ratings, t.element_dict)
+
+
+def titled_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return LK.titled_edits(t.occ2soc, t.profile_edits)
+
+
+def occupation_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LK.occupation_order(Tables(spark, source_dir).occ2soc)
+
+
+# Checks ------------------------------------------------------------------------
+
+def ratings_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    checked = QA.rating_check(Tables(spark, source_dir).ratings)
+    return checked.where(F.col("reason").isNotNull())
+
+
+def element_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QA.element_name_conflicts(Tables(spark, source_dir).ratings)
+
+
+def title_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QA.title_conflicts(Tables(spark, source_dir).occ2soc)
+
+
+def dictionary_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return QA.dictionary_key_conflicts(QA.dictionary_entries(t.title_dict, t.major_dict, t.element_dict))
+
+
+def occupation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return QA.occupation_coverage(t.occ2soc, t.ratings, t.education, t.tools, t.wages)
+
+
+def programme_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return QA.programme_coverage(t.cip2soc, t.occ2soc, t.ratings, t.wages)
+
+
+def edited_text_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return QA.edited_text_reconciliation(t.profile_edits, t.title_dict, t.element_dict)
