@@ -158,3 +158,55 @@ def wage_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wage table with the mean wage also read as a number."""
     return Q.wage_load(spark, source_dir)
 
+
+
+def title_worklist_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the title worklist CSV (NULL as NA) and return its rows."""
+    out = _out(spark, output_dir, "title_worklist")
+    rows = TR.title_worklist(Q.Study(spark, source_dir).profiles())
+    write_csv(rows, out, order=[F.col("occ_title")])
+    return rows
+
+
+def element_worklist_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the element worklist CSV (NULL as NA) and return its rows."""
+    out = _out(spark, output_dir, "element_worklist")
+    rows = TR.element_worklist(Q.Study(spark, source_dir).eligible())
+    write_csv(rows, out, order=[F.col("element_name")])
+    return rows
+
+
+def translated_appendix_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the 17-column appendix CSV in report order and return the rows
+    with their positions."""
+    out = _out(spark, output_dir, "appendix")
+    appendix = Q.Study(spark, source_dir).appendix()
+    _write_appendix(appendix, out)
+    return appendix
+
+
+def edit_worklist_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the editors' worklist CSV (NULL as NA) and return its rows."""
+    out = _out(spark, output_dir, "edit_worklist")
+    rows = TR.edit_worklist(Q.Study(spark, source_dir).appendix())
+    write_csv(rows, out, order=[F.col("occ_title")])
+    return rows
+
+
+def major_paragraphs_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the introduction paragraphs ordered by major and return the rows."""
+    out = _out(spark, output_dir, "major_paragraphs")
+    s = Q.Study(spark, source_dir)
+    rows = TR.major_paragraphs(s.appendix(), s.entry_wage())
+    write_paragraphs(rows, out, "text", [F.col("major_code"), F.col("major_label")])
+    return rows
+
+
+def occupation_paragraphs_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the per-occupation paragraphs in appendix order and return the rows."""
+    return edited_report_job(spark, source_dir, output_dir)
+
+
+def major_extracts_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one folder per major with its extract rows and return the rows."""
+    return major_extract_job(spark, source_dir, output_dir)

@@ -240,3 +240,7 @@ FROM (SELECT DISTINCT major_code, cip_code FROM ({MAJOR_SLOTS_SQL}) z) s
 JOIN ({PROGRAMME_MASTER_SQL}) m ON s.cip_code = m.cip_code
 WHERE m.rl <= 6
 """
+
+
+OCCUPATION_ELEMENT_LISTS_SQL = element_lists_sql(OCCUPATION_ELEMENTS_SQL)
+ELIGIBLE_ELEMENT_LISTS_SQL = element_lists_sql(ELIGIBLE_ELEMENTS_SQL)

@@ -233,7 +233,8 @@ SELECT occ_code, measure, element_id, element_name, scale_id, data_value, n_resp
   SELECT *, row_number() OVER (PARTITION BY occ_code, element_id, scale_id ORDER BY
     CASE WHEN regexp_matches(rated_on, '^(0[1-9]|1[0-2])/[0-9]{4}$')
          THEN CAST(substr(rated_on, 4, 4) AS INTEGER) * 100 + CAST(substr(rated_on, 1, 2) AS INTEGER)
-    END DESC NULLS LAST, data_value DESC NULLS LAST, n_resp DESC NULLS LAST) AS rn
+    END DESC NULLS LAST, data_value DESC NULLS LAST, n_resp DESC NULLS LAST,
+    measure NULLS FIRST, element_name NULLS FIRST, rated_on NULLS FIRST) AS rn
   FROM ratings) t WHERE rn = 1
 """
 

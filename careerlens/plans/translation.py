@@ -19,6 +19,7 @@ from careerlens.plans.master import ELIGIBLE_ELEMENTS_SQL, LIST_KEYS, MAJOR_OCCU
 from careerlens.plans.profiles import (
     LIST_COLUMNS,
     MAJOR_ENTRY_WAGE_SQL,
+    MAJOR_PROFILES_SQL,
     PROFILE_COLUMNS,
     bands_sql,
     pivot_profiles,
@@ -205,3 +206,38 @@ FROM ({TRANSLATED_APPENDIX_SQL}) a
 LEFT JOIN profile_edits e ON a.occ_title = e.occ_title
 LEFT JOIN major_dict md ON a.major_code = md.major_code
 """
+
+_TITLE_ORDER = ["major_code", "oj", "pt", "rw", "tot_emp", "a_mean", "a_median"]
+
+TITLE_WORKLIST_SQL = f"""
+SELECT {', '.join(PROFILE_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY occ_title ORDER BY
+    {', '.join(c + ' NULLS LAST' for c in _TITLE_ORDER)},
+    {', '.join(c + ' NULLS FIRST' for c in PROFILE_COLUMNS if c not in _TITLE_ORDER and c != 'occ_title')}) AS rn
+  FROM ({MAJOR_PROFILES_SQL}) p) t WHERE rn = 1
+"""
+
+ELEMENT_WORKLIST_SQL = f"""
+SELECT measure, element_name FROM (
+  SELECT element_name, measure,
+    row_number() OVER (PARTITION BY element_name ORDER BY occ_code, measure) AS rn
+  FROM ({ELIGIBLE_ELEMENTS_SQL}) e WHERE element_name IS NOT NULL) t WHERE rn = 1
+"""
+
+UNTRANSLATED_TERMS_SQL = f"""
+WITH e AS ({ELIGIBLE_ELEMENTS_SQL}), p AS ({MAJOR_PROFILES_SQL})
+SELECT 'element' AS kind, element_name AS term, CAST(count(*) AS BIGINT) AS n_rows FROM e
+WHERE element_name IS NOT NULL AND element_name NOT IN
+  (SELECT element_name FROM element_dict WHERE final_translation IS NOT NULL)
+GROUP BY element_name
+UNION ALL
+SELECT 'title', occ_title, CAST(count(*) AS BIGINT) FROM p
+WHERE occ_title IS NOT NULL AND occ_title NOT IN
+  (SELECT occ_title FROM title_dict WHERE final_translation IS NOT NULL)
+GROUP BY occ_title
+UNION ALL
+SELECT 'major', major_code, CAST(count(*) AS BIGINT) FROM p
+WHERE major_code IS NOT NULL AND major_code NOT IN
+  (SELECT major_code FROM major_dict WHERE major_label IS NOT NULL)
+GROUP BY major_code
+"""
