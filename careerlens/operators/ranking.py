@@ -45,24 +45,15 @@ def top_k_with_ties(
     value, so rows tied at the boundary are all kept and repeated rows count.
     NULL values are never ranked.
 
-    The rows themselves are not sorted per group.  Rows are first counted per
-    (group, value) with a partial aggregate; the k largest values of each group
-    are chosen from those counts (the window limit runs map-side too); then the
-    rows are matched back to the kept values with an equi-join whose small side
-    Spark can broadcast at run time.
+    Written as ``rank() <= k`` so that Spark plans a partial window-group limit
+    before the shuffle: each map task keeps only its own top k (with ties) per
+    group, so a group holding a large share of all rows sends at most k rows
+    (plus ties) per task across the network, and the final sort per group is
+    equally small.
     """
-    keys = list(keys)
-    vals = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
-    above = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    kept = (
-        vals.withColumn("_d", F.dense_rank().over(w))
-        .where(F.col("_d") <= k)
-        .withColumn(rank_col, (F.coalesce(above, F.lit(0)) + 1).cast("int"))
-        .where(F.col(rank_col) <= k)
-        .select(*keys, value, rank_col)
-    )
-    return df.join(kept, on=[*keys, value], how="inner")
+    ranked = df.where(F.col(value).isNotNull()).withColumn(rank_col, F.rank().over(w))
+    return ranked.where(F.col(rank_col) <= k)
 
 
 def _sort_key(order: Sequence[Order], dtypes: dict[str, T.DataType]) -> list[Column] | None:
