@@ -50,12 +50,13 @@ def write_paragraphs(
 ) -> None:
     """Write one paragraph per row in ``order``, a blank line between them.
 
-    A paragraph that already ends with a line break gets one more; others get
-    two, so paragraphs are always separated by exactly one empty line.
+    The text writer ends every row with a line break; a paragraph that does
+    not already end with one gets one first, so paragraphs are always
+    separated by exactly one empty line.
     """
     text = F.col(text_col)
-    body = F.when(text.endswith("\n"), F.concat(text, F.lit("\n"))).otherwise(F.concat(text, F.lit("\n\n")))
-    out = df.orderBy(*order).select(F.regexp_replace(body, "\n$", "").alias("value"))
+    body = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
+    out = df.orderBy(*order).select(body.alias("value"))
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").text(path)
