@@ -25,13 +25,18 @@ def strict_sum(value: str) -> Column:
     return F.when(F.count(v) == F.count(F.lit(1)), F.sum(v))
 
 
-def weighted_mean(x: str, w: str) -> Column:
+def weighted_mean(x: str, w: str, skip_nulls: bool = False) -> Column:
     """sum(x * w) / sum(w) over a group.
 
     NULL when any weight is NULL, when a value is NULL under a non-zero weight,
-    or when the weights add to zero.  Rows with zero weight add nothing.
+    or when the weights add to zero.  Rows with zero weight add nothing.  With
+    ``skip_nulls`` a row missing its value or weight is left out of both sums.
     """
     xc, wc = F.col(x), F.col(w)
+    if skip_nulls:
+        both = xc.isNotNull() & wc.isNotNull()
+        total = F.sum(F.when(both, wc))
+        return F.when(total != 0, F.try_divide(F.sum(F.when(both, xc * wc)), total))
     broken = F.max((wc.isNull() | (xc.isNull() & (wc != 0))).cast("int")) == 1
     total = F.sum(wc)
     return F.when(~broken & (total != 0), F.try_divide(F.sum(xc * wc), total))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,14 +42,23 @@ def dictionary_lookup(
     dict_key: str,
     value: str,
     out: str,
+    unique: bool = False,
 ) -> DataFrame:
     """Add ``out`` = the dictionary's ``value`` for ``df[key]`` matched exactly.
 
-    A miss gives NULL; a key repeated k times in the dictionary gives k rows.
-    Dictionaries are small, but their size is not assumed: Spark broadcasts
-    them at run time only when their measured size allows.
+    A miss gives NULL; a key repeated k times in the dictionary gives k rows,
+    or, with ``unique``, fails the query naming the key.  Dictionaries are
+    small, but their size is not assumed: Spark broadcasts them at run time
+    only when their measured size allows.
     """
     d = dictionary.select(F.col(dict_key).alias("_dk"), F.col(value).alias(out))
+    if unique:
+        n = F.count(F.lit(1)).over(Window.partitionBy("_dk"))
+        d = d.withColumn(
+            out,
+            F.when(n > 1, F.raise_error(F.concat(F.lit("repeated dictionary key: "), F.col("_dk"))))
+            .otherwise(F.col(out)),
+        )
     return df.join(d, df[key] == d["_dk"], "left").drop("_dk")
 
 

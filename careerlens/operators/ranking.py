@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careerlens.session import checkpoint_dir
+from careerlens.session import work_path
 
 # An ordering term: column name, "asc" or "desc", and whether NULLs go last.
 Order = tuple[str, str, bool]
@@ -109,14 +109,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) ->
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number all rows 1..n in a total ``order``, without a single-task window.
 
-    The rows are range-partitioned and sorted in parallel, pinned with a
-    reliable checkpoint so that the two passes below see the same partitions,
-    then numbered as (rows in earlier partitions) + (index within partition).
-    Only one count per partition is broadcast.
+    The rows are range-partitioned and sorted in parallel and tagged with
+    (partition, index within partition); the tagged rows are written once as a
+    table in the checkpoint folder, so the numbering below reads fixed data
+    rather than recomputing a sort.  Position = rows in earlier partitions +
+    index + 1; only one count per sorted partition is broadcast.
     """
-    checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    path = work_path(spark, "positions")
     staged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    staged = staged.checkpoint(eager=True)
+    staged.write.mode("overwrite").parquet(path)
+    staged = spark.read.parquet(path)
     part = F.shiftrightunsigned("_rid", 33)
     counts = staged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.withColumn(

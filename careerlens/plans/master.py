@@ -77,9 +77,10 @@ MAJOR_SLOTS_SQL = "\nUNION ALL\n".join(
 
 def major_occupations(majors: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Distinct (major, occupation) pairs through the crosswalk; a slot code
-    that reaches no occupation contributes a NULL occupation."""
-    codes = major_slots(majors).select("major_code", "cip_code").distinct()
-    reach = crosswalk.select("cip_code", "occ_code").distinct()
+    that reaches no occupation contributes a NULL occupation.  Repeats from
+    repeated slots or crosswalk rows are removed once, at the end."""
+    codes = major_slots(majors).select("major_code", "cip_code")
+    reach = crosswalk.select("cip_code", "occ_code")
     return codes.join(reach, "cip_code", "left").select("major_code", "occ_code").distinct()
 
 
@@ -118,10 +119,8 @@ def programme_master(
     """One row per (programme, occupation, element name) with the element's
     level, the occupation's requirements and tool counts, and the SOC code's
     wage rows (repeated wage rows multiply rows; wage text stays raw)."""
-    occ_facts = join_on(requirements, tool_counts, ["occ_code"], "full")
-    m = crosswalk_pairs(crosswalk)
+    m = _occupation_facts(crosswalk_pairs(crosswalk), requirements, tool_counts)
     m = m.join(element_rows(top), "occ_code", "left")
-    m = m.join(occ_facts, "occ_code", "left")
     m = m.join(wages.select("soc_code", *WAGE_COLUMNS), "soc_code", "left")
     return m.select(*MASTER_COLUMNS)
 
@@ -148,6 +147,11 @@ LEFT JOIN wages w ON d.soc_code = w.soc_code
 """
 
 
+def _occupation_facts(rows: DataFrame, requirements: DataFrame, tool_counts: DataFrame) -> DataFrame:
+    """Add requirement levels and tool counts (one row per occupation each)."""
+    return rows.join(requirements, "occ_code", "left").join(tool_counts, "occ_code", "left")
+
+
 def occupation_elements(
     crosswalk: DataFrame,
     top: DataFrame,
@@ -158,27 +162,25 @@ def occupation_elements(
     """The master without programme and SOC columns, distinct rows.
 
     Built without the programme fan-out: the element rows of an occupation do
-    not depend on which programme reaches it, so reached occupations are
+    not depend on which programme reaches it, so each reached occupation is
     joined once; unmatched programmes add their first SOC code's wage rows.
+    Reached rows are distinct by construction (one row per occupation and
+    element name and distinct wage row), so only the small unmatched part
+    needs a distinct.
     """
-    w = wages.select("soc_code", *WAGE_COLUMNS)
-    occ_facts = join_on(requirements, tool_counts, ["occ_code"], "full")
-    reached = (
-        crosswalk.where(F.col("occ_code").isNotNull())
-        .select("occ_code", "occ_title", "soc_code").distinct()
-        .join(element_rows(top), "occ_code", "left")
-        .join(occ_facts, "occ_code", "left")
-        .join(w, "soc_code", "left")
-        .select(*OCCUPATION_ELEMENT_COLUMNS)
-    )
+    w = wages.select("soc_code", *WAGE_COLUMNS).distinct()
+    occupations = crosswalk.where(F.col("occ_code").isNotNull()).select(
+        "occ_code", "occ_title", "soc_code").distinct()
+    reached = _occupation_facts(
+        occupations.join(element_rows(top), "occ_code", "left"), requirements, tool_counts
+    ).join(w, "soc_code", "left").select(*OCCUPATION_ELEMENT_COLUMNS)
     unmatched = crosswalk_pairs(crosswalk.where(F.col("occ_code").isNull())).join(w, "soc_code", "left")
-    unmatched = unmatched.select(
-        *[F.col(c) if c in WAGE_COLUMNS or c in ("occ_code", "occ_title") else F.lit(None).alias(c)
-          for c in OCCUPATION_ELEMENT_COLUMNS]
-    )
     schema = {f.name: f.dataType for f in reached.schema.fields}
-    unmatched = unmatched.select(*[F.col(c).cast(schema[c]).alias(c) for c in OCCUPATION_ELEMENT_COLUMNS])
-    return reached.unionByName(unmatched).distinct()
+    unmatched = unmatched.select(
+        *[(F.col(c) if c in WAGE_COLUMNS or c in ("occ_code", "occ_title") else F.lit(None))
+          .cast(schema[c]).alias(c) for c in OCCUPATION_ELEMENT_COLUMNS]
+    ).distinct()
+    return reached.unionByName(unmatched)
 
 
 OCCUPATION_ELEMENTS_SQL = f"""
@@ -212,10 +214,14 @@ def eligible_elements(
     occ_elements: DataFrame, major_occ: DataFrame, max_rl: int = MAX_EDUCATION_LEVEL
 ) -> DataFrame:
     """Occupation element rows needing education level ``max_rl`` or less and
-    reachable from some major, without tool counts; one row per distinct row."""
-    reachable = major_occ.where(F.col("occ_code").isNotNull()).select("occ_code").distinct()
+    reachable from some major, without tool counts; one row per distinct row.
+
+    Tool counts are a function of the occupation, so dropping them keeps the
+    distinct rows of ``occ_elements`` distinct and no further dedup is needed.
+    """
+    reachable = major_occ.where(F.col("occ_code").isNotNull()).select("occ_code")
     rows = occ_elements.where(F.col("rl") <= max_rl).join(reachable, "occ_code", "left_semi")
-    return rows.select(*ELIGIBLE_COLUMNS).distinct()
+    return rows.select(*ELIGIBLE_COLUMNS)
 
 
 ELIGIBLE_ELEMENTS_SQL = f"""

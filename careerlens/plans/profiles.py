@@ -62,11 +62,25 @@ def major_profiles(
     return with_bands(wide).select(*PROFILE_COLUMNS)
 
 
-def major_entry_wage(profiles: DataFrame, rw_below: int = ENTRY_LEVEL_RW_BELOW) -> DataFrame:
+def major_entry_wage(
+    profiles: DataFrame,
+    rw_below: int = ENTRY_LEVEL_RW_BELOW,
+    once_per_wage_row: bool = False,
+    skip_nulls: bool = False,
+) -> DataFrame:
     """Employment-weighted mean wage of each major's entry-level profile rows,
-    with its band.  A SOC code shared by several profile rows weighs once per row."""
-    wage = profiles.where(F.col("rw") < rw_below).groupBy("major_code").agg(
-        weighted_mean("a_mean", "tot_emp").alias("wage")
+    with its band.
+
+    By default a SOC code shared by several profile rows weighs once per row;
+    ``once_per_wage_row`` counts each distinct (major, employment, wage) once
+    instead.  ``skip_nulls`` leaves rows with a missing wage or employment out
+    of both sums rather than making the mean missing.
+    """
+    rows = profiles.where(F.col("rw") < rw_below)
+    if once_per_wage_row:
+        rows = rows.select("major_code", "tot_emp", "a_mean").distinct()
+    wage = rows.groupBy("major_code").agg(
+        weighted_mean("a_mean", "tot_emp", skip_nulls).alias("wage")
     )
     return wage.withColumn("wage_band", wage_band("wage"))
 

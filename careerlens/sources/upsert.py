@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careerlens.session import checkpoint_dir
+from careerlens.session import work_path
 
 BUCKET = "bucket"
 
@@ -53,9 +53,9 @@ def replace_keys(
     keys of ``new_rows``) by ``new_rows``; untouched keys keep their rows.
 
     Only the touched buckets are read and rewritten.  Their new content is
-    pinned with a reliable checkpoint before the overwrite, so the write never
-    reads the files it replaces and a lost executor recomputes from the
-    checkpoint, not from half-written output.
+    first written as a staging table in the checkpoint folder, so the final
+    overwrite never reads the files it replaces, and a lost executor during
+    the overwrite recomputes from the staged files.
     """
     keys = list(keys)
     changed = (replaced_keys if replaced_keys is not None else new_rows).select(*keys).distinct()
@@ -67,7 +67,8 @@ def replace_keys(
     fresh = new_rows.withColumn(BUCKET, bucket_of(keys, n_buckets))
     stored = spark.read.schema(fresh.schema).parquet(path).where(F.col(BUCKET).isin(touched))
     kept = stored.join(changed, [*keys, BUCKET], "left_anti")
-    checkpoint_dir(spark)
-    merged = kept.unionByName(fresh).checkpoint(eager=True)
+    staging = work_path(spark, "upsert-staging")
+    kept.unionByName(fresh).write.mode("overwrite").parquet(staging)
+    merged = spark.read.schema(fresh.schema).parquet(staging)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(BUCKET).parquet(path))
