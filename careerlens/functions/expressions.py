@@ -87,8 +87,7 @@ def month_year_key(c: str | Column) -> Column:
     c = _col(c)
     return F.when(
         c.rlike(MONTH_YEAR),
-        F.regexp_extract(c, MONTH_YEAR, 2).cast("int") * 100
-        + F.regexp_extract(c, MONTH_YEAR, 1).cast("int"),
+        F.substring(c, 4, 4).cast("int") * 100 + F.substring(c, 1, 2).cast("int"),
     )
 
 

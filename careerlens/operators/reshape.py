@@ -73,13 +73,10 @@ def unpivot_slots(
     The slot number is the column's 1-based position in ``slot_cols``.  With
     ``drop_blank`` NULL and empty values are left out; the text is not trimmed.
     """
-    entries = F.array(
-        *[
-            F.struct(F.lit(i).cast("int").alias(slot_name), F.col(c).cast("string").alias(value_name))
-            for i, c in enumerate(slot_cols, start=1)
-        ]
-    )
-    out = df.select(*ids, F.inline(entries))
+    pairs = ", ".join(f"{i}, CAST(`{c}` AS STRING)" for i, c in enumerate(slot_cols, start=1))
+    entries = F.expr(f"stack({len(slot_cols)}, {pairs}) AS (`{slot_name}`, `{value_name}`)")
+    out = df.select(*ids, entries)
+    out = out.withColumn(slot_name, F.col(slot_name).cast("int"))
     if drop_blank:
         out = out.where(F.col(value_name).isNotNull() & (F.col(value_name) != ""))
     return out

@@ -21,46 +21,72 @@ from careerlens.plans import wages as W
 from careerlens.sources.tables import Tables
 
 
+def _once(method):
+    """Build an intermediate product once per Study, so that one query plan
+    refers to a single copy of it (and Spark can reuse its exchanges)."""
+    name = f"_{method.__name__}"
+
+    def wrapper(self):
+        if name not in self.__dict__:
+            self.__dict__[name] = method(self)
+        return self.__dict__[name]
+
+    wrapper.__name__ = method.__name__
+    wrapper.__doc__ = method.__doc__
+    return wrapper
+
+
 class Study:
     """The study's intermediate products over one source folder, built lazily."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.t = Tables(spark, source_dir)
 
+    @_once
     def top(self) -> DataFrame:
         return O.top_elements(self.t.ratings)
 
+    @_once
     def requirements(self) -> DataFrame:
         return O.occupation_requirements(self.t.education)
 
+    @_once
     def tool_counts(self) -> DataFrame:
         return O.occupation_tool_counts(self.t.tools)
 
+    @_once
     def crosswalk(self) -> DataFrame:
         return M.programme_crosswalk(self.t.cip2soc, self.t.occ2soc)
 
+    @_once
     def master(self) -> DataFrame:
         return M.programme_master(
             self.crosswalk(), self.top(), self.requirements(), self.tool_counts(), self.t.wages
         )
 
+    @_once
     def major_occupations(self) -> DataFrame:
         return M.major_occupations(self.t.majors, self.crosswalk())
 
+    @_once
     def occupation_elements(self) -> DataFrame:
         return M.occupation_elements(
             self.crosswalk(), self.top(), self.requirements(), self.tool_counts(), self.t.wages
         )
 
+    @_once
     def eligible(self) -> DataFrame:
         return M.eligible_elements(self.occupation_elements(), self.major_occupations())
 
+    @_once
     def profiles(self) -> DataFrame:
         return P.major_profiles(self.major_occupations(), M.element_lists(self.eligible()))
 
+    @_once
     def entry_wage(self) -> DataFrame:
         return P.major_entry_wage(self.profiles())
 
+    @_once
     def appendix(self) -> DataFrame:
         return TR.translated_appendix(
             self.major_occupations(), self.eligible(), self.t.element_dict,

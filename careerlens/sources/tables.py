@@ -30,4 +30,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.source_dir, name)
+        df = read_table(self.spark, self.source_dir, name)
+        self.__dict__[name] = df
+        return df
