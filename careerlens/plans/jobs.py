@@ -49,7 +49,7 @@ def translation_worklist_job(
 ) -> DataFrame:
     """Write the two translator worklists as CSV and return them tagged by list."""
     out = _out(spark, output_dir, "translation_worklists")
-    s = Q.Study(spark, source_dir)
+    s = Q.Study(spark, source_dir).stage_shared()
     titles = TR.title_worklist(s.profiles())
     elements = TR.element_worklist(s.eligible())
     write_csv(titles, f"{out}/title_worklist", order=[F.col("occ_title")])
@@ -67,7 +67,7 @@ def translated_report_job(
     """Write the translated appendix CSV and the per-major introduction
     paragraphs; return the paragraph rows."""
     out = _out(spark, output_dir, "translated_report")
-    s = Q.Study(spark, source_dir)
+    s = Q.Study(spark, source_dir).stage_shared()
     appendix = s.appendix()
     _write_appendix(appendix, f"{out}/appendix")
     paragraphs = TR.major_paragraphs(appendix, s.entry_wage())
@@ -196,7 +196,7 @@ def edit_worklist_export(spark: SparkSession, source_dir: str, output_dir: str |
 def major_paragraphs_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the introduction paragraphs ordered by major and return the rows."""
     out = _out(spark, output_dir, "major_paragraphs")
-    s = Q.Study(spark, source_dir)
+    s = Q.Study(spark, source_dir).stage_shared()
     rows = TR.major_paragraphs(s.appendix(), s.entry_wage())
     write_paragraphs(rows, out, "text", [F.col("major_code"), F.col("major_label")])
     return rows

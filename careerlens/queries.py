@@ -18,6 +18,7 @@ from careerlens.plans import profiles as P
 from careerlens.plans import quality as QA
 from careerlens.plans import translation as TR
 from careerlens.plans import wages as W
+from careerlens.session import stage
 from careerlens.sources.tables import Tables
 
 
@@ -94,6 +95,14 @@ class Study:
         )
 
 
+    def stage_shared(self) -> Study:
+        """Write the major-occupation pairs and eligible element rows once, for
+        jobs that use them in more than one separately executed plan."""
+        self.__dict__["_major_occupations"] = stage(self.major_occupations(), "major_occupations")
+        self.__dict__["_eligible"] = stage(self.eligible(), "eligible_elements")
+        return self
+
+
 # Occupation-level reductions ------------------------------------------------
 
 def education_modal_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,7 +214,7 @@ def translated_appendix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def major_paragraphs(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir).stage_shared()
     return TR.major_paragraphs(s.appendix(), s.entry_wage())
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -32,3 +32,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for output ``name``."""
     return f"{checkpoint_dir(spark).rstrip('/')}/careerlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table under the checkpoint folder and read it back.
+
+    Used where one job needs the same intermediate in several separately
+    executed plans: it cuts the lineage, so later plans (and a lost executor)
+    read the written files instead of recomputing the upstream joins.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
