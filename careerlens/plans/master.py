@@ -9,7 +9,7 @@ fanned-out table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careerlens.operators.aggregates import ordered_string_agg
@@ -250,3 +250,30 @@ WHERE m.rl <= 6
 
 OCCUPATION_ELEMENT_LISTS_SQL = element_lists_sql(OCCUPATION_ELEMENTS_SQL)
 ELIGIBLE_ELEMENT_LISTS_SQL = element_lists_sql(ELIGIBLE_ELEMENTS_SQL)
+
+
+def major_element_demand(major_occ: DataFrame, eligible: DataFrame) -> DataFrame:
+    """How many of each major's reachable eligible occupations rank an element
+    among their top elements, per measure, with the element's rank in the
+    major (1 = shared by most occupations, ties share a rank).
+
+    This tells a programme which skills, knowledge, abilities and activities
+    its graduates' likely occupations ask for most often.
+    """
+    pairs = major_occ.where(F.col("occ_code").isNotNull()).select("major_code", "occ_code").distinct()
+    rows = eligible.where(F.col("element_name").isNotNull()).select("occ_code", "measure", "element_name")
+    counts = pairs.join(rows, "occ_code", "inner").groupBy("major_code", "measure", "element_name").agg(
+        F.count_distinct("occ_code").alias("n_occupations"))
+    w = Window.partitionBy("major_code", "measure").orderBy(F.col("n_occupations").desc())
+    return counts.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+MAJOR_ELEMENT_DEMAND_SQL = f"""
+WITH c AS (
+  SELECT mo.major_code, e.measure, e.element_name, CAST(count(DISTINCT mo.occ_code) AS BIGINT) AS n_occupations
+  FROM (SELECT DISTINCT major_code, occ_code FROM ({MAJOR_OCCUPATIONS_SQL}) m WHERE occ_code IS NOT NULL) mo
+  JOIN ({ELIGIBLE_ELEMENTS_SQL}) e ON mo.occ_code = e.occ_code
+  WHERE e.element_name IS NOT NULL
+  GROUP BY mo.major_code, e.measure, e.element_name)
+SELECT *, CAST(rank() OVER (PARTITION BY major_code, measure ORDER BY n_occupations DESC) AS INTEGER) AS rank FROM c
+"""

@@ -189,6 +189,11 @@ def eligible_element_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.element_lists(Study(spark, source_dir).eligible())
 
 
+def major_element_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Study(spark, source_dir)
+    return M.major_element_demand(s.major_occupations(), s.eligible())
+
+
 # Profiles and wages ------------------------------------------------------------
 
 def major_profiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from careerlens.functions.expressions import month_year_key
 from careerlens.schemas import RATINGS
@@ -86,9 +87,13 @@ def _empty(spark: SparkSession) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    try:
+        spark.read.schema(_empty(spark).schema).parquet(path)
+        return True
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return False
+        raise
 
 
 def read_latest_ratings(spark: SparkSession, table_path: str) -> DataFrame:

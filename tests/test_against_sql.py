@@ -32,6 +32,7 @@ CASES = {
     "eligible_elements": (Q.eligible_elements, master.ELIGIBLE_ELEMENTS_SQL),
     "eligible_element_lists": (Q.eligible_element_lists, master.ELIGIBLE_ELEMENT_LISTS_SQL),
     "major_extracts": (Q.major_extracts, master.MAJOR_EXTRACTS_SQL),
+    "major_element_demand": (Q.major_element_demand, master.MAJOR_ELEMENT_DEMAND_SQL),
     "major_profiles": (Q.major_profiles, profiles.MAJOR_PROFILES_SQL),
     "major_entry_wage": (Q.major_entry_wage, profiles.MAJOR_ENTRY_WAGE_SQL),
     "title_worklist": (Q.title_worklist, translation.TITLE_WORKLIST_SQL),
