@@ -96,3 +96,10 @@ def repair_programme_code(c: str | Column) -> Column:
     the leading zero lost by a numeric read ('1.0101' gives '01.0101')."""
     t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
     return F.when(t.rlike(r"^[0-9]\.[0-9]{4}$"), F.concat(F.lit("0"), t)).otherwise(t)
+
+
+def numeric_code_text(c: str | Column) -> Column:
+    """The text a numeric read of a code turns into: '01.0100' read as a number
+    prints as '1.01', and whole numbers lose their '.0'.  Use it to match codes
+    from a source that stored them as numbers."""
+    return F.regexp_replace(_col(c).cast("double").cast("string"), r"\.0$", "")

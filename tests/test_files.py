@@ -101,3 +101,17 @@ def test_paragraph_file_has_one_blank_line_between_paragraphs(spark, scratch):
     parts = sorted(f for f in os.listdir(f"{scratch}/p") if f.startswith("part-"))
     text = "".join(open(f"{scratch}/p/{f}", encoding="utf-8").read() for f in parts)
     assert text == "first\n\nsecond\n\n"
+
+
+def test_wage_file_keeps_markers_and_reads_employment(spark, scratch):
+    # Made-up wage rows in the delivered upper-case header style.
+    write(f"{scratch}/w.csv", "OCC_CODE,TOT_EMP,A_MEAN,A_MEDIAN\n11-1011,\"1,200\",*,#\n00-0000,**,50000,48000\n")
+    rows = sorted(tuple(r) for r in DL.read_wage_file(spark, f"{scratch}/w.csv").collect())
+    assert rows == [("00-0000", None, "50000", "48000"), ("11-1011", 1200, "*", "#")]
+
+
+def test_numeric_code_text(spark):
+    from careerlens.functions.expressions import numeric_code_text
+
+    df = spark.createDataFrame([("01.0100",), ("14.0000",)], "c string")
+    assert [r[0] for r in df.select(numeric_code_text("c")).collect()] == ["1.01", "14"]
