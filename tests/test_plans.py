@@ -91,3 +91,21 @@ def test_entry_wage_options(spark):
     assert once["M"] == pytest.approx(175.0)
     skip = {r.major_code: r.wage for r in P.major_entry_wage(prof, skip_nulls=True).collect()}
     assert skip["N"] == pytest.approx(300.0)
+
+
+def test_edited_text_reconciliation_flags_items_outside_the_dictionaries(spark):
+    from careerlens import schemas
+    from careerlens.plans.quality import edited_text_reconciliation
+
+    # Made-up editors' returns and dictionaries.
+    edits = spark.createDataFrame(
+        [("Clerk", "文员", None, None, "写作，阅读", "数学", "新技能,写作", "")],
+        schemas.PROFILE_EDITS)
+    titles = spark.createDataFrame([("Clerk", "文员", "x")], schemas.TITLE_DICT)
+    elements = spark.createDataFrame(
+        [("Skills", "Writing", "w", "写作"), ("Skills", "Reading", "r", "阅读"), ("Knowledge", "Math", "m", "数学")],
+        schemas.ELEMENT_DICT)
+    got = {r.field: r for r in edited_text_reconciliation(edits, titles, elements).collect()}
+    assert got["abilities"].n_items == 2 and got["abilities"].n_known == 2 and not got["abilities"].substantive
+    assert got["skills"].unknown_items == ["新技能"] and got["skills"].substantive
+    assert got["work_activities"].n_items == 0 and got["knowledge"].label_in_dictionary
