@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careerlens.functions.expressions import band_values, cast_truncate, month_year_key
-from careerlens.operators.aggregates import ordered_string_agg, strict_sum
+from careerlens.operators.aggregates import ordered_string_agg, strict_mean, strict_sum
 from careerlens.operators.ranking import first_per_key, rows_at_group_max, top_k_with_ties
 from careerlens.operators.reshape import pivot_aggregate
 from careerlens.settings import (
@@ -191,8 +191,7 @@ def measure_level_means(ratings: DataFrame, scale: str = LEVEL_SCALE) -> DataFra
     A cell is NULL when it has no rows or when any of its rows lacks a value.
     """
     rows = ratings.where(F.col("scale_id") == scale)
-    cells = rows.groupBy("occ_code", "measure").agg(F.when(
-        F.count("data_value") == F.count(F.lit(1)), F.avg("data_value")).alias("mean"))
+    cells = rows.groupBy("occ_code", "measure").agg(strict_mean("data_value").alias("mean"))
     return pivot_aggregate(cells, ["occ_code"], "measure", "mean", MEASURE_COLUMNS, F.max)
 
 

@@ -130,3 +130,29 @@ FROM (
          ELSE sum(a_mean * tot_emp) / sum(tot_emp) END AS wage
   FROM ({MAJOR_PROFILES_SQL}) p WHERE rw < 7 GROUP BY major_code) g
 """
+
+
+OCCUPATION_PROFILE_KEYS = ["occ_code", "occ_title", "oj", "pt", "rw", "rl", "tot_emp", "a_mean", "a_median"]
+
+
+def occupation_profiles(element_lists_df: DataFrame) -> DataFrame:
+    """One profile row per occupation (and distinct wage row), at any education
+    level: the four element lists, requirements, wages and bands.
+
+    The major-free counterpart of the major profiles, for browsing every
+    occupation the crosswalk reaches.
+    """
+    wide = pivot_values(element_lists_df, OCCUPATION_PROFILE_KEYS, "measure", "elements", MEASURE_COLUMNS)
+    return with_bands(wide).select(*OCCUPATION_PROFILE_KEYS, *LIST_COLUMNS, *BAND_COLUMNS)
+
+
+def _occupation_profiles_sql() -> str:
+    from careerlens.plans.master import OCCUPATION_ELEMENT_LISTS_SQL
+
+    wide = pivot_sql(OCCUPATION_ELEMENT_LISTS_SQL, OCCUPATION_PROFILE_KEYS)
+    return f"""
+SELECT {', '.join(OCCUPATION_PROFILE_KEYS)}, abilities, knowledge, skills, work_activities, {bands_sql()}
+FROM (SELECT * REPLACE (TRY_CAST(a_mean AS DOUBLE) AS a_mean) FROM ({wide}) w) p"""
+
+
+OCCUPATION_PROFILES_SQL = _occupation_profiles_sql()

@@ -258,6 +258,12 @@ def major_entry_wage(spark: SparkSession, source_dir: str) -> DataFrame:
     return Study(spark, source_dir).entry_wage()
 
 
+def occupation_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per reached occupation at any education level: four element
+    lists, requirements, wages and bands."""
+    return P.occupation_profiles(M.element_lists(Study(spark, source_dir).occupation_elements()))
+
+
 # Translation and reports -------------------------------------------------------
 
 def title_worklist(spark: SparkSession, source_dir: str) -> DataFrame:

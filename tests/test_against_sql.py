@@ -34,6 +34,7 @@ CASES = {
     "major_extracts": (Q.major_extracts, master.MAJOR_EXTRACTS_SQL),
     "major_element_demand": (Q.major_element_demand, master.MAJOR_ELEMENT_DEMAND_SQL),
     "major_profiles": (Q.major_profiles, profiles.MAJOR_PROFILES_SQL),
+    "occupation_profiles": (Q.occupation_profiles, profiles.OCCUPATION_PROFILES_SQL),
     "major_entry_wage": (Q.major_entry_wage, profiles.MAJOR_ENTRY_WAGE_SQL),
     "title_worklist": (Q.title_worklist, translation.TITLE_WORKLIST_SQL),
     "element_worklist": (Q.element_worklist, translation.ELEMENT_WORKLIST_SQL),
