@@ -38,7 +38,7 @@ def major_extract_job(spark: SparkSession, source_dir: str, output_dir: str | No
     (occupations needing at most education level 6) to its own folder."""
     out = _out(spark, output_dir, "major_extracts")
     s = Q.Study(spark, source_dir)
-    extracts = M.major_extracts(s.t.majors, s.master())
+    extracts = M.major_extracts(s.t.majors, s.distinct_master(), master_is_distinct=True)
     write_table(extracts, f"{out}/major_extracts", partition_by=["major_code"])
     back = spark.read.schema(extracts.schema).parquet(f"{out}/major_extracts")
     return back.select(*extracts.columns)

@@ -231,13 +231,23 @@ WHERE rl <= 6 AND occ_code IN (SELECT occ_code FROM ({MAJOR_OCCUPATIONS_SQL}) mo
 
 
 def major_extracts(
-    majors: DataFrame, master: DataFrame, max_rl: int = MAX_EDUCATION_LEVEL
+    majors: DataFrame,
+    master: DataFrame,
+    max_rl: int = MAX_EDUCATION_LEVEL,
+    master_is_distinct: bool = False,
 ) -> DataFrame:
     """Distinct master rows of each major's programme codes, for occupations
-    needing education level ``max_rl`` or less (codes matched as exact text)."""
+    needing education level ``max_rl`` or less (codes matched as exact text).
+
+    A master built from distinct wage rows has no repeated rows (one row per
+    programme, occupation, element name and wage row); pass
+    ``master_is_distinct`` for such a master to skip the final distinct, a
+    shuffle of the whole fanned-out extract.
+    """
     codes = major_slots(majors).select("major_code", "cip_code").distinct()
     rows = master.where(F.col("rl") <= max_rl).join(codes, "cip_code", "inner")
-    return rows.select("major_code", *MASTER_COLUMNS).distinct()
+    rows = rows.select("major_code", *MASTER_COLUMNS)
+    return rows if master_is_distinct else rows.distinct()
 
 
 MAJOR_EXTRACTS_SQL = f"""

@@ -65,6 +65,15 @@ class Study:
             self.crosswalk(), self.top(), self.requirements(), self.tool_counts(), self.t.wages
         )
 
+    @_once
+    def distinct_master(self) -> DataFrame:
+        """The master over distinct wage rows: the same distinct rows as the
+        master, without repeats from repeated wage rows."""
+        return M.programme_master(
+            self.crosswalk(), self.top(), self.requirements(), self.tool_counts(),
+            self.t.wages.select("soc_code", *M.WAGE_COLUMNS).distinct(),
+        )
+
     @_once
     def major_occupations(self) -> DataFrame:
         return M.major_occupations(self.t.majors, self.crosswalk())
@@ -196,7 +205,7 @@ def major_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     level ``max_rl`` or less (codes matched as exact text).
     """
     s = Study(spark, source_dir)
-    return M.major_extracts(s.t.majors, s.master())
+    return M.major_extracts(s.t.majors, s.distinct_master(), master_is_distinct=True)
 
 
 def major_occupations(spark: SparkSession, source_dir: str) -> DataFrame:
