@@ -241,3 +241,9 @@ WHERE major_code IS NOT NULL AND major_code NOT IN
   (SELECT major_code FROM major_dict WHERE major_label IS NOT NULL)
 GROUP BY major_code
 """
+
+TRANSLATION_WORKLISTS_SQL = f"""
+SELECT 'title' AS list, occ_title AS term, CAST(NULL AS VARCHAR) AS measure FROM ({TITLE_WORKLIST_SQL}) t
+UNION ALL
+SELECT 'element', element_name, measure FROM ({ELEMENT_WORKLIST_SQL}) e
+"""

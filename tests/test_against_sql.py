@@ -67,6 +67,7 @@ CASES = {
     "entry_wage_job": (J.entry_wage_job, profiles.MAJOR_ENTRY_WAGE_SQL),
     "major_extract_job": (J.major_extract_job, master.MAJOR_EXTRACTS_SQL),
     "translated_report_job": (J.translated_report_job, translation.MAJOR_PARAGRAPHS_SQL),
+    "translation_worklist_job": (J.translation_worklist_job, translation.TRANSLATION_WORKLISTS_SQL),
     "edited_report_job": (J.edited_report_job, translation.OCCUPATION_PARAGRAPHS_SQL),
     "ratings_validation_job": (J.ratings_validation_job, quality.RATINGS_QUARANTINE_SQL),
 }
