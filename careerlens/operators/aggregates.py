@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careerlens.settings import NULL_TEXT
@@ -42,6 +42,63 @@ def weighted_mean(x: str, w: str, skip_nulls: bool = False) -> Column:
     return F.when(~broken & (total != 0), F.try_divide(F.sum(xc * wc), total))
 
 
+def weighted_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    x: str,
+    w: str,
+    quantiles: dict[str, tuple[int, int]],
+    total: str = "w_total",
+    skip_nulls: bool = False,
+) -> DataFrame:
+    """Lower weighted quantiles of ``x`` per group, weighted by ``w``.
+
+    ``quantiles`` maps an output column to a fraction (num, den).  The quantile
+    is the smallest value whose cumulative weight (every row with a value at
+    most it) reaches num/den of the group's total weight; the test is
+    ``den * cum >= num * total`` in the weight's own type, so integer weights
+    compare exactly.  Weights must not be negative.
+
+    Missing values follow ``weighted_mean``: every quantile is NULL when a
+    weight is NULL, a value is NULL under a non-zero weight, or the weights add
+    to zero; ``skip_nulls`` leaves rows missing a value or weight out instead.
+    Returns the keys, ``n_rows`` (rows used), ``total`` (the weight sum, NULL
+    when a weight is missing) and one column per quantile.
+
+    Rows are first summed per (group, value), so the running-sum window holds
+    one row per distinct value of a group however many rows share a value;
+    the window and the final aggregate share one shuffle on the keys.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, F.col(x).alias("_x"), F.col(w).alias("_w"))
+    if skip_nulls:
+        rows = rows.where(F.col("_x").isNotNull() & F.col("_w").isNotNull())
+    xc, wc = F.col("_x"), F.col("_w")
+    per_value = rows.groupBy(*keys, "_x").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(wc).alias("_nw"),
+        F.sum(wc).alias("_w"),
+        F.max((wc.isNull() | (xc.isNull() & (wc != 0))).cast("int")).alias("_broken"),
+    )
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valued = per_value.withColumns({
+        "_total": F.sum("_w").over(group),
+        "_cum": F.sum(F.when(xc.isNotNull(), wc)).over(running),
+    })
+    n_rows = F.sum("_n")
+    usable = (F.max("_broken") == 0) & (F.sum("_w") != 0)
+    reached = {
+        out: F.min(F.when(F.col("_cum") * den >= F.col("_total") * num, xc))
+        for out, (num, den) in quantiles.items()
+    }
+    return valued.groupBy(*keys).agg(
+        n_rows.alias("n_rows"),
+        F.when(F.sum("_nw") == n_rows, F.sum("_w")).alias(total),
+        *[F.when(usable, q).alias(out) for out, q in reached.items()],
+    )
+
+
 def _list_struct(order: Sequence[ListOrder], fields: Sequence[str]) -> Column:
     parts = []
     for i, (name, desc) in enumerate(order):

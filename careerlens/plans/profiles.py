@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careerlens.functions.expressions import band_values, cast_numeric
-from careerlens.operators.aggregates import weighted_mean
+from careerlens.operators.aggregates import weighted_mean, weighted_quantiles
 from careerlens.operators.reshape import pivot_values
 from careerlens.plans.master import ELIGIBLE_ELEMENTS_SQL, MAJOR_OCCUPATIONS_SQL, element_lists_sql
 from careerlens.plans.occupations import oj_band, rw_band
@@ -85,6 +85,34 @@ def major_entry_wage(
     return wage.withColumn("wage_band", wage_band("wage"))
 
 
+# Wage quartiles reported by major_wage_spread: output column -> fraction of employment.
+WAGE_QUARTILES = {"wage_p25": (1, 4), "wage_median": (1, 2), "wage_p75": (3, 4)}
+
+
+def major_wage_spread(
+    profiles: DataFrame,
+    rw_below: int = ENTRY_LEVEL_RW_BELOW,
+    skip_nulls: bool = False,
+) -> DataFrame:
+    """Employment-weighted wage quartiles of each major's entry-level profile
+    rows, and the spread between the upper and lower quartile.
+
+    Read beside the weighted mean wage: the same rows and weights, but it shows
+    how wide the range of entry-level pay is.  A quartile is the lowest mean
+    wage at which the rows paying at most that much hold the quartile's share of
+    the employment.  Missing wages or employment make the quartiles missing,
+    as for the mean, unless ``skip_nulls`` leaves those rows out.
+    """
+    rows = profiles.where(F.col("rw") < rw_below)
+    q = weighted_quantiles(
+        rows, ["major_code"], "a_mean", "tot_emp", WAGE_QUARTILES, "total_emp", skip_nulls
+    )
+    return q.select(
+        "major_code", "n_rows", "total_emp", *WAGE_QUARTILES,
+        (F.col("wage_p75") - F.col("wage_p25")).alias("wage_spread"),
+    )
+
+
 def bands_sql(a_mean: str = "a_mean") -> str:
     return f"""
   CASE WHEN {a_mean} < 50000 THEN '5万以下' WHEN {a_mean} > 50000 AND {a_mean} <= 100000 THEN '5万-10万'
@@ -156,3 +184,30 @@ FROM (SELECT * REPLACE (TRY_CAST(a_mean AS DOUBLE) AS a_mean) FROM ({wide}) w) p
 
 
 OCCUPATION_PROFILES_SQL = _occupation_profiles_sql()
+
+
+MAJOR_WAGE_SPREAD_SQL = f"""
+WITH r AS (SELECT major_code, a_mean AS x, tot_emp AS w FROM ({MAJOR_PROFILES_SQL}) p WHERE rw < 7),
+g AS (
+  SELECT major_code, count(*) AS n_rows,
+    CASE WHEN count(w) = count(*) THEN sum(w) END AS total_emp,
+    NOT (bool_or(w IS NULL OR (x IS NULL AND w <> 0)) OR sum(w) = 0) AS usable,
+    sum(w) AS total
+  FROM r GROUP BY major_code),
+c AS (
+  SELECT major_code, x,
+    sum(w) OVER (PARTITION BY major_code ORDER BY x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM r WHERE x IS NOT NULL),
+q AS (
+  SELECT c.major_code,
+    min(x) FILTER (WHERE 4 * cum >= g.total) AS p25,
+    min(x) FILTER (WHERE 2 * cum >= g.total) AS p50,
+    min(x) FILTER (WHERE 4 * cum >= 3 * g.total) AS p75
+  FROM c JOIN g ON c.major_code = g.major_code GROUP BY c.major_code)
+SELECT g.major_code, g.n_rows, CAST(g.total_emp AS BIGINT) AS total_emp,
+  CASE WHEN g.usable THEN q.p25 END AS wage_p25,
+  CASE WHEN g.usable THEN q.p50 END AS wage_median,
+  CASE WHEN g.usable THEN q.p75 END AS wage_p75,
+  CASE WHEN g.usable THEN q.p75 - q.p25 END AS wage_spread
+FROM g LEFT JOIN q ON g.major_code = q.major_code
+"""

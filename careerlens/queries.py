@@ -267,6 +267,12 @@ def major_entry_wage(spark: SparkSession, source_dir: str) -> DataFrame:
     return Study(spark, source_dir).entry_wage()
 
 
+def major_wage_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employment-weighted lower, middle and upper wage quartiles of each major's entry-level
+    profile rows, with the spread between the outer two."""
+    return P.major_wage_spread(Study(spark, source_dir).profiles())
+
+
 def occupation_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """One profile row per reached occupation at any education level: four element
     lists, requirements, wages and bands."""

@@ -11,7 +11,9 @@ from pyspark.sql.utils import AnalysisException
 from careerlens.functions.expressions import (
     band_values, cast_numeric, month_year_key, render_template, repair_programme_code,
 )
-from careerlens.operators.aggregates import aligned_string_agg, ordered_string_agg, weighted_mean
+from careerlens.operators.aggregates import (
+    aligned_string_agg, ordered_string_agg, weighted_mean, weighted_quantiles,
+)
 from careerlens.operators.ranking import first_per_key, rows_at_group_max, top_k_with_ties, with_position
 from careerlens.operators.reshape import pack_slots, pivot_values, unpivot_slots
 from careerlens.settings import OJ_BANDS, RW_BANDS, WAGE_BANDS
@@ -149,3 +151,58 @@ def test_unknown_column_is_an_analysis_error(spark):
     df = spark.createDataFrame([("a",)], "g string")
     with pytest.raises(AnalysisException):
         top_k_with_ties(df, ["g"], "missing", 3).collect()
+
+
+QUARTILES = {"p25": (1, 4), "p50": (1, 2), "p75": (3, 4)}
+
+
+def _brute_quantiles(rows, skip_nulls):
+    """Lower weighted quantiles by definition, one group at a time."""
+    out = {}
+    for g in sorted({r[0] for r in rows}):
+        grp = [(x, w) for k, x, w in rows if k == g]
+        if skip_nulls:
+            grp = [(x, w) for x, w in grp if x is not None and w is not None]
+            if not grp:
+                continue
+        n = len(grp)
+        total = None if any(w is None for _, w in grp) else sum(w for _, w in grp)
+        broken = any(w is None or (x is None and w != 0) for x, w in grp)
+        qs = []
+        for num, den in QUARTILES.values():
+            if broken or total == 0:
+                qs.append(None)
+                continue
+            cands = [x for x, _ in grp if x is not None
+                     and den * sum(w2 for x2, w2 in grp if x2 is not None and x2 <= x) >= num * total]
+            qs.append(min(cands))
+        out[g] = (n, total, *qs)
+    return out
+
+
+@pytest.mark.parametrize("skip_nulls", [False, True])
+def test_weighted_quantiles_match_brute_force(spark, skip_nulls):
+    rng = random.Random(11)
+    rows = [(rng.choice("abc"), float(rng.choice([10, 20, 20, 30, 45, 50])), rng.choice([0, 1, 2, 5, 100]))
+            for _ in range(200)]
+    # Odd groups: a missing weight, a missing value under weight, a missing value
+    # with zero weight, only zero weights, one row, and a hot group of one value.
+    rows += [("d", 10.0, None), ("d", 20.0, 3), ("e", None, 4), ("e", 5.0, 1),
+             ("f", None, 0), ("f", 7.0, 2), ("f", 9.0, 2), ("g", 1.0, 0), ("g", 2.0, 0),
+             ("h", 3.0, 7)]
+    rows += [("hot", 40.0, 1)] * 500 + [("hot", 60.0, 2)] * 100
+    df = spark.createDataFrame(rows, "g string, x double, w long").repartition(4)
+    got = {r["g"]: tuple(r)[1:] for r in
+           weighted_quantiles(df, ["g"], "x", "w", QUARTILES, "total", skip_nulls).collect()}
+    assert got == _brute_quantiles(rows, skip_nulls)
+
+
+def test_weighted_quantiles_pre_aggregate_values_and_reuse_the_window_shuffle(spark):
+    # Rows are summed per (group, value) map-side before the first shuffle, so a
+    # hot group is spread over tasks; the window's shuffle on the group alone
+    # then moves one row per distinct value and the final aggregate reuses it.
+    df = spark.createDataFrame([("a", 1.0, 2), ("a", 3.0, 1)], "g string, x double, w long")
+    q = weighted_quantiles(df, ["g"], "x", "w", QUARTILES)
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert "partial_sum" in plan
