@@ -8,7 +8,7 @@ per-occupation paragraphs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careerlens.functions.expressions import render_template
@@ -133,19 +133,28 @@ def untranslated_terms(
     major_dict: DataFrame,
 ) -> DataFrame:
     """Element names, titles and majors that have no usable translation, with
-    how many report rows use each."""
-    def missing(rows: DataFrame, col: str, dictionary: DataFrame, key: str, value: str, kind: str):
-        usable = dictionary.where(F.col(value).isNotNull()).select(F.col(key).alias(col)).distinct()
-        used = rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
-        return used.join(usable, col, "left_anti").select(
-            F.lit(kind).alias("kind"), F.col(col).alias("term"), "n_rows"
-        )
-
-    return (
-        missing(eligible, "element_name", element_dict, "element_name", "final_translation", "element")
-        .unionByName(missing(profiles, "occ_title", title_dict, "occ_title", "final_translation", "title"))
-        .unionByName(missing(profiles, "major_code", major_dict, "major_code", "major_label", "major"))
+    how many report rows use each.
+
+    Every use is unpivoted to one (kind, term) row, so the profiles are read in
+    one pass for titles and majors, and one aggregate and one anti join against
+    the three dictionaries stacked as (kind, term) serve all three kinds.
+    """
+    def use(kind: str, col: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(col).alias("term"))
+
+    uses = eligible.select(use("element", "element_name").alias("u")).unionByName(
+        profiles.select(F.explode(F.array(use("title", "occ_title"), use("major", "major_code"))).alias("u"))
+    ).select("u.kind", "u.term").where(F.col("term").isNotNull())
+    usable = (
+        element_dict.where(F.col("final_translation").isNotNull())
+        .select(F.lit("element").alias("kind"), F.col("element_name").alias("term"))
+        .unionByName(title_dict.where(F.col("final_translation").isNotNull())
+                     .select(F.lit("title").alias("kind"), F.col("occ_title").alias("term")))
+        .unionByName(major_dict.where(F.col("major_label").isNotNull())
+                     .select(F.lit("major").alias("kind"), F.col("major_code").alias("term")))
     )
+    counted = uses.groupBy("kind", "term").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.join(usable, ["kind", "term"], "left_anti")
 
 
 def _appendix_sql() -> str:
