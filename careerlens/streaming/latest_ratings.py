@@ -21,6 +21,10 @@ KEYS = ["occ_code", "element_id", "scale_id"]
 COLUMNS = ["occ_code", "measure", "element_id", "element_name", "scale_id", "data_value", "n_resp", "rated_on"]
 PAYLOAD = [c for c in COLUMNS if c not in KEYS]
 BUCKETS = 16
+# State store that keeps the per-key state on executor disk instead of the JVM
+# heap; the state grows with the number of (occupation, element, scale) keys.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
 def best_rating(rows: DataFrame) -> DataFrame:
@@ -57,12 +61,16 @@ def run_latest_ratings(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     n_buckets: int = BUCKETS,
+    state_store_provider: str | None = ROCKSDB_STATE_STORE,
 ) -> None:
     """Process every rating file now in ``source_folder`` and stop.
 
     Run it again when more files have arrived; already processed files are
     skipped and earlier keys are only replaced by better rows.  The stored
     table at ``table_path`` is created empty on the first run.
+
+    ``state_store_provider`` is used for this query only (None keeps the
+    session's); a checkpoint made earlier keeps the provider it was made with.
     """
     if not _exists(spark, table_path):
         write_bucketed(_empty(spark), table_path, KEYS, n_buckets)
@@ -70,13 +78,22 @@ def run_latest_ratings(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source_folder).select(*COLUMNS)
-    query = (
-        best_rating(rows).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_upsert(table_path, n_buckets))
-        .trigger(availableNow=True)
-        .start()
-    )
+    previous = spark.conf.get(STATE_STORE_CONF, None)
+    if state_store_provider:
+        spark.conf.set(STATE_STORE_CONF, state_store_provider)
+    try:
+        query = (
+            best_rating(rows).writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint_path)
+            .foreachBatch(_upsert(table_path, n_buckets))
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -60,3 +60,16 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch):
     run_latest_ratings(spark, f"{scratch}/in", f"{scratch}/latest", f"{scratch}/ckpt", 2)
     run_latest_ratings(spark, f"{scratch}/in", f"{scratch}/latest", f"{scratch}/ckpt", 2)
     assert multiset(read_latest_ratings(spark, f"{scratch}/latest")) == multiset(O.latest_ratings(ratings))
+
+
+def test_stream_keeps_its_state_in_rocksdb_and_leaves_the_session_as_it_was(spark, data_dir, scratch):
+    from careerlens.streaming.latest_ratings import ROCKSDB_STATE_STORE, STATE_STORE_CONF
+
+    ratings = Tables(spark, os.path.join(data_dir, "sf0.001")).ratings
+    ratings.repartition(2).write.parquet(f"{scratch}/in")
+    before = spark.conf.get(STATE_STORE_CONF, None)
+    run_latest_ratings(spark, f"{scratch}/in", f"{scratch}/latest", f"{scratch}/ckpt", 1)
+    assert spark.conf.get(STATE_STORE_CONF, None) == before
+    with open(f"{scratch}/ckpt/offsets/0") as f:
+        assert ROCKSDB_STATE_STORE in f.read()
+    assert multiset(read_latest_ratings(spark, f"{scratch}/latest")) == multiset(O.latest_ratings(ratings))
