@@ -27,14 +27,16 @@ def write_csv(
     path: str,
     order: Sequence[Column] = (),
     null_text: str = NULL_TEXT,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> None:
     """Write ``df`` as UTF-8 CSV with a header, NULL as ``null_text``, text
     quoted only when needed with inner quotes doubled, and no row numbers.
 
-    Exports are read by people and spreadsheet tools, so by default the rows
-    are written in ``order`` to one file; with ``single_file=False`` the
-    sorted rows are spread over ordered part files instead.
+    The rows are sorted by ``order`` with a range-partitioned sort and written
+    in parallel as part files whose names follow the order; every part starts
+    with the header, so ``spark.read.csv(path, header=True)`` or reading the
+    parts by name gives the rows in order.  ``single_file=True`` funnels the
+    sorted rows through one task into one file, for small exports only.
     """
     out = df.orderBy(*order) if order else df
     if single_file:
@@ -46,13 +48,15 @@ def write_csv(
 
 
 def write_paragraphs(
-    df: DataFrame, path: str, text_col: str, order: Sequence[Column], single_file: bool = True
+    df: DataFrame, path: str, text_col: str, order: Sequence[Column], single_file: bool = False
 ) -> None:
     """Write one paragraph per row in ``order``, a blank line between them.
 
     The text writer ends every row with a line break; a paragraph that does
     not already end with one gets one first, so paragraphs are always
-    separated by exactly one empty line.
+    separated by exactly one empty line.  As for CSV, the sorted paragraphs
+    are written as ordered part files (their concatenation by name is the
+    document), or through one task with ``single_file=True``.
     """
     text = F.col(text_col)
     body = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))

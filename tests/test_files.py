@@ -77,6 +77,29 @@ def test_csv_round_trip_of_text(spark, scratch):
     assert [tuple(r) for r in back] == rows
 
 
+def test_sorted_csv_is_written_in_parallel_as_ordered_parts(spark, scratch):
+    import csv
+    import random
+
+    keys = list(range(3000))
+    random.Random(5).shuffle(keys)
+    df = spark.createDataFrame([(k, f"t{k}") for k in keys], "k int, t string").repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_csv(df, f"{scratch}/sorted", order=[df.k])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(f for f in os.listdir(f"{scratch}/sorted") if f.startswith("part-"))
+    assert len(parts) > 1
+    body = []
+    for f in parts:
+        rows = list(csv.reader(open(f"{scratch}/sorted/{f}", encoding="utf-8").read().splitlines()))
+        assert rows[0] == ["k", "t"]
+        body += [int(r[0]) for r in rows[1:]]
+    assert body == sorted(keys)
+    assert spark.read.csv(f"{scratch}/sorted", header=True).count() == len(keys)
+
+
 def test_crosswalk_keeps_leading_zeros_and_empty_quoted_text(spark, scratch):
     path = f"{scratch}/cip2soc.csv"
     write(path, 'cip_code,cip_title,soc_code,soc_title\n"01.0101","Farming, general","NO MATCH",""\n')

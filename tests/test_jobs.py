@@ -17,11 +17,25 @@ def read_parts(folder, suffix):
     return text
 
 
+def read_csv_parts(folder):
+    """Rows of the ordered CSV part files: one header (every part must start
+    with the same one), then the bodies of the parts in name order."""
+    header, body = None, []
+    for f in sorted(glob.glob(f"{folder}/part-*.csv")):
+        rows = list(csv.reader(open(f, encoding="utf-8").read().splitlines()))
+        if not rows:
+            continue
+        assert header is None or rows[0] == header
+        header = rows[0]
+        body += rows[1:]
+    return [header] + body
+
+
 def test_translated_report_job_writes_appendix_and_paragraphs(spark, data_dir, scratch):
     src = os.path.join(data_dir, "sf0.01")
     for _ in range(2):  # a rerun overwrites both outputs
         paragraphs = J.translated_report_job(spark, src, scratch).collect()
-    rows = list(csv.reader(read_parts(f"{scratch}/appendix", ".csv").splitlines()))
+    rows = read_csv_parts(f"{scratch}/appendix")
     assert rows[0] == APPENDIX_COLUMNS
     body = rows[1:]
     assert all(len(r) == 17 for r in body)
@@ -54,8 +68,8 @@ def test_edited_report_job_text_follows_appendix_order(spark, data_dir, scratch)
 def test_worklist_job_writes_both_lists(spark, data_dir, scratch):
     src = os.path.join(data_dir, "sf0.001")
     out = J.translation_worklist_job(spark, src, scratch).collect()
-    titles = list(csv.reader(read_parts(f"{scratch}/title_worklist", ".csv").splitlines()))
-    elements = list(csv.reader(read_parts(f"{scratch}/element_worklist", ".csv").splitlines()))
+    titles = read_csv_parts(f"{scratch}/title_worklist")
+    elements = read_csv_parts(f"{scratch}/element_worklist")
     assert elements[0] == ["measure", "element_name"]
     assert len(titles) - 1 == sum(1 for r in out if r.list == "title")
     assert len(elements) - 1 == sum(1 for r in out if r.list == "element")
