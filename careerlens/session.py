@@ -7,6 +7,7 @@ local session without one gets a fresh private folder, which is what tests use.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -44,3 +45,32 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cluster_conf(
+    input_bytes: int,
+    partition_bytes: int = 256 << 20,
+    min_partitions: int = 200,
+    max_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` of Parquet input.
+
+    Scan splits and the advisory shuffle partition size are ``partition_bytes``;
+    the initial number of shuffle partitions is enough for the whole input to
+    shuffle at that size (within the given bounds), and adaptive execution
+    coalesces the small shuffles of the dimension tables and splits skewed join
+    partitions (one occupation may hold a large share of all ratings).  The
+    checkpoint folder is not set here: it must name shared storage.
+    """
+    parts = min(max_partitions, max(min_partitions, math.ceil(input_bytes / partition_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -109,3 +109,15 @@ def test_edited_text_reconciliation_flags_items_outside_the_dictionaries(spark):
     assert got["abilities"].n_items == 2 and got["abilities"].n_known == 2 and not got["abilities"].substantive
     assert got["skills"].unknown_items == ["新技能"] and got["skills"].substantive
     assert got["work_activities"].n_items == 0 and got["knowledge"].label_in_dictionary
+
+
+def test_cluster_conf_sizes_shuffles_to_the_input():
+    from careerlens.session import cluster_conf
+
+    small = cluster_conf(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = cluster_conf(100 * 2**40)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert int(cluster_conf(2**40)["spark.sql.shuffle.partitions"]) == 4096
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert "spark.checkpoint.dir" not in big
