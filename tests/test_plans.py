@@ -33,6 +33,35 @@ def test_plan_has_no_python_udf_or_cross_join(spark, data_dir, name):
         assert bad not in plan, (name, bad)
 
 
+def _windows(df):
+    """(has partition keys, order, functions) of every window in the optimized plan."""
+    out, stack = [], [df._jdf.queryExecution().optimizedPlan()]
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "Window":
+            out.append((not node.partitionSpec().isEmpty(), node.orderSpec().toString(),
+                        node.windowExpressions().toString()))
+        children = node.children()
+        stack += [children.apply(i) for i in range(children.size())]
+    return out
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_window_without_partition_keys_over_data_rows(spark, data_dir, name):
+    # A window without partition keys sends every row to one task.  The one
+    # allowed case numbers report rows: it runs over one count per sorted
+    # partition (_c by _p), never over the rows themselves.
+    df = getattr(Q, name)(spark, os.path.join(data_dir, "sf0.001"))
+    for partitioned, order, functions in _windows(df):
+        if not partitioned:
+            assert "_p#" in order and "sum(_c#" in functions, (name, order, functions)
+
+
+def test_window_check_sees_the_position_offsets(spark, data_dir):
+    df = Q.translated_appendix(spark, os.path.join(data_dir, "sf0.001"))
+    assert any(not partitioned for partitioned, _, _ in _windows(df))
+
+
 def test_scans_prune_columns_and_push_filters(spark, data_dir):
     df = Q.top_elements(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
