@@ -7,11 +7,11 @@ entry-level profile row by its SOC code's employment.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careerlens.functions.expressions import band_values, cast_numeric
-from careerlens.operators.aggregates import weighted_mean, weighted_quantiles
+from careerlens.operators.aggregates import strict_sum, weighted_mean, weighted_quantiles
 from careerlens.operators.reshape import pivot_values
 from careerlens.plans.master import ELIGIBLE_ELEMENTS_SQL, MAJOR_OCCUPATIONS_SQL, element_lists_sql
 from careerlens.plans.occupations import oj_band, rw_band
@@ -113,6 +113,27 @@ def major_wage_spread(
     )
 
 
+def major_band_mix(profiles: DataFrame) -> DataFrame:
+    """Per major and experience band: how many profile rows the major reaches
+    in the band, their employment, and the band's share of the major's
+    employment over all its profile rows.
+
+    Shows whether a major leads mostly to entry-level or to senior work.  A
+    missing experience level is its own (NULL) band; a missing employment makes
+    that band's total and every share of the major missing.
+    """
+    per_band = profiles.groupBy("major_code", "rw_band").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        strict_sum("tot_emp").alias("total_emp"),
+        F.count("tot_emp").alias("_known"),
+    )
+    major = Window.partitionBy("major_code")
+    complete = F.sum("_known").over(major) == F.sum("n_rows").over(major)
+    major_emp = F.sum("total_emp").over(major)
+    share = F.when(complete & (major_emp != 0), F.col("total_emp") / major_emp)
+    return per_band.select("major_code", "rw_band", "n_rows", "total_emp", share.alias("emp_share"))
+
+
 def bands_sql(a_mean: str = "a_mean") -> str:
     return f"""
   CASE WHEN {a_mean} < 50000 THEN '5万以下' WHEN {a_mean} > 50000 AND {a_mean} <= 100000 THEN '5万-10万'
@@ -211,3 +232,17 @@ SELECT g.major_code, g.n_rows, CAST(g.total_emp AS BIGINT) AS total_emp,
   CASE WHEN g.usable THEN q.p75 - q.p25 END AS wage_spread
 FROM g LEFT JOIN q ON g.major_code = q.major_code
 """
+
+
+MAJOR_BAND_MIX_SQL = f"""
+WITH b AS (
+  SELECT major_code, rw_band, count(*) AS n_rows,
+    CASE WHEN count(tot_emp) = count(*) THEN sum(tot_emp) END AS total_emp
+  FROM ({MAJOR_PROFILES_SQL}) p GROUP BY major_code, rw_band),
+m AS (
+  SELECT major_code, CASE WHEN count(tot_emp) = count(*) THEN sum(tot_emp) END AS major_emp
+  FROM ({MAJOR_PROFILES_SQL}) p GROUP BY major_code)
+SELECT b.major_code, b.rw_band, b.n_rows, CAST(b.total_emp AS BIGINT) AS total_emp,
+  CASE WHEN m.major_emp <> 0 THEN CAST(b.total_emp AS DOUBLE) / m.major_emp END AS emp_share
+FROM b JOIN m ON b.major_code = m.major_code
+"""

@@ -273,6 +273,12 @@ def major_wage_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.major_wage_spread(Study(spark, source_dir).profiles())
 
 
+def major_band_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per major and experience band: profile rows reached, their employment and the band's share
+    of the major's employment."""
+    return P.major_band_mix(Study(spark, source_dir).profiles())
+
+
 def occupation_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """One profile row per reached occupation at any education level: four element
     lists, requirements, wages and bands."""

@@ -37,6 +37,7 @@ CASES = {
     "occupation_profiles": (Q.occupation_profiles, profiles.OCCUPATION_PROFILES_SQL),
     "major_entry_wage": (Q.major_entry_wage, profiles.MAJOR_ENTRY_WAGE_SQL),
     "major_wage_spread": (Q.major_wage_spread, profiles.MAJOR_WAGE_SPREAD_SQL),
+    "major_band_mix": (Q.major_band_mix, profiles.MAJOR_BAND_MIX_SQL),
     "title_worklist": (Q.title_worklist, translation.TITLE_WORKLIST_SQL),
     "element_worklist": (Q.element_worklist, translation.ELEMENT_WORKLIST_SQL),
     "translated_appendix": (Q.translated_appendix, translation.TRANSLATED_APPENDIX_SQL),
