@@ -1,5 +1,5 @@
-"""Majors and their programme-code slots: packed lists, repaired codes and
-one summary line per major."""
+"""Majors and their programme-code slots: packed lists, repaired codes,
+one summary line per major, and how widely each occupation is reached."""
 
 from __future__ import annotations
 
@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from careerlens.functions.expressions import repair_programme_code
 from careerlens.operators.reshape import pack_slots
-from careerlens.plans.master import MAJOR_OCCUPATIONS_SQL, MAJOR_SLOTS_SQL, major_slots
+from careerlens.plans.master import (
+    MAJOR_OCCUPATIONS_SQL,
+    MAJOR_SLOTS_SQL,
+    PROGRAMME_OCCUPATION_PAIRS_SQL,
+    major_slots,
+)
 from careerlens.plans.profiles import MAJOR_ENTRY_WAGE_SQL
 from careerlens.schemas import SLOT_COLUMNS
 
@@ -91,3 +96,39 @@ SELECT m.major_code,
   w.wage, w.wage_band
 FROM majors m LEFT JOIN w ON m.major_code = w.major_code
 """
+
+
+def occupation_reach(occ2soc: DataFrame, programme_pairs: DataFrame, major_occ: DataFrame) -> DataFrame:
+    """Per occupation that some programme reaches: its title, how many
+    programme codes and how many majors reach it (0 when no major lists one
+    of those programmes).
+
+    Separates generic outcomes, reached from many programmes and majors, from
+    occupations that only one programme leads to.  Both inputs are distinct
+    pairs, so each count is a plain row count per occupation, combined
+    map-side before the shuffle however many pairs one occupation has.
+    """
+    def reach(pairs: DataFrame, name: str) -> DataFrame:
+        return pairs.where(F.col("occ_code").isNotNull()).groupBy("occ_code").agg(
+            F.count(F.lit(1)).alias(name)
+        )
+
+    programmes = reach(programme_pairs, "n_programmes")
+    majors = reach(major_occ, "n_majors")
+    return (
+        occ2soc.select("occ_code", "occ_title")
+        .join(programmes, "occ_code", "inner")
+        .join(majors, "occ_code", "left")
+        .select("occ_code", "occ_title", "n_programmes",
+                F.coalesce("n_majors", F.lit(0)).alias("n_majors"))
+    )
+
+
+OCCUPATION_REACH_SQL = f"""
+WITH p AS (SELECT occ_code, count(*) AS n_programmes FROM ({PROGRAMME_OCCUPATION_PAIRS_SQL}) x
+           WHERE occ_code IS NOT NULL GROUP BY occ_code),
+m AS (SELECT occ_code, count(*) AS n_majors FROM ({MAJOR_OCCUPATIONS_SQL}) y
+      WHERE occ_code IS NOT NULL GROUP BY occ_code)
+SELECT o.occ_code, o.occ_title, p.n_programmes, coalesce(m.n_majors, 0) AS n_majors
+FROM occ2soc o JOIN p ON o.occ_code = p.occ_code LEFT JOIN m ON o.occ_code = m.occ_code
+"""

@@ -279,6 +279,13 @@ def major_band_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.major_band_mix(Study(spark, source_dir).profiles())
 
 
+def occupation_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reached occupation: its title and how many programme codes and majors reach it."""
+    s = Study(spark, source_dir)
+    pairs = M.programme_occupation_pairs(s.t.cip2soc, s.t.occ2soc)
+    return MJ.occupation_reach(s.t.occ2soc, pairs, s.major_occupations())
+
+
 def occupation_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """One profile row per reached occupation at any education level: four element
     lists, requirements, wages and bands."""

@@ -38,6 +38,7 @@ CASES = {
     "major_entry_wage": (Q.major_entry_wage, profiles.MAJOR_ENTRY_WAGE_SQL),
     "major_wage_spread": (Q.major_wage_spread, profiles.MAJOR_WAGE_SPREAD_SQL),
     "major_band_mix": (Q.major_band_mix, profiles.MAJOR_BAND_MIX_SQL),
+    "occupation_reach": (Q.occupation_reach, majors.OCCUPATION_REACH_SQL),
     "title_worklist": (Q.title_worklist, translation.TITLE_WORKLIST_SQL),
     "element_worklist": (Q.element_worklist, translation.ELEMENT_WORKLIST_SQL),
     "translated_appendix": (Q.translated_appendix, translation.TRANSLATED_APPENDIX_SQL),
