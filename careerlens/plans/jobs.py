@@ -96,14 +96,16 @@ def ratings_validation_job(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Split ratings into a clean table and a quarantine table with the first
-    failed check, plus a count per reason; return the quarantined rows."""
+    failed check, plus a count per reason; return the quarantined rows.
+
+    The check is a per-row projection of the immutable input, so each output
+    scans the input and recomputes it: cheaper than writing the checked table
+    once and reading it back three times, since nearly every row is clean."""
     out = _out(spark, output_dir, "ratings_validation")
     checked = QA.rating_check(Tables(spark, source_dir).ratings)
-    write_table(checked, f"{out}/checked")
-    staged = spark.read.parquet(f"{out}/checked")
-    write_table(staged.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
-    write_table(staged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    write_table(staged.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")), f"{out}/reason_counts")
+    write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
+    write_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    write_table(checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")), f"{out}/reason_counts")
     return spark.read.parquet(f"{out}/quarantine")
 
 
