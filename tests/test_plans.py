@@ -150,3 +150,25 @@ def test_cluster_conf_sizes_shuffles_to_the_input():
     assert int(cluster_conf(2**40)["spark.sql.shuffle.partitions"]) == 4096
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert "spark.checkpoint.dir" not in big
+
+
+def test_band_shares_of_a_complete_major_add_up_to_one(spark, data_dir):
+    mix = Q.major_band_mix(spark, os.path.join(data_dir, "sf0.01"))
+    per_major = mix.groupBy("major_code").agg(
+        F.sum("emp_share").alias("s"), F.count("emp_share").alias("known"), F.count(F.lit(1)).alias("n")
+    ).collect()
+    complete = [r for r in per_major if r.known == r.n]
+    assert complete
+    assert all(abs(r.s - 1.0) < 1e-9 for r in complete)
+    assert all(r.known == 0 for r in per_major if r.known != r.n)
+
+
+def test_wage_quartiles_are_ordered_and_exist_where_the_mean_does(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.01")
+    spread = Q.major_wage_spread(spark, source).where(F.col("wage_median").isNotNull()).collect()
+    assert spread
+    for r in spread:
+        assert r.wage_p25 <= r.wage_median <= r.wage_p75
+        assert r.wage_spread == r.wage_p75 - r.wage_p25
+    mean = {r.major_code: r.wage for r in Q.major_entry_wage(spark, source).collect()}
+    assert all(mean[r.major_code] is not None for r in spread)
