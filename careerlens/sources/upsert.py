@@ -66,7 +66,9 @@ def replace_keys(
         return
     fresh = new_rows.withColumn(BUCKET, bucket_of(keys, n_buckets))
     stored = spark.read.schema(fresh.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-    kept = stored.join(changed, [*keys, BUCKET], "left_anti")
+    # NULL key parts match NULL, so a key with a missing part is replaced too.
+    match = [F.col(f"_s.{k}").eqNullSafe(F.col(f"_c.{k}")) for k in [*keys, BUCKET]]
+    kept = stored.alias("_s").join(changed.alias("_c"), match, "left_anti")
     staging = work_path(spark, "upsert-staging")
     kept.unionByName(fresh).write.mode("overwrite").parquet(staging)
     merged = spark.read.schema(fresh.schema).parquet(staging)

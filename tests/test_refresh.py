@@ -73,3 +73,18 @@ def test_stream_keeps_its_state_in_rocksdb_and_leaves_the_session_as_it_was(spar
     with open(f"{scratch}/ckpt/offsets/0") as f:
         assert ROCKSDB_STATE_STORE in f.read()
     assert multiset(read_latest_ratings(spark, f"{scratch}/latest")) == multiset(O.latest_ratings(ratings))
+
+
+def test_replacing_keys_with_a_missing_part_leaves_no_stale_row(spark, scratch):
+    from careerlens.sources.upsert import read_bucketed, replace_keys, write_bucketed
+
+    # Made-up rows: one key has a NULL part.
+    schema = "a string, b string, v int"
+    old = spark.createDataFrame([("x", None, 1), ("x", "y", 2), ("z", "y", 3)], schema)
+    path = f"{scratch}/stored"
+    write_bucketed(old, path, ["a", "b"], 4)
+    new = spark.createDataFrame([("x", None, 10), ("x", "y", 20)], schema)
+    for _ in range(2):  # applying the same rows twice changes nothing more
+        replace_keys(spark, path, new, ["a", "b"], 4)
+        got = multiset(read_bucketed(spark, path).select("a", "b", "v"))
+        assert got == Counter([("x", None, 10), ("x", "y", 20), ("z", "y", 3)])
