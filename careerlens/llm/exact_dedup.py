@@ -75,7 +75,9 @@ def duplicate_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES, bucket=F.x
                  .withColumn("left", F.ceil(F.col("left") / 2)))
         level = cut(named(pairs, "pair", bucket))
         done = done.unionByName(level.where("left = 1"))
-    groups = done.groupBy("blocks", "name").agg(F.max("document.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # A table of its own, so that Spark can split a group that holds many documents over several join tasks.
+    groups = cut(done.groupBy("blocks", "name").agg(
+        F.max("document.doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     return done.join(groups, ["blocks", "name"]).select(
         "document.doc_id", "keep_id", "group_size", F.col("document.doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "document.text_sha256", "document.text_hash")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careerlens.llm import exact_dedup
+from careerlens.llm import embedding_dedup, exact_dedup, sharding, simhash
 from careerlens.llm.tables import documents
 
 
@@ -20,3 +21,20 @@ SELECT doc_id, max(doc_id) OVER w AS keep_id, count(*) OVER w AS group_size, doc
        sha256(x) AS text_sha256
 FROM t WINDOW w AS (PARTITION BY x)
 """
+
+
+def simhash_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its fingerprint and the smallest doc_id among its near-duplicates."""
+    return simhash.near_duplicates(documents(spark, source_dir)).drop("text_hash")
+
+
+def embedding_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding with how many near-duplicates it has and the one that stands for them."""
+    return embedding_dedup.near_duplicates(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of near-equal bytes, equal texts together."""
+    placed = sharding.shard_documents(documents(spark, source_dir))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))

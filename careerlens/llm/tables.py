@@ -69,18 +69,19 @@ def numbered(rows: DataFrame, groups: list[str], order: list[str], block_rows: i
 def spread(rows: DataFrame, key: str, member: str, most: int = 20_000) -> DataFrame:
     """Give ``rows`` a ``cell`` such that any two rows of a key share a cell.
 
-    A key of up to ``most`` rows is one cell.  A larger one is cut into g parts
+    Rows that are alone with their key are left out.  A key of up to ``most`` rows is one cell.  A larger one is cut into g parts
     and every pair of parts is a cell, so each row goes to g cells and no task
-    has to hold more than two parts.
+    has to hold more than two parts.  ``part`` and ``other`` name the two parts
+    of the cell, the row's own first; two rows of one part also meet in other
+    cells than their own part's, where part and other are equal.
     """
-    large = (rows.groupBy(key).count().where(F.col("count") > most)
-             .select(key, F.ceil(F.col("count") / most).alias("_parts")))
-    part = F.pmod(F.xxhash64(member), F.col("_parts"))
-    return (rows.join(large, key, "left")
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)))
-            .withColumn("cell", F.when(F.col("_parts").isNull(), F.xxhash64(key)).otherwise(
-                F.xxhash64(key, F.least(part, "_other"), F.greatest(part, "_other"))))
-            .drop("_parts", "_other"))
+    shared = (rows.groupBy(key).count().where("count > 1")
+              .select(key, F.ceil(F.col("count") / most).alias("_parts")))
+    return (rows.join(shared, key)
+            .withColumn("part", F.pmod(F.xxhash64(member), "_parts"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+            .withColumn("cell", F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")))
+            .drop("_parts"))
 
 
 def by_group(rows: DataFrame, key: str, work: Callable[[pd.DataFrame], pd.DataFrame | None], schema: str) -> DataFrame:
