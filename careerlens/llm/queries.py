@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlens.llm import embedding_dedup, exact_dedup, sharding, simhash
+from careerlens.llm import bpe, embedding_dedup, exact_dedup, packing, sharding, simhash, token_counts
 from careerlens.llm.tables import documents
 
 
+def _tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, and the text's digest."""
     return exact_dedup.duplicate_groups(documents(spark, source_dir)).drop("text_hash")
@@ -38,3 +45,22 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = sharding.shard_documents(documents(spark, source_dir))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    return packing.pack_documents(documents(spark, source_dir), _tokenizer("byte_bpe_50k.json"), keep_ids=False)
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    vocabulary = _tokenizer("word_bpe_49k.json")
+    both = bpe.decoded(bpe.encoded(documents(spark, source_dir), vocabulary), vocabulary)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's tokens, and whether they exceed a context of 2048."""
+    counts = token_counts.token_counts(documents(spark, source_dir), _tokenizer("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)

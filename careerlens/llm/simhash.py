@@ -16,7 +16,6 @@ it has fingerprints, never all of its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -54,13 +53,11 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, text_hash and the fingerprint (as a signed long) of each row."""
-    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.array([fingerprint(x, shingle_words) for x in batch["text"]], np.uint64)
-            yield batch[["doc_id", "text_hash"]].assign(fingerprint=found.view(np.int64))
+    @F.pandas_udf("long")
+    def prints(batch: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(x, shingle_words) for x in batch], np.uint64).view(np.int64))
 
-    rows = texts(docs).select("doc_id", text_hash(F.col("text")).alias("text_hash"), "text")
-    return rows.mapInPandas(work, "doc_id long, text_hash long, fingerprint long")
+    return texts(docs).select("doc_id", text_hash(F.col("text")).alias("text_hash"), prints("text").alias("fingerprint"))
 
 
 def _mask(start: float, end: float) -> int:
