@@ -92,10 +92,10 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return units / np.linalg.norm(units, axis=1, keepdims=True)
 
 
-def _compare(cell: pd.DataFrame, cosine: float) -> pd.DataFrame:
+def _compare(cell: pd.DataFrame, cosine: float) -> list[tuple[int, int, int]]:
     """Per vector, how many rows it links to; and links that span the cell's groups."""
     if len(kinds := cell.groupby(["label", "cap", cell["embedding"].map(len)], sort=False)) > 1:  # a hash collision
-        return pd.concat([_compare(some, cosine) for _, some in kinds])
+        return [row for _, some in kinds for row in _compare(some, cosine)]
     ids, copies, part = (cell[x].to_numpy() for x in ("first_id", "copies", "part"))
     units, cap, alone = _units(cell["embedding"]), cell["cap"].iloc[0], cell["other"].iloc[0] == part[0]
     near = np.zeros((len(ids), len(ids)), bool)
@@ -125,7 +125,7 @@ def _compare(cell: pd.DataFrame, cosine: float) -> pd.DataFrame:
         reached.extend(rest[hit])
         rest = rest[~hit]
     some = np.flatnonzero(counts)
-    return pd.DataFrame([*zip(ids[some], ids[some], counts[some]), *links], columns=["a", "b", "n"])
+    return [*zip(ids[some], ids[some], counts[some]), *links]
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -151,7 +151,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     met = (filtered.select("first_id", "label", F.size("embedding").alias("size"), F.explode("caps").alias("cap"))
            .select("first_id", "cap", F.xxhash64("label", "size", "cap").alias("key")))
     cells = spread(met, "key", "first_id", 2_000).join(filtered, "first_id")
-    found = cut(by_group(cells, "cell", lambda cell: _compare(cell, cosine), "a long, b long, n long"))
+    found = cut(by_group(cells, "cell", lambda cell: _compare(cell, cosine), {"a": "long", "b": "long", "n": "long"}))
     links = cut(found.groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("others")))
     groups = cut(components(found.where("a <> b")).withColumnRenamed("node", "first_id"))
     classes = cut(kinds.join(links, "first_id", "left").join(groups, "first_id", "left").select(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlens.llm import bpe, embedding_dedup, exact_dedup, packing, sharding, simhash, token_counts
+from careerlens.llm import bpe, embedding_dedup, exact_dedup, packing, passages, sharding, simhash, token_counts
 from careerlens.llm.tables import documents
 
 
@@ -64,3 +64,13 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's tokens, and whether they exceed a context of 2048."""
     counts = token_counts.token_counts(documents(spark, source_dir), _tokenizer("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's words, how many lie in passages of earlier documents, and a digest of the others."""
+    docs = documents(spark, source_dir)
+    less = passages.shortened(docs).select("doc_id", "n_removed", F.sha2(passages.one_spaced(F.col("text")), 256).alias("less"))
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    whole = docs.select("doc_id", words.alias("n_words"), F.sha2(passages.one_spaced(F.col("text")), 256).alias("whole"))
+    return whole.join(less, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("less", "whole").alias("kept_sha256"))

@@ -16,6 +16,7 @@ it has fingerprints, never all of its pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -98,10 +99,9 @@ def linked(prints: DataFrame, distance: int = DISTANCE, parts: int = 4) -> DataF
         for n, (key, _) in enumerate(ring)])
     rows = prints.select("fingerprint", F.explode(keys).alias("at")).select("fingerprint", "at.*")
 
-    def spanning(cell: pd.DataFrame) -> pd.DataFrame | None:
+    def spanning(cell: pd.DataFrame) -> Iterator[tuple[int, int]]:
         budgets = ring[cell["chain"].iloc[0]][1]
         rest = np.unique(cell["fingerprint"].to_numpy()).view(np.uint64)
-        links: list[tuple[np.ndarray, np.ndarray]] = []
         reached: list[np.uint64] = []
         while len(rest):
             if reached:
@@ -112,15 +112,11 @@ def linked(prints: DataFrame, distance: int = DISTANCE, parts: int = 4) -> DataF
             for mask, budget in budgets:
                 near = near[np.bitwise_count(differ[near] & np.uint64(mask)) <= budget]
             if len(near):
-                links.append((np.full(len(near), one), rest[near]))
+                yield from ((one.view(np.int64), other) for other in rest[near].view(np.int64))
                 reached.extend(rest[near])
                 rest = np.delete(rest, near)
-        if links:
-            a, b = (np.concatenate(x).view(np.int64) for x in zip(*links))
-            return pd.DataFrame({"a": a, "b": b})
-        return None
 
-    return by_group(spread(rows, "key", "fingerprint"), "cell", spanning, "a long, b long")
+    return by_group(spread(rows, "key", "fingerprint"), "cell", spanning, {"a": "long", "b": "long"})
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:

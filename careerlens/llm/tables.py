@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -84,8 +84,8 @@ def spread(rows: DataFrame, key: str, member: str, most: int = 20_000) -> DataFr
             .drop("_parts"))
 
 
-def by_group(rows: DataFrame, key: str, work: Callable[[pd.DataFrame], pd.DataFrame | None], schema: str) -> DataFrame:
-    """Apply ``work`` to each group of two or more rows with an equal ``key`` (long).
+def by_group(rows: DataFrame, key: str, work: Callable[[pd.DataFrame], Iterable[tuple]], schema: dict[str, str]) -> DataFrame:
+    """Rows of ``schema`` that ``work`` makes from each group of two or more rows with an equal ``key`` (long).
 
     Spark deals and sorts the rows by key; each task walks along its sorted
     rows.  That costs far less than a call of a grouped function for each of
@@ -95,15 +95,12 @@ def by_group(rows: DataFrame, key: str, work: Callable[[pd.DataFrame], pd.DataFr
         for batch in _uncut(batches, key):
             keys = batch[key].to_numpy()
             edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
-            found = []
-            for at in np.flatnonzero(np.diff(edges) > 1):
-                made = work(batch.iloc[edges[at]:edges[at + 1]])
-                if made is not None and len(made):
-                    found.append(made)
-            if found:
-                yield pd.concat(found, ignore_index=True)
-
-    return rows.repartition(key).sortWithinPartitions(key).mapInPandas(walk, schema)
+            made = [row for at in np.flatnonzero(np.diff(edges) > 1) for row in work(batch.iloc[edges[at]:edges[at + 1]])]
+            if made:
+                yield pd.DataFrame(made, columns=[*schema])
+
+    kinds = ", ".join(f"{name} {kind}" for name, kind in schema.items())
+    return rows.repartition(key).sortWithinPartitions(key).mapInPandas(walk, kinds)
 
 
 def _uncut(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
