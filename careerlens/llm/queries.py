@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerlens.llm import bpe, embedding_dedup, exact_dedup, packing, passages, sharding, simhash, token_counts
+from careerlens.llm import bpe, embedding_dedup, exact_dedup, licences, packing, passages, sharding, simhash, token_counts, toxicity
 from careerlens.llm.tables import documents
 
 
@@ -74,3 +74,16 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     whole = docs.select("doc_id", words.alias("n_words"), F.sha2(passages.one_spaced(F.col("text")), 256).alias("whole"))
     return whole.join(less, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("less", "whole").alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity by a model that never saw the labels of the held-out ones."""
+    docs = documents(spark, source_dir)
+    model = toxicity.train(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
+    return (docs.select("doc_id", toxicity.held_out().alias("held_out"), toxicity.score("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the licence it is, and the licences that its lines state."""
+    return licences.licence_scan(documents(spark, source_dir), licences.known_licences(spark))
