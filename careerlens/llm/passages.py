@@ -7,8 +7,8 @@ travel together as one packed string, a super-k-mer, to the minimiser's bucket.
 There the windows are sorted, which finds each one's first document exactly.
 
 Only minimisers that occur in several documents can belong to repeated windows,
-so only their strings are packed.  Equal strings are merged on the way; a bucket
-with many different ones is cut into cells.
+so only their strings are packed.  Equal strings are merged on the way, and known
+by their SHA-256 from then on; a bucket with many different ones is cut into cells.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def super_kmers(text: str, window: int = WINDOW, size: int = MINIMISER_WORDS) ->
     return runs[starts].view(np.int64), np.r_[starts, len(runs)].astype(np.int32)
 
 
-def _owners(cell: pd.DataFrame, window: int) -> Iterator[tuple[int, str, list[int]]]:
+def _owners(cell: pd.DataFrame, window: int) -> Iterator[tuple[int, bytes, list[int]]]:
     """For each packed string, the first document of each of its windows."""
     found = []
     strings = [x.split(" ") for x in cell["words"]]
@@ -74,7 +74,7 @@ def _owners(cell: pd.DataFrame, window: int) -> Iterator[tuple[int, str, list[in
         for _, doc_id, n, k in same:
             first = doc_id if first is None else first
             owners[n][k] = first
-    return zip(cell["minimiser"], cell["words"], owners)
+    return zip(cell["minimiser"], cell["name"], owners)
 
 
 def _without(text: str, starts: np.ndarray, window: int) -> tuple[int, str]:
@@ -125,15 +125,15 @@ def shortened(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     strings = (suspects.withColumn("words", packed("text", "own.start", "own.count"))
                .select("doc_id", "text_hash", F.explode(F.arrays_zip("own", "words")).alias("one"))
-               .select("doc_id", "text_hash", "one.own.*", "one.words"))
-    strings = stage(strings, "strings")
-    kinds = cut(strings.groupBy("minimiser", "words").agg(F.min("doc_id").alias("first_id")))
-    owners = by_group(spread(kinds, "minimiser", "words", 5_000), "cell", lambda cell: _owners(cell, window),
-                      {"minimiser": "long", "words": "string", "owners": "array<long>"})
+               .select("doc_id", "text_hash", "one.own.*", "one.words").withColumn("name", F.unhex(F.sha2("words", 256))))
+    kinds = stage(strings.groupBy("minimiser", "name", "words").agg(F.min("doc_id").alias("first_id")), "strings")
+    owners = by_group(spread(kinds, "minimiser", "name", 5_000), "cell", lambda cell: _owners(cell, window),
+                      {"minimiser": "long", "name": "binary", "owners": "array<long>"})
     # A string that is alone in its bucket has one first document for all of its windows.
     alone = F.when(F.col("first_id") < F.col("doc_id"), F.sequence(F.lit(0), F.col("count") - 1))
     owned = F.filter(F.sequence(F.lit(0), F.col("count") - 1), lambda k: F.get("owners", k) < F.col("doc_id"))
-    hits = (strings.join(kinds.join(owners, ["minimiser", "words"], "left"), ["minimiser", "words"])
+    kinds = cut(kinds.drop("words").join(owners, ["minimiser", "name"], "left"))
+    hits = (strings.drop("words").join(kinds, ["minimiser", "name"])
             .withColumn("hits", F.when(F.col("owners").isNull(), alone).otherwise(owned)).where("size(hits) > 0")
             .select("doc_id", "text_hash", F.transform("hits", lambda k: k + F.col("start")).alias("hits"))
             .groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("hits")).alias("hits")))

@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careerlens.llm import exact_dedup, packing, passages, simhash, toxicity
 from careerlens.llm.tables import documents
@@ -37,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Every document, without passages that an earlier one has."""
-    return passages.drop_repeated_passages(docs)
+    return passages.drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
