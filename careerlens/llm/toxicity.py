@@ -30,7 +30,7 @@ from careerlens.llm.tables import texts
 
 START_LETTERS = 4
 MOST_POSITIVES = 4_000
-MOST_UNLABELLED = 12_000
+MOST_UNLABELLED = 8_000
 MOST_FEATURES = 512
 #: How many standard deviations more often positives must show a feature.
 SIGNIFICANT = 5.0
@@ -38,8 +38,9 @@ _WORD = re.compile(r"\w+")
 
 
 def word_features(word: str) -> tuple[int, int]:
-    """Hashes of the word and of its first letters."""
-    return crc32(word.encode("utf-8", "surrogatepass")), crc32(word[:START_LETTERS].encode("utf-8", "surrogatepass"), 1)
+    """Hashes of the word and of its first letters, the latter with the highest bit set."""
+    whole, start = (crc32(x.encode("utf-8", "surrogatepass")) for x in (word, word[:START_LETTERS]))
+    return whole & 0x7FFFFFFF, start | 0x80000000
 
 
 def distinct_words(text: str) -> set[str]:
@@ -48,7 +49,7 @@ def distinct_words(text: str) -> set[str]:
 
 def features(text: str) -> np.ndarray:
     """The features of each distinct word of a text."""
-    return np.array([word_features(x) for x in distinct_words(text)], np.int64).ravel()
+    return np.array([word_features(x) for x in distinct_words(text)], np.uint32).ravel()
 
 
 @dataclass
@@ -76,6 +77,7 @@ def _telling(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.nda
     other = np.concatenate([np.unique(x) for x in unlabelled])
     other = np.bincount(np.searchsorted(kinds, other[np.isin(other, kinds)]), minlength=len(kinds))
     share = (counts + other) / (len(positive) + len(unlabelled))
+    # The standard error of the difference between the two shares.
     error = np.sqrt(share * (1 - share) * (1 / len(positive) + 1 / len(unlabelled))) + 1e-12
     excess = (counts / len(positive) - other / len(unlabelled)) / error
     best = np.argsort(-excess, kind="stable")[:MOST_FEATURES]
@@ -104,9 +106,9 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     known, other = matrix(positive), matrix(unlabelled)
     weights, mean, spread = np.r_[np.zeros(len(kinds)), bias], 0.0, 0.0
     for step in range(1, steps + 1):
-        p, u = _sigmoid(known @ weights), _sigmoid(other @ weights)
+        p, u = (_sigmoid(rows @ weights.astype(np.float32)) for rows in (known, other))
         # The loss of calling a row positive (negative) has the slope s - 1 (s) at its score s.
-        negative = prior * np.log1p(-p).mean() - np.log1p(-u).mean()
+        negative = prior * np.log1p(-np.minimum(p, 0.999999)).mean() - np.log1p(-np.minimum(u, 0.999999)).mean()
         if negative >= 0:
             slope = other.T @ u / len(u) - prior * known.sum(axis=0) / len(p)
         else:
@@ -132,14 +134,14 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     labels = labels.where(~held_out() & F.col("toxic").isNotNull())
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def extracted(batch: pd.Series) -> pd.Series:
-        return batch.map(features)
+        return batch.map(lambda text: features(text).tobytes())
 
     def drawn(ids: DataFrame, most: int) -> list[np.ndarray]:
         some = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         rows = texts(docs).join(F.broadcast(some), "doc_id").select(extracted("text").alias("own"))
-        return [np.array(x, np.int64) for x in rows.toPandas()["own"]]
+        return [np.frombuffer(own, np.uint32) for own, in rows.collect()]
 
     return fit(drawn(labels.where("toxic = 1"), MOST_POSITIVES), drawn(docs.where(~held_out()), MOST_UNLABELLED), prior)
 
