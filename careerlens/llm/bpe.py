@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from careerlens.llm.tables import texts
 
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 _SIGMA = {ord("Σ"): "σ"}  # the only letter whose lower case Python picks by its neighbours
 
 

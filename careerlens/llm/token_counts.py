@@ -28,7 +28,7 @@ from careerlens.llm.bpe import Remembered, Vocabulary, read, vocabulary_of
 from careerlens.llm.tables import texts
 
 CHUNK_CHARS = 1 << 16
-TRANSITIONS = 1_000_000
+TRANSITIONS = 300_000
 _SPACE = re.compile("[ \n]")
 
 
