@@ -27,7 +27,7 @@ SPELLINGS = {
     "licence": "license", "licenced": "licensed", "maximise": "maximize", "modelled": "modeled",
     "modelling": "modeling", "offence": "offense", "optimise": "optimize", "organisation": "organization",
     "organise": "organize", "practise": "practice", "programme": "program", "realise": "realize",
-    "recognise": "recognize", "signalling": "signaling", "sub licence": "sublicense", "sub license": "sublicense",
+    "recognise": "recognize", "signalling": "signaling", "sub licence": "sublicense", "sub license": "sublicense", "sublicence": "sublicense",
     "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
 
