@@ -18,7 +18,7 @@ from careerlens.settings import NULL_TEXT
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # A rating date: month 01-12, a slash, a four-digit year.
-MONTH_YEAR = r"^(0[1-9]|1[0-2])/([0-9]{4})$"
+MONTH_YEAR = r"^(0[1-9]|1[0-2])/([0-9]{4})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -100,6 +100,6 @@ def repair_programme_code(c: str | Column) -> Column:
 
 def numeric_code_text(c: str | Column) -> Column:
     """The text a numeric read of a code turns into: '01.0100' read as a number
-    prints as '1.01', and whole numbers lose their '.0'.  Use it to match codes
-    from a source that stored them as numbers."""
-    return F.regexp_replace(_col(c).cast("double").cast("string"), r"\.0$", "")
+    prints as '1.01', and whole numbers lose their '.0'.  Text that isn't a number, such as
+    'NO MATCH', stays.  Use it to match codes from a source that stored them as numbers."""
+    return F.coalesce(F.regexp_replace(_col(c).try_cast("double").cast("string"), r"\.0$", ""), _col(c))

@@ -45,19 +45,17 @@ def pivot_values(
     ``on_duplicate='error'`` the query fails naming the cell; with ``'first'``
     the smallest value is kept.  NULL key values group together.
     """
-    aggs = []
-    for v, out in values.items():
-        hit = F.col(pivot_col) == v
-        cell = F.max(F.when(hit, F.col(value_col)))
-        if on_duplicate == "error":
-            n = F.count(F.when(hit, F.lit(1)))
-            cell = F.when(
-                n > 1,
-                F.raise_error(F.concat(F.lit(f"pivot collision: several rows for {out} at keys "),
-                                       F.to_json(F.struct(*keys)))),
-            ).otherwise(cell)
-        aggs.append(cell.alias(out))
-    return df.groupBy(*keys).agg(*aggs)
+    hits = {out: F.col(pivot_col) == v for v, out in values.items()}
+    cells = [F.max(F.when(hit, F.col(value_col))).alias(out) for out, hit in hits.items()]
+    if on_duplicate != "error":
+        return df.groupBy(*keys).agg(*cells)
+    # A filter, unlike a check inside a cell, also runs when nothing reads the cells.
+    counts = {out: f"_rows_{out}" for out in values.values()}
+    wide = df.groupBy(*keys).agg(*cells, *[F.count(F.when(hits[out], 1)).alias(n) for out, n in counts.items()])
+    crowded = F.concat_ws(", ", *[F.when(F.col(n) > 1, F.lit(out)) for out, n in counts.items()])
+    message = F.concat(F.lit("pivot collision: several rows for "), crowded, F.lit(" at keys "), F.to_json(F.struct(*keys)))
+    single = F.greatest(F.lit(0), *counts.values()) <= 1
+    return wide.where(F.when(single, True).otherwise(F.raise_error(message).cast("boolean"))).drop(*counts.values())
 
 
 def unpivot_slots(

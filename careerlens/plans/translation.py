@@ -80,8 +80,9 @@ def translated_appendix(
     prof = major_occ.where(F.col("occ_code").isNotNull()).join(
         lists.where(F.col("rl") <= max_rl), "occ_code", "inner"
     )
-    prof = dictionary_lookup(prof, title_dict, "occ_title", "occ_title", "final_translation", "occ_label")
-    wide = with_bands(pivot_profiles(prof, APPENDIX_KEYS, on_duplicate))
+    # Titles are translated after the pivot: equal translations of one title give equal rows, not a collision.
+    wide = with_bands(pivot_profiles(prof, [k for k in APPENDIX_KEYS if k != "occ_label"], on_duplicate))
+    wide = dictionary_lookup(wide, title_dict, "occ_title", "occ_title", "final_translation", "occ_label")
     wide = dictionary_lookup(wide, major_dict, "major_code", "major_code", "major_label", "major_label")
     wide = wide.select(*APPENDIX_COLUMNS)
     order = [

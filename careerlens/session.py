@@ -51,18 +51,17 @@ def cluster_conf(
     input_bytes: int,
     partition_bytes: int = 256 << 20,
     min_partitions: int = 200,
-    max_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Session settings for a run over ``input_bytes`` of Parquet input.
 
     Scan splits and the advisory shuffle partition size are ``partition_bytes``;
     the initial number of shuffle partitions is enough for the whole input to
-    shuffle at that size (within the given bounds), and adaptive execution
+    shuffle at that size, and adaptive execution
     coalesces the small shuffles of the dimension tables and splits skewed join
     partitions (one occupation may hold a large share of all ratings).  The
     checkpoint folder is not set here: it must name shared storage.
     """
-    parts = min(max_partitions, max(min_partitions, math.ceil(input_bytes / partition_bytes)))
+    parts = max(min_partitions, math.ceil(input_bytes / partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -138,3 +138,16 @@ def test_numeric_code_text(spark):
 
     df = spark.createDataFrame([("01.0100",), ("14.0000",)], "c string")
     assert [r[0] for r in df.select(numeric_code_text("c")).collect()] == ["1.01", "14"]
+
+
+def test_files_with_swapped_columns_fail_instead_of_loading(spark, scratch):
+    for name, text in (("a", "id,name\n1,x\n"), ("b", "name,id\ny,2\n")):
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="(?s)header.*id"):
+        DL.read_text_table(spark, scratch, ",", quoted=True, null_value=None).collect()
+
+
+def test_wage_file_keeps_decimal_employment(spark, scratch):
+    spark.sql("SELECT '11-1011' soc_code, CAST(210000.0 AS DECIMAL(10,1)) tot_emp, '*' a_mean, '1' a_median").write.parquet(f"{scratch}/w")
+    assert DL.read_wage_file(spark, f"{scratch}/w", "parquet").first().tot_emp == 210000

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from careerlens.functions.expressions import (
+    MONTH_YEAR, numeric_code_text,
     band_values, cast_numeric, month_year_key, render_template, repair_programme_code,
 )
 from careerlens.operators.aggregates import (
@@ -134,6 +135,8 @@ def test_pivot_collision_fails(spark):
     df = spark.createDataFrame([("k", "Skills", "a"), ("k", "Skills", "b")], "k string, m string, e string")
     with pytest.raises(Exception, match="pivot collision"):
         pivot_values(df, ["k"], "m", "e", {"Skills": "skills"}).collect()
+    with pytest.raises(Exception, match="pivot collision"):
+        pivot_values(df, ["k"], "m", "e", {"Skills": "skills"}).select("k").count()  # no cell is read
     first = pivot_values(df, ["k"], "m", "e", {"Skills": "skills"}, on_duplicate="first").collect()
     assert first[0].skills == "b"
 
@@ -206,3 +209,13 @@ def test_weighted_quantiles_pre_aggregate_values_and_reuse_the_window_shuffle(sp
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "partial_sum" in plan
+
+
+def test_month_year_takes_no_line_break(spark):
+    df = spark.createDataFrame([("07/2012",), ("07/2012\n",), ("13/2012",)], "d string")
+    assert [r[0] for r in df.select(F.col("d").rlike(MONTH_YEAR)).collect()] == [True, False, False]
+
+
+def test_codes_read_as_numbers_keep_text_that_is_none(spark):
+    df = spark.createDataFrame([("01.0100",), ("5.0",), ("NO MATCH",), (None,)], "c string")
+    assert [r[0] for r in df.select(numeric_code_text("c")).collect()] == ["1.01", "5", "NO MATCH", None]

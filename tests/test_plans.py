@@ -146,7 +146,7 @@ def test_cluster_conf_sizes_shuffles_to_the_input():
     small = cluster_conf(10 << 20)
     assert small["spark.sql.shuffle.partitions"] == "200"
     big = cluster_conf(100 * 2**40)
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     assert int(cluster_conf(2**40)["spark.sql.shuffle.partitions"]) == 4096
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert "spark.checkpoint.dir" not in big
