@@ -119,7 +119,7 @@ def vocabulary_of(tokenizer: str) -> Vocabulary:
 @lru_cache(maxsize=1)
 def _known_ids(tokenizer: str) -> Remembered:
     vocabulary = vocabulary_of(tokenizer)
-    return Remembered(lambda word: np.array(vocabulary.encode(word), "<u4").tobytes())
+    return Remembered(lambda word: np.array(vocabulary.encode(word), "<u4").tobytes(), 4 * REMEMBERED)
 
 
 def read(tokenizer_file: str) -> str:
