@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careerlens.llm.tables import cut, numbered, texts
+from careerlens.session import stage
 
 WINDOW = 1024
 END = 0
@@ -163,4 +164,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, k
     ids_crc32, doc_tokens, offset and sequence_id.  Missing texts are empty ones.
     """
     parts = pieces(docs, tokenizer_file, window).withColumn("ids_crc32", F.crc32("ids"))
-    return pack(cut(parts if keep_ids else parts.drop("ids")), window)
+    if not keep_ids:
+        return pack(cut(parts.drop("ids")), window)
+    # Places are found without the ids, which are most of the bytes, and joined to them once.
+    parts = stage(parts.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    places = pack(parts.select("piece", "doc_id", "start", "length"), window).select("piece", "offset", "sequence_id")
+    return parts.join(places, "piece").drop("piece")
