@@ -11,17 +11,29 @@ from pyspark.sql import functions as F
 
 from careerlens.session import checkpoint_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers a few MB at a time, unless the session sets a size of its own.
+
+    A worker holds several copies of a batch at once, and texts may be long.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(4 << 20))
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, a missing text as the empty one.
 
     Every operator starts from these two columns, so further columns of the
     input, whatever their names, never meet the operator's own.
     """
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
