@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 
 from careerlens.plans import master as M
 from careerlens.plans import occupations as O
-from careerlens.sources.upsert import read_bucketed, replace_keys, write_bucketed
-
-MASTER_BUCKETS = 16
-WAGE_BUCKETS = 8
+from careerlens.sources.upsert import read_stored, replace_keys, store
 
 
 class MasterInputs:
@@ -19,57 +16,60 @@ class MasterInputs:
 
     def __init__(self, education: DataFrame, tools: DataFrame, cip2soc: DataFrame,
                  occ2soc: DataFrame, wages: DataFrame):
+        self.education, self.tools, self.cip2soc, self.occ2soc = education, tools, cip2soc, occ2soc
         self.requirements = O.occupation_requirements(education)
         self.tool_counts = O.occupation_tool_counts(tools)
         self.crosswalk = M.programme_crosswalk(cip2soc, occ2soc)
         self.wages = wages
 
+    def of(self, occupations: DataFrame) -> MasterInputs:
+        """The inputs of some occupations (distinct ``occ_code``) only."""
+        education, tools = (x.join(occupations, "occ_code", "left_semi") for x in (self.education, self.tools))
+        some = MasterInputs(education, tools, self.cip2soc, self.occ2soc, self.wages)
+        some.crosswalk = self.crosswalk.join(occupations, "occ_code", "left_semi")
+        return some
+
 
-def store_master(spark: SparkSession, path: str, ratings: DataFrame, inputs: MasterInputs,
-                 n_buckets: int = MASTER_BUCKETS) -> None:
-    """Build the programme master and store it bucketed by occupation."""
+def store_master(spark: SparkSession, path: str, ratings: DataFrame, inputs: MasterInputs) -> None:
+    """Build the programme master and store it."""
     master = M.programme_master(inputs.crosswalk, O.top_elements(ratings), inputs.requirements,
                                 inputs.tool_counts, inputs.wages)
-    write_bucketed(master, path, ["occ_code"], n_buckets)
+    store(master, path)
 
 
-def apply_ratings_change(spark: SparkSession, path: str, change: DataFrame, inputs: MasterInputs,
-                         n_buckets: int = MASTER_BUCKETS) -> None:
+def apply_ratings_change(spark: SparkSession, path: str, change: DataFrame, inputs: MasterInputs) -> None:
     """Apply a change set of ratings to the stored master.
 
     The change set holds the complete ratings of every occupation it touches
     (it replaces their earlier ratings).  Only those occupations' master rows
-    are recomputed and only the buckets holding them are rewritten; applying
-    the same change set again gives the same table.
+    are recomputed and written; applying the same change set again gives the same
+    table.
     """
     touched = change.select("occ_code").where(F.col("occ_code").isNotNull()).distinct()
-    crosswalk = inputs.crosswalk.join(touched, "occ_code", "left_semi")
-    rows = M.programme_master(crosswalk, O.top_elements(change), inputs.requirements,
-                              inputs.tool_counts, inputs.wages)
-    replace_keys(spark, path, rows, ["occ_code"], n_buckets, replaced_keys=touched)
+    own = inputs.of(touched)
+    rows = M.programme_master(own.crosswalk, O.top_elements(change), own.requirements, own.tool_counts, own.wages)
+    replace_keys(rows, path, ["occ_code"], replaced_keys=touched)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
-    return read_bucketed(spark, path).select(*M.MASTER_COLUMNS)
+    return read_stored(spark, path, ["occ_code"]).select(*M.MASTER_COLUMNS)
 
 
 WAGE_TABLE_COLUMNS = ["soc_code", "soc_title", "tot_emp", "a_mean"]
 
 
-def store_wage_table(spark: SparkSession, path: str, wages: DataFrame,
-                     n_buckets: int = WAGE_BUCKETS) -> None:
-    """Store a wage table (one row per SOC code) bucketed by SOC code."""
-    write_bucketed(wages.select(*WAGE_TABLE_COLUMNS), path, ["soc_code"], n_buckets)
+def store_wage_table(spark: SparkSession, path: str, wages: DataFrame) -> None:
+    """Store a wage table (one row per SOC code)."""
+    store(wages.select(*WAGE_TABLE_COLUMNS), path)
 
 
-def merge_wage_release(spark: SparkSession, path: str, release: DataFrame,
-                       n_buckets: int = WAGE_BUCKETS) -> None:
+def merge_wage_release(spark: SparkSession, path: str, release: DataFrame) -> None:
     """Merge a wage release into the stored table by SOC code: a code in the
     release takes the release's row, a code only in the table keeps its row.
     Repeated release rows of a code are copies, so one is kept."""
     rows = release.select(*WAGE_TABLE_COLUMNS).dropDuplicates(["soc_code"])
-    replace_keys(spark, path, rows, ["soc_code"], n_buckets)
+    replace_keys(rows, path, ["soc_code"])
 
 
 def read_wage_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_bucketed(spark, path).select(*WAGE_TABLE_COLUMNS)
+    return read_stored(spark, path, ["soc_code"]).select(*WAGE_TABLE_COLUMNS)

@@ -1,76 +1,68 @@
-"""Key-bucketed stored tables that can be updated in place.
+"""Stored tables that take changes without rewriting what they hold.
 
-A stored table is Parquet partitioned by ``bucket`` = hash(key) mod n.  An
-update rewrites only the buckets that hold a changed key (dynamic partition
-overwrite), so refreshing a few keys costs in proportion to those buckets, not
-to the whole table.  Updates are idempotent: applying the same rows twice
-leaves the same table.
+The folder ``rows`` of a stored table has one subfolder for each change, numbered
+from 0, the first content.  A change holds its new rows, and its keys alone where
+a key may have lost all of its rows.  Once it is written whole, its number is
+added to the folder ``done`` as a single file; readers pass over changes without
+one.  So a stop at any point loses nothing, and a change applied again leaves the
+same table.  To merge many changes, store what ``read_stored`` gives in a new folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from careerlens.session import work_path
+CHANGE = "change_no"
+KEY_ONLY = "_key_only"
 
-BUCKET = "bucket"
 
+def last_change(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest finished change, None where no table is stored."""
+    try:
+        return spark.read.schema(f"{CHANGE} int").parquet(f"{path}/done").agg(F.max(CHANGE)).first()[0]
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return None
+        raise
 
-def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
 
+def _add(rows: DataFrame, path: str, number: int) -> None:
+    # Replaces only what a stopped attempt at the same change left.
+    rows.write.mode("overwrite").parquet(f"{path}/rows/{CHANGE}={number}")
+    done = rows.sparkSession.range(number, number + 1, 1, 1).select(F.col("id").cast("int").alias(CHANGE))
+    done.write.mode("append").parquet(f"{path}/done")
 
-def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], n_buckets: int) -> None:
-    """Store ``df`` at ``path`` bucketed by ``keys``, replacing what was there."""
-    (df.withColumn(BUCKET, bucket_of(keys, n_buckets)).write.mode("overwrite")
-       .partitionBy(BUCKET).parquet(path))
 
+def store(df: DataFrame, path: str) -> None:
+    """Store ``df`` as a new table at ``path``, which must not hold one yet."""
+    if last_change(df.sparkSession, path) is not None:
+        raise ValueError(f"{path} already holds a stored table")
+    _add(df.withColumn(KEY_ONLY, F.lit(False)), path, 0)
 
-def read_bucketed(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The stored rows without the bucket column (``schema`` is needed only
-    for a table that may still be empty)."""
-    r = spark.read
-    if schema is not None:
-        if BUCKET not in schema.fieldNames():
-            schema = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
-        r = r.schema(schema)
-    return r.parquet(path).drop(BUCKET)
 
+def replace_keys(new_rows: DataFrame, path: str, keys: Sequence[str], replaced_keys: DataFrame | None = None) -> None:
+    """Replace the stored rows of every key in ``new_rows`` and ``replaced_keys`` by ``new_rows``.
 
-def replace_keys(
-    spark: SparkSession,
-    path: str,
-    new_rows: DataFrame,
-    keys: Sequence[str],
-    n_buckets: int,
-    replaced_keys: DataFrame | None = None,
-) -> None:
-    """Replace every stored row whose key is in ``replaced_keys`` (default: the
-    keys of ``new_rows``) by ``new_rows``; untouched keys keep their rows.
-
-    Only the touched buckets are read and rewritten.  Their new content is
-    first written as a staging table in the checkpoint folder, so the final
-    overwrite never reads the files it replaces, and a lost executor during
-    the overwrite recomputes from the staged files.
+    A key of ``replaced_keys`` without new rows disappears.  Only the change itself
+    is written.  One job at a time may change a table.
     """
-    keys = list(keys)
-    changed = (replaced_keys if replaced_keys is not None else new_rows).select(*keys).distinct()
-    changed = changed.withColumn(BUCKET, bucket_of(keys, n_buckets))
-    # At most n_buckets small integers reach the driver.
-    touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    fresh = new_rows.withColumn(BUCKET, bucket_of(keys, n_buckets))
-    stored = spark.read.schema(fresh.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-    # NULL key parts match NULL, so a key with a missing part is replaced too.
-    match = [F.col(f"_s.{k}").eqNullSafe(F.col(f"_c.{k}")) for k in [*keys, BUCKET]]
-    kept = stored.alias("_s").join(changed.alias("_c"), match, "left_anti")
-    staging = work_path(spark, "upsert-staging")
-    kept.unionByName(fresh).write.mode("overwrite").parquet(staging)
-    merged = spark.read.schema(fresh.schema).parquet(staging)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BUCKET).parquet(path))
+    rows = new_rows.withColumn(KEY_ONLY, F.lit(False))
+    if replaced_keys is not None:
+        gone = replaced_keys.select(*keys).distinct().withColumn(KEY_ONLY, F.lit(True))
+        rows = rows.unionByName(gone, allowMissingColumns=True)
+    _add(rows, path, last_change(new_rows.sparkSession, path) + 1)
+
+
+def read_stored(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current rows: those of each key's newest change.  NULL key parts are equal."""
+    rows = spark.read.parquet(f"{path}/rows").where(F.col(CHANGE) <= last_change(spark, path))
+    newest = (rows.where(F.col(CHANGE) > 0).groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys])
+              .agg(F.max(CHANGE).alias("_newest")))
+    older = F.col(CHANGE) < F.col("_newest")
+    for k in keys:
+        older &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    return rows.where(~F.col(KEY_ONLY)).join(newest, older, "left_anti").drop(CHANGE, KEY_ONLY)

@@ -2,25 +2,23 @@
 
 Rating files land in a folder; a Structured Streaming query reads them in
 batches, keeps the best row per (occupation, element, scale) in its state
-store, and upserts each batch's changed keys into a stored, key-bucketed
-table.  Progress and state live in the checkpoint folder, so a stopped query
-resumes where it left off: a replayed batch rewrites the same rows.
+store, and adds each batch's changed keys to a stored table.  Progress and state
+live in the checkpoint folder, so a stopped query resumes where it left off: a
+replayed batch replaces its rows by the same ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from careerlens.functions.expressions import month_year_key
 from careerlens.schemas import RATINGS
-from careerlens.sources.upsert import read_bucketed, replace_keys, write_bucketed
+from careerlens.sources.upsert import last_change, read_stored, replace_keys, store
 
 KEYS = ["occ_code", "element_id", "scale_id"]
 COLUMNS = ["occ_code", "measure", "element_id", "element_name", "scale_id", "data_value", "n_resp", "rated_on"]
 PAYLOAD = [c for c in COLUMNS if c not in KEYS]
-BUCKETS = 16
 # State store that keeps the per-key state on executor disk instead of the JVM
 # heap; the state grows with the number of (occupation, element, scale) keys.
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,21 +44,12 @@ def best_rating(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(c) if c in KEYS else F.col(f"_best._row.{c}").alias(c) for c in COLUMNS])
 
 
-def _upsert(table_path: str, n_buckets: int):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        replace_keys(spark, table_path, batch.select(*COLUMNS), KEYS, n_buckets)
-
-    return apply
-
-
 def run_latest_ratings(
     spark: SparkSession,
     source_folder: str,
     table_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
-    n_buckets: int = BUCKETS,
     state_store_provider: str | None = ROCKSDB_STATE_STORE,
 ) -> None:
     """Process every rating file now in ``source_folder`` and stop.
@@ -72,8 +61,8 @@ def run_latest_ratings(
     ``state_store_provider`` is used for this query only (None keeps the
     session's); a checkpoint made earlier keeps the provider it was made with.
     """
-    if not _exists(spark, table_path):
-        write_bucketed(_empty(spark), table_path, KEYS, n_buckets)
+    if last_change(spark, table_path) is None:
+        store(spark.createDataFrame([], RATINGS).select(*COLUMNS), table_path)
     reader = spark.readStream.schema(RATINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -85,7 +74,7 @@ def run_latest_ratings(
         query = (
             best_rating(rows).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_path)
-            .foreachBatch(_upsert(table_path, n_buckets))
+            .foreachBatch(lambda batch, _: replace_keys(batch.select(*COLUMNS), table_path, KEYS))
             .trigger(availableNow=True)
             .start()
         )
@@ -99,19 +88,5 @@ def run_latest_ratings(
         raise query.exception()
 
 
-def _empty(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RATINGS).select(*COLUMNS)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(_empty(spark).schema).parquet(path)
-        return True
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e):
-            return False
-        raise
-
-
 def read_latest_ratings(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_bucketed(spark, table_path, _empty(spark).schema).select(*COLUMNS)
+    return read_stored(spark, table_path, KEYS).select(*COLUMNS)

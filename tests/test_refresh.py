@@ -14,6 +14,7 @@ from careerlens.plans.refresh import (
     store_master, store_wage_table,
 )
 from careerlens.sources.tables import Tables
+from careerlens.sources.upsert import read_stored, replace_keys, store
 from careerlens.streaming.latest_ratings import read_latest_ratings, run_latest_ratings
 
 
@@ -75,16 +76,21 @@ def test_stream_keeps_its_state_in_rocksdb_and_leaves_the_session_as_it_was(spar
     assert multiset(read_latest_ratings(spark, f"{scratch}/latest")) == multiset(O.latest_ratings(ratings))
 
 
-def test_replacing_keys_with_a_missing_part_leaves_no_stale_row(spark, scratch):
-    from careerlens.sources.upsert import read_bucketed, replace_keys, write_bucketed
-
+def test_replaced_keys_leave_no_stale_row_and_stopped_changes_do_not_count(spark, scratch):
     # Made-up rows: one key has a NULL part.
-    schema = "a string, b string, v int"
-    old = spark.createDataFrame([("x", None, 1), ("x", "y", 2), ("z", "y", 3)], schema)
-    path = f"{scratch}/stored"
-    write_bucketed(old, path, ["a", "b"], 4)
+    schema, keys, path = "a string, b string, v int", ["a", "b"], f"{scratch}/stored"
+    store(spark.createDataFrame([("x", None, 1), ("x", "y", 2), ("z", "y", 3), ("w", "w", 4)], schema), path)
     new = spark.createDataFrame([("x", None, 10), ("x", "y", 20)], schema)
+    gone = spark.createDataFrame([("w", "w"), ("x", "y")], "a string, b string")
+    want = Counter([("x", None, 10), ("x", "y", 20), ("z", "y", 3)])
     for _ in range(2):  # applying the same rows twice changes nothing more
-        replace_keys(spark, path, new, ["a", "b"], 4)
-        got = multiset(read_bucketed(spark, path).select("a", "b", "v"))
-        assert got == Counter([("x", None, 10), ("x", "y", 20), ("z", "y", 3)])
+        replace_keys(new, path, keys, gone)
+        assert multiset(read_stored(spark, path, keys)) == want
+    # A change that was stopped before its end has rows but no number in "done".
+    half = spark.createDataFrame([("z", "y", 30, False)], f"{schema}, _key_only boolean")
+    half.write.parquet(f"{path}/rows/change_no=3")
+    assert multiset(read_stored(spark, path, keys)) == want
+    replace_keys(new.where("v = 10"), path, keys)
+    assert multiset(read_stored(spark, path, keys)) == want
+    store(read_stored(spark, path, keys), f"{scratch}/merged")
+    assert multiset(read_stored(spark, f"{scratch}/merged", keys)) == want
