@@ -45,15 +45,22 @@ def top_k_with_ties(
     value, so rows tied at the boundary are all kept and repeated rows count.
     NULL values are never ranked.
 
-    Written as ``rank() <= k`` so that Spark plans a partial window-group limit
-    before the shuffle: each map task keeps only its own top k (with ties) per
-    group, so a group holding a large share of all rows sends at most k rows
-    (plus ties) per task across the network, and the final sort per group is
-    equally small.
+    Rows are first counted per group and value, which Spark does map-side, and only
+    the ``k`` largest values of a group are ranked.  The ranks are then joined back
+    to the rows.  So no task has to hold a group, nor all rows tied at its boundary:
+    a join can be split where one value has many rows.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
-    ranked = df.where(F.col(value).isNotNull()).withColumn(rank_col, F.rank().over(w))
-    return ranked.where(F.col(rank_col) <= k)
+    rows = df.where(F.col(value).isNotNull())
+    largest = Window.partitionBy(*keys).orderBy(F.col(value).desc())
+    larger = F.sum("_rows").over(largest.rowsBetween(Window.unboundedPreceding, -1))
+    kept = (rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_nth", F.row_number().over(largest)).where(F.col("_nth") <= k)
+            .withColumn(rank_col, (F.coalesce(larger, F.lit(0)) + 1).cast("int")).where(F.col(rank_col) <= k)
+            .select(*[F.col(c).alias(f"_kept_{c}") for c in [*keys, value]], rank_col))
+    same = F.col(value) == F.col(f"_kept_{value}")
+    for c in keys:
+        same &= F.col(c).eqNullSafe(F.col(f"_kept_{c}"))
+    return rows.join(kept, same).select(*df.columns, rank_col)
 
 
 def _sort_key(order: Sequence[Order], dtypes: dict[str, T.DataType]) -> list[Column] | None:

@@ -42,6 +42,12 @@ def test_top_k_plans_a_partial_limit_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_rows_tied_at_the_boundary_stay_in_several_tasks(spark):
+    df = spark.range(0, 4000, 1, 8).selectExpr("'a' AS g", "id", "1.0 AS v")
+    tied = top_k_with_ties(df, ["g"], "v", 3).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tied) > 1 and sum(r["count"] for r in tied) == 4000
+
+
 def test_rows_at_group_max_drops_groups_with_a_missing_value(spark):
     df = spark.createDataFrame(
         [("a", 1, 5.0), ("a", 2, 5.0), ("a", 3, 1.0), ("b", 1, 2.0), ("b", 2, None)],
