@@ -3,7 +3,8 @@
 
 When ``output_dir`` is not given, a new folder under the session's checkpoint
 folder is used, which on a cluster is the shared storage named by
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``.  Worklists are computed once, as a table there, from
+which both the file and the returned rows come.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from careerlens import queries as Q
 from careerlens.plans import master as M
 from careerlens.plans import quality as QA
 from careerlens.plans import translation as TR
-from careerlens.session import work_path
+from careerlens.session import stage, work_path
 from careerlens.sources import delimited as DL
 from careerlens.sources.sinks import write_csv, write_paragraphs, write_table
 from careerlens.sources.tables import Tables
@@ -50,8 +51,8 @@ def translation_worklist_job(
     """Write the two translator worklists as CSV and return them tagged by list."""
     out = _out(spark, output_dir, "translation_worklists")
     s = Q.Study(spark, source_dir).stage_shared()
-    titles = TR.title_worklist(s.profiles())
-    elements = TR.element_worklist(s.eligible())
+    titles = stage(TR.title_worklist(s.profiles()), "titles")
+    elements = stage(TR.element_worklist(s.eligible()), "elements")
     write_csv(titles, f"{out}/title_worklist", order=[F.col("occ_title")])
     write_csv(elements, f"{out}/element_worklist", order=[F.col("element_name")])
     return titles.select(
@@ -165,7 +166,7 @@ def wage_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def title_worklist_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the title worklist CSV (NULL as NA) and return its rows."""
     out = _out(spark, output_dir, "title_worklist")
-    rows = TR.title_worklist(Q.Study(spark, source_dir).profiles())
+    rows = stage(TR.title_worklist(Q.Study(spark, source_dir).profiles()), "titles")
     write_csv(rows, out, order=[F.col("occ_title")])
     return rows
 
@@ -173,7 +174,7 @@ def title_worklist_export(spark: SparkSession, source_dir: str, output_dir: str
 def element_worklist_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the element worklist CSV (NULL as NA) and return its rows."""
     out = _out(spark, output_dir, "element_worklist")
-    rows = TR.element_worklist(Q.Study(spark, source_dir).eligible())
+    rows = stage(TR.element_worklist(Q.Study(spark, source_dir).eligible()), "elements")
     write_csv(rows, out, order=[F.col("element_name")])
     return rows
 
@@ -190,7 +191,7 @@ def translated_appendix_export(spark: SparkSession, source_dir: str, output_dir:
 def edit_worklist_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the editors' worklist CSV (NULL as NA) and return its rows."""
     out = _out(spark, output_dir, "edit_worklist")
-    rows = TR.edit_worklist(Q.Study(spark, source_dir).appendix())
+    rows = stage(TR.edit_worklist(Q.Study(spark, source_dir).appendix()), "edits")
     write_csv(rows, out, order=[F.col("occ_title")])
     return rows
 

@@ -15,11 +15,12 @@ from careerlens.settings import NULL_TEXT
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet at ``path``; with ``partition_by`` one folder per
-    key value (a key with no rows gets no folder)."""
-    w = df.write.mode("overwrite")
+    key value (a key with no rows gets no folder).  Rows are regrouped by key
+    first, so the number of files of a key follows its size."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_csv(
