@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from careerlens.llm.tables import texts
 
 REMEMBERED = 100_000
-_SIGMA = {ord("Σ"): "σ"}  # the only letter whose lower case Python picks by its neighbours
 
 
 class Remembered(dict):
@@ -69,7 +68,8 @@ class Vocabulary:
     def words(self, text: str) -> list[str]:
         """The words of ``text``; special strings stand as they are."""
         if not any(x in text for x in self.special):
-            return self._words.findall(normalize("NFC", text).translate(_SIGMA).lower())
+            # Sigma is the only letter whose lower case Python picks by its neighbours.
+            return self._words.findall(normalize("NFC", text).replace("Σ", "σ").lower())
         parts = self._specials.split(text)
         return [w for part in parts for w in ([part] if part in self.special else self.words(part))]
 
