@@ -84,7 +84,8 @@ def canonical(text: Column) -> Column:
 
 
 def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+    # Never null: else an inner join first filters out nulls, which computes the digest a second time.
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
