@@ -9,6 +9,8 @@ which both the file and the returned rows come.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from careerlens.plans import translation as TR
 from careerlens.session import stage, work_path
 from careerlens.sources import delimited as DL
 from careerlens.sources.sinks import write_csv, write_paragraphs, write_table
-from careerlens.sources.tables import Tables
+from careerlens.sources.tables import Tables, table_path
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -127,6 +129,28 @@ def load_ratings_job(
     return spark.read.parquet(out)
 
 
+def load_study_job(
+    spark: SparkSession, files: Mapping[str, str], labels: Mapping[str, str], output_dir: str | None = None
+) -> str:
+    """Load the delivered files of a study into one folder of typed tables, which every query can read.
+
+    ``files`` maps ratings (a folder), education, tools, occ2soc, cip2soc,
+    majors and wages to their paths; ``labels`` gives each rating file's measure.
+    Returns the folder.
+    """
+    out = _out(spark, output_dir, "study_tables")
+    readers = {
+        "ratings": lambda s, path: DL.read_rating_files(s, path, labels),
+        "education": DL.read_education, "tools": DL.read_tools, "occ2soc": DL.read_occupations,
+        "cip2soc": DL.read_crosswalk, "majors": DL.read_majors, "wages": DL.read_wage_file,
+    }
+    if missing := readers.keys() - files.keys():
+        raise ValueError(f"no file given for {', '.join(sorted(missing))}")
+    for name, read in readers.items():
+        write_table(read(spark, files[name]), table_path(out, name))
+    return out
+
+
 def load_crosswalk_job(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Load the programme-to-SOC crosswalk CSV, every field as text."""
     out = _out(spark, output_dir, "cip2soc_table")

@@ -199,7 +199,10 @@ FROM (SELECT DISTINCT cip_code FROM cip2soc) c
 """
 
 
-EDITED_LIST_FIELDS = ["abilities", "knowledge", "skills", "work_activities"]
+# Edited list -> the measure whose elements it names.
+EDITED_LIST_FIELDS = {
+    "abilities": "Abilities", "knowledge": "Knowledge", "skills": "Skills", "work_activities": "WorkActivities",
+}
 
 
 def edited_text_reconciliation(
@@ -209,25 +212,27 @@ def edited_text_reconciliation(
 
     Each edited list (abilities, knowledge, skills, work activities) is split
     into items and every item is checked against the element dictionary's
-    translations; the edited occupation label is checked against the title
+    translations for the list's own measure, so an item moved to another list is
+    flagged; the edited occupation label is checked against the title
     dictionary's translations of the same title.  One row per (title, list):
-    item counts, the sorted distinct items no dictionary produces, whether the
-    label is a dictionary translation, and ``substantive`` when either differs.
+    item counts, the sorted distinct items the dictionary doesn't have for that
+    list, whether the label is a dictionary translation, and ``substantive`` when
+    either differs or the list was emptied.
     """
     vocab = element_dict.where(F.col("final_translation").isNotNull()).select(
-        F.col("final_translation").alias("item")).distinct().withColumn("_known", F.lit(1))
+        "measure", F.col("final_translation").alias("item")).distinct().withColumn("_known", F.lit(1))
     labels = title_dict.where(F.col("final_translation").isNotNull()).select(
         "occ_title", F.col("final_translation").alias("occ_label")).distinct().withColumn("_lab", F.lit(True))
     lists = profile_edits.select(
         "occ_title", "occ_label",
-        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text"))
-                            for f in EDITED_LIST_FIELDS])).alias("_l"),
-    ).select("occ_title", "occ_label", "_l.field", "_l.text")
+        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.lit(m).alias("measure"), F.col(f).alias("text"))
+                            for f, m in EDITED_LIST_FIELDS.items()])).alias("_l"),
+    ).select("occ_title", "occ_label", "_l.field", "_l.measure", "_l.text")
     items = lists.select(
-        "occ_title", "field",
+        "occ_title", "field", "measure",
         F.explode_outer(F.split(F.regexp_replace("text", "，", ","), ",")).alias("item"),
     ).withColumn("item", F.trim("item")).where(F.col("item") != "")
-    checked = items.join(vocab, "item", "left")
+    checked = items.join(vocab, ["measure", "item"], "left")
     per_list = checked.groupBy("occ_title", "field").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count("_known").alias("n_known"),
@@ -244,5 +249,5 @@ def edited_text_reconciliation(
         "label_in_dictionary",
     )
     return out.withColumn(
-        "substantive", (F.size("unknown_items") > 0) | ~F.col("label_in_dictionary")
+        "substantive", (F.size("unknown_items") > 0) | (F.col("n_items") == 0) | ~F.col("label_in_dictionary")
     )

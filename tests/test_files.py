@@ -151,3 +151,19 @@ def test_files_with_swapped_columns_fail_instead_of_loading(spark, scratch):
 def test_wage_file_keeps_decimal_employment(spark, scratch):
     spark.sql("SELECT '11-1011' soc_code, CAST(210000.0 AS DECIMAL(10,1)) tot_emp, '*' a_mean, '1' a_median").write.parquet(f"{scratch}/w")
     assert DL.read_wage_file(spark, f"{scratch}/w", "parquet").first().tot_emp == 210000
+
+
+def test_majors_and_occupations_keep_codes_as_text(spark, scratch):
+    # Made-up rows: a comma in a title, a leading blank and leading zeros in codes.
+    slots = ",".join(f"CIP {n}" for n in range(1, 15))
+    for name, lines in {
+        "majors": [f"Major Code,Major Name,{slots}", "007,\"Arts, general\", 01.0101,01.0100" + "," * 12],
+        "occupations": ["O*NET-SOC Code,Occ Title,SOC Code,Occ Description", "11-1011.00,\"Chief, \"\"acting\"\"\",11-1011,"],
+    }.items():
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    major = DL.read_majors(spark, f"{scratch}/majors.csv").first()
+    assert (major.major_code, major.major_name, major.cip_1, major.cip_2, major.cip_3) == (
+        "007", "Arts, general", " 01.0101", "01.0100", None)
+    assert DL.read_occupations(spark, f"{scratch}/occupations.csv").first()[:] == (
+        "11-1011.00", 'Chief, "acting"', "11-1011", None)

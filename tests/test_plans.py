@@ -122,7 +122,7 @@ def test_entry_wage_options(spark):
     assert skip["N"] == pytest.approx(300.0)
 
 
-def test_edited_text_reconciliation_flags_items_outside_the_dictionaries(spark):
+def test_edited_text_reconciliation_flags_unknown_moved_and_emptied_items(spark):
     from careerlens import schemas
     from careerlens.plans.quality import edited_text_reconciliation
 
@@ -135,9 +135,11 @@ def test_edited_text_reconciliation_flags_items_outside_the_dictionaries(spark):
         [("Skills", "Writing", "w", "写作"), ("Skills", "Reading", "r", "阅读"), ("Knowledge", "Math", "m", "数学")],
         schemas.ELEMENT_DICT)
     got = {r.field: r for r in edited_text_reconciliation(edits, titles, elements).collect()}
-    assert got["abilities"].n_items == 2 and got["abilities"].n_known == 2 and not got["abilities"].substantive
-    assert got["skills"].unknown_items == ["新技能"] and got["skills"].substantive
-    assert got["work_activities"].n_items == 0 and got["knowledge"].label_in_dictionary
+    # Two skills that were moved to the abilities.
+    assert got["abilities"].n_items == 2 and got["abilities"].n_known == 0 and got["abilities"].substantive
+    assert got["skills"].unknown_items == ["新技能"] and got["skills"].n_known == 1 and got["skills"].substantive
+    assert got["work_activities"].n_items == 0 and got["work_activities"].substantive
+    assert got["knowledge"].label_in_dictionary and not got["knowledge"].substantive
 
 
 def test_cluster_conf_sizes_shuffles_to_the_input():
