@@ -10,7 +10,11 @@ licence files and the notices that other documents carry.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from functools import reduce
+from importlib.resources import files
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,33 +35,30 @@ SPELLINGS = {
     "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
 
-_PERMISSION = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
-_NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
-INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
-SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
-PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
-THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+# What follows the word copyright, or a clause's letter (c), where a line goes on with a sentence.
+_NO_HOLDER = (r"(?:notices?|holders?|owners?|ownership|laws?|licen[cs]es?|line|disclaimer|interest|treaty|permission|statement"
+              r"|protection|doctrines|convention|also|and|or|on|in|if|are|those|like|patent|representations|you must|under patent"
+              r"|the (?:software|library|program|licen[cs]es))")
 
-#: (SPDX identifier, text) of common short licences and notices.
+
+def full_texts() -> Iterator[tuple[str, str]]:
+    """(SPDX identifier, text) of the licences in licences.json, each with every opening, ending and wording in use.
+
+    A licence is its ``text`` between one of its ``openings`` (titles, or none) and one
+    of its ``endings``.  Of each list in ``wordings`` the text has the first one, and
+    copies of it may have another.
+    """
+    for kind in json.loads(files("careerlens.llm").joinpath("licences.json").read_text("utf-8")):
+        wordings = kind.get("wordings", [])
+        for opening, ending in product(kind["openings"], kind.get("endings", [[]])):
+            whole = "\n".join([opening, *kind["text"], *ending])
+            for chosen in product(*wordings):
+                yield kind["licence_id"], reduce(lambda x, pair: x.replace(pair[0][0], pair[1]), zip(wordings, chosen), whole)
+
+
+#: (SPDX identifier, text) of common licences and notices.
 KNOWN = [
-    ("MIT", """MIT License
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
-    ("ISC", f"""ISC License
-{_PERMISSION}, provided that the above copyright notice and this permission notice appear in all copies.
-{_NO_WARRANTY}"""),
-    ("0BSD", f"BSD Zero Clause License\n{_PERMISSION}.\n{_NO_WARRANTY}"),
+    *full_texts(),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -74,12 +75,14 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 
 
 def canonical(text: Column) -> Column:
-    """The words of a text in one spelling, without its copyright lines."""
-    kept = F.regexp_replace(text, r"(?im)^\W*(?:copyright\b(?!\s+(?:notice|holders?|owners?)\b)|\(c\)|©).*$", " ")
+    """The words of a text in one spelling, without its copyright lines and holder's name."""
+    kept = F.regexp_replace(text, rf"(?im)^\W*(?:copyright\b|\(c\)|©)(?!\W+{_NO_HOLDER}\b).*$", " ")
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     # Two spaces between words, so that neighbours are both replaced.
     one = reduce(lambda x, pair: F.replace(x, F.lit(f" {pair[0].replace(' ', '  ')} "), F.lit(f" {pair[1]} ")),
                  SPELLINGS.items(), words)
+    # Some licences name the holder in a clause too.
+    one = F.regexp_replace(one, "neither  the  name  of .{1,200}? nor  the  names  of", "neither  the  name  nor  the  names  of")
     return F.trim(F.regexp_replace(one, " +", " "))
 
 

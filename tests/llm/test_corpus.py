@@ -1,9 +1,12 @@
 """Corpus operators against brute force, on small texts made up for these tests."""
 
 import hashlib
+import json
 import os
 import random
+import textwrap
 import zlib
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -195,6 +198,28 @@ def test_licences_are_found_in_other_spellings(spark):
     assert got == {1: ("MIT", []), 2: (None, ["CC-BY-4.0", "MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_full_licence_texts_are_found(spark):
+    kinds = {}
+    for kind in json.loads(files("careerlens.llm").joinpath("licences.json").read_text("utf-8")):
+        kinds.setdefault(kind["licence_id"], kind)
+    assert {"MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only",
+            "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-3.0"} <= {*kinds}
+    holder = "Copyright (c) 2020 Someone Made Up\n\n"
+    want, rows = [], []
+    for licence, kind in kinds.items():
+        paragraphs = [*kind["text"], *kind.get("endings", [[]])[0]]
+        for title, width in ((kind["openings"][0], 60), (kind["openings"][0], 79), ("", 72), ("", 100_000)):
+            want.append(licence)
+            rows.append((len(rows), title + "\n\n" + holder + "\n\n".join(textwrap.fill(x, width) for x in paragraphs)))
+    mit, bsd = ("\n".join(kinds[x]["text"]) for x in ("MIT", "BSD-3-Clause"))
+    want += ["MIT", "BSD-3-Clause", None]
+    rows += [(len(rows), "The MIT License (MIT)\n" + holder + mit),
+             (len(rows) + 1, holder + "All rights reserved.\n" + bsd.replace("the copyright holder nor", "Made Up Inc. nor").replace("3. ", "* ")),
+             (len(rows) + 2, bsd.replace("Neither the name", "Either the name"))]
+    got = {r.doc_id: r.licence_id for r in licences.licence_scan(docs(spark, rows), licences.known_licences(spark)).collect()}
+    assert [got[k] for k, _ in rows] == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     file = vocabulary("word_bpe_49k.json")
