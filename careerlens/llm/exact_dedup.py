@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careerlens.llm.tables import cut, text_hash, texts, without
+from careerlens.llm.tables import cut, only, text_hash, texts, without
 
 BLOCK_BYTES = 16_384
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -51,10 +51,9 @@ def duplicate_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES, bucket=F.x
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256, text_hash.
 
     Texts are equal when they are identical after lower-casing A-Z; a missing
-    text is an empty one.  Of each group the largest doc_id stays.  Rows with a
-    missing doc_id are members like others and stay only if no other member has
-    an id.  A row repeated with its doc_id counts once for each repetition, and
-    all its repetitions are kept or dropped together.
+    text is an empty one.  Of each group exactly one row stays: one with the
+    largest doc_id, and of several rows with that id any one.  Rows with a missing
+    doc_id are members like others and stay only if no other member has an id.
     """
     blocks = texts(docs).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", text_hash(F.col("text")).alias("text_hash"),
@@ -76,13 +75,23 @@ def duplicate_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES, bucket=F.x
         level = cut(named(pairs, "pair", bucket))
         done = done.unionByName(level.where("left = 1"))
     # A table of its own, so that Spark can split a group that holds many documents over several join tasks.
+    # Row numbers were written with the blocks, so they are the same on both sides of the join.
     groups = cut(done.groupBy("blocks", "name").agg(
-        F.max("document.doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+        F.max(F.struct("document.doc_id", "document.row")).alias("keep"), F.count("*").alias("group_size")))
     return done.join(groups, ["blocks", "name"]).select(
-        "document.doc_id", "keep_id", "group_size", F.col("document.doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        "document.doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
+        (F.col("document.row") == F.col("keep.row")).alias("kept"),
         "document.text_sha256", "document.text_hash")
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of equal texts, all columns kept."""
-    return without(docs, duplicate_groups(docs).where("not kept"))
+    keys = cut(duplicate_groups(docs).where("group_size > 1").groupBy("doc_id", "text_hash").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("copies")))
+    left = without(docs, keys.where("not kept"))
+    repeated = keys.where("kept and copies > 1")
+    if repeated.isEmpty():
+        return left
+    # Rows that share their doc_id and text: the keys can't tell them apart, so one of each is taken.
+    once = only(left, repeated).withColumn("_text_hash", text_hash(F.col("text"))).dropDuplicates(["doc_id", "_text_hash"])
+    return without(left, repeated).unionByName(once.drop("_text_hash"))

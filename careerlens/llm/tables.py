@@ -49,9 +49,17 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ``dropped`` has ``doc_id`` and ``text_hash`` (see ``text_hash``).  A missing
     doc_id is matched like a value; the hash keeps rows that share a doc_id apart.
     """
-    gone = dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"))
-    same = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (text_hash(docs["text"]) == gone["_gone_hash"])
-    return docs.join(gone, same, "left_anti")
+    return _matched(docs, dropped, "left_anti")
+
+
+def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``without`` would drop."""
+    return _matched(docs, wanted, "left_semi")
+
+
+def _matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = keys.select(F.col("doc_id").alias("_key_id"), F.col("text_hash").alias("_key_hash"))
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_key_id"]) & (text_hash(docs["text"]) == keys["_key_hash"]), how)
 
 
 def text_hash(text):

@@ -53,13 +53,14 @@ def test_exact_groups_hold_equal_texts(odd, bucket):
     for r in got:
         ids = groups[r.text_sha256]
         assert (r.group_size, r.keep_id) == (len(ids), max((i for i in ids if i is not None), default=None))
-        assert r.kept == (r.doc_id == r.keep_id)
+        assert r.doc_id == r.keep_id or not r.kept
+    assert sorted(r.text_sha256 for r in got if r.kept) == sorted(groups)  # one row of each group
 
 
 def test_dropping_copies_keeps_the_columns_and_one_of_each(odd):
     left = exact_dedup.drop_duplicates(odd)
     assert left.columns == odd.columns
-    assert {lower(r.text) for r in left.collect()} == {lower(x) for _, x in ODD}
+    assert sorted(lower(r.text) for r in left.collect()) == sorted({lower(x) for _, x in ODD})
 
 
 def test_every_difference_within_the_distance_starts_a_chain():
