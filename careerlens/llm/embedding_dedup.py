@@ -10,7 +10,7 @@ partial combination that the best remaining words can't lift over the threshold.
 Several codes even out how many caps a vector falls into.
 
 With the default codes a pair at the default cosine is found with a probability
-of about 0.998, and closer pairs with a higher one.  A pair is counted in the
+of about 0.999, and closer pairs with a higher one.  A pair is counted in the
 first cap it shares, so no pairs leave a task: only a count a vector, and links
 that span the groups.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from careerlens.llm.tables import by_group, components, cut, spread
 
 COSINE = 0.93
-CODES, BLOCKS, WORDS = 12, 2, 128
+CODES, BLOCKS, WORDS = 14, 2, 128
 CAPS = 3  # a vector's caps in each code, on average
 
 

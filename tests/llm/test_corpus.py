@@ -176,6 +176,19 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k and got[k].kept for k in range(301, 308))
 
 
+def test_few_pairs_at_the_least_cosine_share_no_cap():
+    rng = np.random.default_rng(1)
+    codes = [embedding_dedup.Code(64, seed=k) for k in range(embedding_dedup.CODES)]
+    missed = 0
+    for _ in range(4):
+        a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, 5000, 64)))
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b *= np.sqrt(1 - 0.93 ** 2) / np.linalg.norm(b, axis=1, keepdims=True)
+        (row, cap), (other, its) = (embedding_dedup.caps_of(x, codes) for x in (a, 0.93 * a + b))
+        missed += 5000 - len({r for r, _ in {*zip(row, cap)} & {*zip(other, its)}})
+    assert missed < 0.0015 * 20_000
+
+
 def test_toxic_texts_are_told_from_clean_ones(spark):
     rng = random.Random(7)
     bad = ["blarg", "snorf", "gunkel"]  # made-up insults
