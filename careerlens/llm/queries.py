@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careerlens.llm import bpe, embedding_dedup, exact_dedup, licences, packing, passages, sharding, simhash, token_counts, toxicity
+from careerlens.llm import (bpe, divergence, embedding_dedup, exact_dedup, licences, packing, passages, pivot_search, sharding,
+                            simhash, token_counts, toxicity)
 from careerlens.llm.tables import documents
 
 
@@ -87,3 +88,20 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the licence it is, and the licences that its lines state."""
     return licences.licence_scan(documents(spark, source_dir), licences.known_licences(spark))
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that stand out in each."""
+    pairs, terms = divergence.divergence(documents(spark, source_dir))
+    farthest = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "other")
+    pairs = pairs.withColumn("rank", F.row_number().over(farthest))
+    columns = ["lang", "source", "part", "item", "value", "rank"]
+    return (pairs.withColumnRenamed("other", "item").withColumn("part", F.lit("pair")).select(*columns)
+            .unionByName(terms.withColumnRenamed("term", "item").withColumn("part", F.lit("term")).select(*columns)))
+
+
+def top_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 other embeddings with the largest inner products for every 50th one, components in 256ths."""
+    rows = spark.read.parquet(f"{source_dir}/embeddings.parquet").select(
+        "vec_id", pivot_search.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return pivot_search.top_scores(rows, rows.where("vec_id % 50 = 0"), 5)
