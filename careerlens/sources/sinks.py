@@ -31,7 +31,8 @@ def write_csv(
     single_file: bool = False,
 ) -> None:
     """Write ``df`` as UTF-8 CSV with a header, NULL as ``null_text``, text
-    quoted only when needed with inner quotes doubled, and no row numbers.
+    quoted only when needed with inner quotes doubled, white space at the ends
+    of fields kept, and no row numbers.
 
     The rows are sorted by ``order`` with a range-partitioned sort and written
     in parallel as part files whose names follow the order; every part starts
@@ -45,6 +46,7 @@ def write_csv(
     (out.write.mode("overwrite")
         .option("header", True).option("nullValue", null_text).option("emptyValue", '""')
         .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
 
 

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = [
-    "ratings", "education", "tools", "occ2soc", "cip2soc", "wages", "majors",
-    "major_dict", "title_dict", "element_dict", "profile_edits",
-]
-
-
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    for path in glob.glob(f"{source_dir}/*.parquet"):
+        con.execute(f"CREATE VIEW {os.path.basename(path).removesuffix('.parquet')} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
