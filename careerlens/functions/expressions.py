@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from careerlens.settings import NULL_TEXT
 # A plain decimal number: optional sign, digits with an optional fraction.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# A code that a spreadsheet would take for a number.
+PLAIN_CODE = r"^[0-9]+(\.[0-9]+)?\z"
+
 # A rating date: month 01-12, a slash, a four-digit year.
 MONTH_YEAR = r"^(0[1-9]|1[0-2])/([0-9]{4})\z"
 
@@ -25,6 +29,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def all_of(conditions: Sequence[Column]) -> Column:
+    """Whether every one of ``conditions`` holds."""
+    return reduce(Column.__and__, conditions, F.lit(True))
+
+
 def cast_numeric(c: str | Column) -> Column:
     """Text to double; suppression markers ('*', '#'), blanks and any text that
     is not a plain decimal number give NULL instead of an error."""
@@ -99,7 +108,15 @@ def repair_programme_code(c: str | Column) -> Column:
 
 
 def numeric_code_text(c: str | Column) -> Column:
-    """The text a numeric read of a code turns into: '01.0100' read as a number
-    prints as '1.01', and whole numbers lose their '.0'.  Text that isn't a number, such as
-    'NO MATCH', stays.  Use it to match codes from a source that stored them as numbers."""
-    return F.coalesce(F.regexp_replace(_col(c).try_cast("double").cast("string"), r"\.0$", ""), _col(c))
+    """The text a numeric read of a code turns into: '01.0100' read as a number prints as '1.01'.
+
+    Use it as a join key to match codes from a source that stored them as numbers.
+    Only digits, or digits, a point and digits, are a number: zeros at the start, and
+    at the end of the fraction, go.  Equal numbers get equal text however long they
+    are, since nothing is converted.  Any other text stays, white space included, and
+    so matches only itself.
+    """
+    c = _col(c)
+    short = F.regexp_replace(c, r"^0+(?=[0-9])", "")
+    short = F.when(F.contains(short, F.lit(".")), F.regexp_replace(short, r"\.?0*\z", "")).otherwise(short)
+    return F.when(c.rlike(PLAIN_CODE), short).otherwise(c)

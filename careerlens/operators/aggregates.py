@@ -99,6 +99,17 @@ def weighted_quantiles(
     )
 
 
+def complement_sums(df: DataFrame, whole: Sequence[str], values: dict[str, str]) -> DataFrame:
+    """Add, for each row, the sum of a value over all other rows with equal ``whole`` keys.
+
+    ``values`` maps a value column to the new column.  The complement is the total
+    less the row's own value, so rows never meet in pairs.  Use exact types: with
+    doubles a remainder of rounding would stay where no other row is left.
+    """
+    totals = df.groupBy(*whole).agg(*[F.sum(v).alias(out) for v, out in values.items()])
+    return df.join(totals, list(whole)).withColumns({out: F.col(out) - F.col(v) for v, out in values.items()})
+
+
 def _list_struct(order: Sequence[ListOrder], fields: Sequence[str]) -> Column:
     parts = []
     for i, (name, desc) in enumerate(order):

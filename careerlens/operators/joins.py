@@ -11,28 +11,36 @@ from pyspark.sql import functions as F
 def join_on(
     left: DataFrame,
     right: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[str | tuple[str, str]],
     how: str = "left",
     null_safe: bool = False,
+    suffixes: tuple[str, str] = ("_x", "_y"),
 ) -> DataFrame:
-    """Join on same-named keys, keeping the left key columns once.
+    """Join on equal keys, keeping the left key columns once.
 
-    With ``null_safe`` a NULL key matches a NULL key (``<=>``); Spark still plans
-    it as an equi-join.  Leave it off where NULL keys should match nothing: then
-    NULL-keyed rows never meet in one partition.
+    A key is a column name, or a pair of the left and the right table's names for
+    it.  Other columns that both tables have get ``suffixes``, so none is
+    ambiguous.  With ``null_safe`` a NULL key matches a NULL key (``<=>``); Spark
+    still plans it as an equi-join.  Leave it off where NULL keys should match
+    nothing: then NULL-keyed rows never meet in one partition.  In a full or right
+    join the key columns hold the right table's keys where no left row matches.
     """
-    keys = list(keys)
-    if not null_safe:
-        return left.join(right, on=keys, how=how)
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = term if cond is None else cond & term
-    out = left.join(r, cond, how)
+    pairs = [(k, k) if isinstance(k, str) else k for k in keys]
+    ours, theirs = [a for a, _ in pairs], [b for _, b in pairs]
+    if how in ("left_semi", "left_anti"):
+        suffixes = ("", "")
+    shared = {c for c in left.columns if c not in ours} & {c for c in right.columns if c not in theirs}
+    # A right column may also have the name of a left key, and the other way round.
+    others = {c: c + suffixes[1] if c in shared or c in ours else c for c in right.columns if c not in theirs}
+    df = left.select(*[F.col(c).alias(c + suffixes[0] if c in shared else c) for c in left.columns])
+    r = right.select(*[F.col(b).alias(f"_key{n}") for n, b in enumerate(theirs)], *[F.col(c).alias(name) for c, name in others.items()])
+    same = [df[a].eqNullSafe(r[f"_key{n}"]) if null_safe else df[a] == r[f"_key{n}"] for n, a in enumerate(ours)]
+    out = df.join(r, same, how)
     if how in ("left_semi", "left_anti"):
         return out
-    return out.drop(*[f"_r_{k}" for k in keys])
+    if how in ("right", "right_outer", "full", "outer", "full_outer"):
+        out = out.withColumns({a: F.coalesce(df[a], F.col(f"_key{n}")) for n, a in enumerate(ours)})
+    return out.drop(*[f"_key{n}" for n in range(len(ours))])
 
 
 def dictionary_lookup(

@@ -25,15 +25,17 @@ def rows_at_group_max(
     """Rows whose ``value`` equals the largest value of their group; ties all kept.
 
     Unless ``skip_nulls``, a group holding any NULL value yields no rows (the
-    maximum of a set with a missing member is missing).
+    maximum of a set with a missing member is missing).  The maximum is found by an
+    aggregate, which Spark combines map-side, and joined back: no task holds a group.
     """
-    w = Window.partitionBy(*keys)
-    out = df.withColumn("_gmax", F.max(value).over(w))
+    whole = df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
+        F.max(value).alias("_largest"), F.count(F.when(F.col(value).isNull(), 1)).alias("_missing"))
     if not skip_nulls:
-        out = out.withColumn(
-            "_gnull", F.max(F.col(value).isNull().cast("int")).over(w)
-        ).where(F.col("_gnull") == 0).drop("_gnull")
-    return out.where(F.col(value) == F.col("_gmax")).drop("_gmax")
+        whole = whole.where(F.col("_missing") == 0)
+    same = F.col(value) == F.col("_largest")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    return df.join(whole, same, "left_semi")
 
 
 def top_k_with_ties(

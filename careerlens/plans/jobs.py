@@ -9,18 +9,23 @@ which both the file and the returned rows come.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerlens import queries as Q
+from careerlens.operators.ranking import with_position
+from careerlens.operators.reshape import union_labelled
 from careerlens.plans import master as M
 from careerlens.plans import quality as QA
 from careerlens.plans import translation as TR
+from careerlens.schemas import RETURNED_TERMS, TABLES
 from careerlens.session import stage, work_path
 from careerlens.sources import delimited as DL
 from careerlens.sources.sinks import write_csv, write_paragraphs, write_table
+from careerlens.sources.strict import checked_lines, split_lines
 from careerlens.sources.tables import Tables, table_path
 
 
@@ -40,11 +45,14 @@ def major_extract_job(spark: SparkSession, source_dir: str, output_dir: str | No
     """Build the master from the raw tables and write each major's extract
     (occupations needing at most education level 6) to its own folder."""
     out = _out(spark, output_dir, "major_extracts")
-    s = Q.Study(spark, source_dir)
+    return _write_extracts(Q.Study(spark, source_dir), f"{out}/major_extracts")
+
+
+def _write_extracts(s: Q.Study, path: str) -> DataFrame:
+    """One folder per major with its extract rows, which are returned."""
     extracts = M.major_extracts(s.t.majors, s.distinct_master(), master_is_distinct=True)
-    write_table(extracts, f"{out}/major_extracts", partition_by=["major_code"])
-    back = spark.read.schema(extracts.schema).parquet(f"{out}/major_extracts")
-    return back.select(*extracts.columns)
+    write_table(extracts, path, partition_by=["major_code"])
+    return s.t.spark.read.schema(extracts.schema).parquet(path).select(*extracts.columns)
 
 
 def translation_worklist_job(
@@ -74,11 +82,21 @@ def translated_report_job(
     appendix = s.appendix()
     _write_appendix(appendix, f"{out}/appendix")
     paragraphs = TR.major_paragraphs(appendix, s.entry_wage())
-    write_paragraphs(paragraphs, f"{out}/major_paragraphs", "text",
-                     [F.col("major_code"), F.col("major_label")])
+    _write_major_paragraphs(paragraphs, f"{out}/major_paragraphs")
     return paragraphs
 
 
+def _write_major_paragraphs(paragraphs: DataFrame, path: str) -> None:
+    write_paragraphs(paragraphs, path, "text", [F.col("major_code"), F.col("major_label")])
+
+
+def _write_occupation_paragraphs(s: Q.Study, path: str) -> DataFrame:
+    """The paragraphs from the editors' texts in appendix order; their rows are returned."""
+    paragraphs = TR.occupation_paragraphs(s.appendix(), s.t.profile_edits, s.t.major_dict)
+    write_paragraphs(paragraphs, path, "text", [F.col("position")])
+    return paragraphs.drop("position")
+
+
 def _write_appendix(appendix: DataFrame, path: str) -> None:
     """The 17 appendix columns in report order, without the position column."""
     ordered = appendix.orderBy("position").select(*TR.APPENDIX_COLUMNS)
@@ -89,10 +107,7 @@ def edited_report_job(spark: SparkSession, source_dir: str, output_dir: str | No
     """Write the per-occupation paragraphs from the appendix and the editors'
     returned texts, in appendix order; return the paragraph rows."""
     out = _out(spark, output_dir, "edited_report")
-    s = Q.Study(spark, source_dir)
-    paras = TR.occupation_paragraphs(s.appendix(), s.t.profile_edits, s.t.major_dict)
-    write_paragraphs(paras, f"{out}/occupation_paragraphs", "text", [F.col("position")])
-    return paras.drop("position")
+    return _write_occupation_paragraphs(Q.Study(spark, source_dir), f"{out}/occupation_paragraphs")
 
 
 def ratings_validation_job(
@@ -130,27 +145,77 @@ def load_ratings_job(
 
 
 def load_study_job(
-    spark: SparkSession, files: Mapping[str, str], labels: Mapping[str, str], output_dir: str | None = None
+    spark: SparkSession, files: Mapping[str, str], labels: Mapping[str, str], output_dir: str | None = None,
+    null_value: str | None = None,
 ) -> str:
     """Load the delivered files of a study into one folder of typed tables, which every query can read.
 
-    ``files`` maps ratings (a folder), education, tools, occ2soc, cip2soc,
-    majors and wages to their paths; ``labels`` gives each rating file's measure.
-    Returns the folder.
+    ``files`` maps ratings (a folder), education, tools, occ2soc, cip2soc, majors
+    and wages to their paths, and, where reports are to be translated, the three
+    dictionaries and profile_edits; ``labels`` gives each rating file's measure.
+    In CSV files ``null_value`` stands for a missing value, by default an empty
+    field.  Returns the folder.
     """
     out = _out(spark, output_dir, "study_tables")
+
+    def text(name: str) -> Callable[[SparkSession, str], DataFrame]:
+        multi_line = name == "profile_edits"  # the editors' lists hold line breaks
+        return lambda s, path: DL.read_csv_text(s, path, TABLES[name], name, null_value, multi_line)
+
     readers = {
         "ratings": lambda s, path: DL.read_rating_files(s, path, labels),
-        "education": DL.read_education, "tools": DL.read_tools, "occ2soc": DL.read_occupations,
-        "cip2soc": DL.read_crosswalk, "majors": DL.read_majors, "wages": DL.read_wage_file,
+        "education": DL.read_education, "tools": DL.read_tools,
+        **{name: text(name) for name in ("occ2soc", "cip2soc", "majors")},
+        "wages": lambda s, path: DL.read_wage_file(s, path, null_value=null_value),
     }
     if missing := readers.keys() - files.keys():
         raise ValueError(f"no file given for {', '.join(sorted(missing))}")
+    readers |= {name: text(name) for name in ("major_dict", "title_dict", "element_dict", "profile_edits") if name in files}
     for name, read in readers.items():
         write_table(read(spark, files[name]), table_path(out, name))
     return out
 
 
+def delivery_report_job(
+    spark: SparkSession, files: Mapping[str, str], labels: Mapping[str, str], output_dir: str | None = None,
+    null_value: str | None = None,
+) -> DataFrame:
+    """From the delivered files (see ``load_study_job``) to every report, in one run.
+
+    Under ``output_dir``: tables (the loaded study), major_extracts (a folder a
+    major), major_entry_wage, appendix (CSV), major_paragraphs and
+    occupation_paragraphs (text).  Returns the entry-level wages.  What several
+    reports need is computed once.
+    """
+    out = _out(spark, output_dir, "delivery_report")
+    if missing := {"major_dict", "title_dict", "element_dict", "profile_edits"} - files.keys():
+        raise ValueError(f"no file given for {', '.join(sorted(missing))}")
+    s = Q.Study(spark, load_study_job(spark, files, labels, f"{out}/tables", null_value)).stage_shared("top", "major_occupations", "eligible")
+    _write_extracts(s, f"{out}/major_extracts")
+    write_table(s.entry_wage(), f"{out}/major_entry_wage")
+    wage = spark.read.parquet(f"{out}/major_entry_wage").select("major_code", "wage", "wage_band")
+    _write_appendix(s.appendix(), f"{out}/appendix")
+    _write_major_paragraphs(TR.major_paragraphs(s.appendix(), wage), f"{out}/major_paragraphs")
+    _write_occupation_paragraphs(s, f"{out}/occupation_paragraphs")
+    return wage
+
+
+def strict_load_job(spark: SparkSession, files: Mapping[str, str], output_dir: str | None = None) -> DataFrame:
+    """Load tab-separated survey files strictly; ``files`` maps table names to paths.
+
+    Writes one typed table each, and a table ``malformed`` of the lines that don't
+    fit, unchanged and with the reason; returns the latter.
+    """
+    out = _out(spark, output_dir, "strict_tables")
+    malformed = []
+    for name, path in files.items():
+        good, bad = split_lines(checked_lines(spark, path, TABLES[name], name))
+        write_table(good, table_path(out, name))
+        malformed.append(bad)
+    write_table(reduce(DataFrame.union, malformed), table_path(out, "malformed"))
+    return spark.read.parquet(table_path(out, "malformed"))
+
+
 def load_crosswalk_job(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Load the programme-to-SOC crosswalk CSV, every field as text."""
     out = _out(spark, output_dir, "cip2soc_table")
@@ -176,6 +241,24 @@ def load_dictionaries_job(
     return spark.read.schema(d.schema).parquet(out).select(*d.columns)
 
 
+def translation_return_job(
+    spark: SparkSession, source_dir: str, returned_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the translators' returned terms into the dictionaries of ``source_dir``.
+
+    The returned CSV has kind (title, major or element), term and translation.
+    Writes the three merged dictionaries as tables under ``output_dir`` and returns
+    all their rows as (dictionary, lookup_key, translation).  Merging a file again
+    changes nothing.
+    """
+    out = _out(spark, output_dir, "merged_dictionaries")
+    returned = DL.read_csv_text(spark, returned_path, RETURNED_TERMS, "returned terms")
+    merged = TR.merged_dictionaries(Tables(spark, source_dir), returned)
+    for name, rows in merged.items():
+        write_table(rows, table_path(out, name))
+    return TR.dictionary_entries(Tables(spark, out))
+
+
 def majors_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The majors list read as text, as a long (major, slot, code) bridge."""
     return M.major_slots(Tables(spark, source_dir).majors)
@@ -187,6 +270,17 @@ def wage_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def title_index_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the printed appendix's index, one CSV a language in dictionary order, and return its entries."""
+    out = _out(spark, output_dir, "title_index")
+    index = {}
+    for language, entries in TR.title_index_entries(Q.Study(spark, source_dir).appendix()).items():
+        index[language] = with_position(entries, TR.dictionary_order("entry", language))
+        rows = index[language].orderBy("position").select("position", "entry", F.array_join("major_codes", " ").alias("major_codes"))
+        write_csv(rows, f"{out}/{language}")
+    return union_labelled(index, "language").select("language", "position", "entry", "major_codes")
+
+
 def title_worklist_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the title worklist CSV (NULL as NA) and return its rows."""
     out = _out(spark, output_dir, "title_worklist")
@@ -225,7 +319,7 @@ def major_paragraphs_export(spark: SparkSession, source_dir: str, output_dir: st
     out = _out(spark, output_dir, "major_paragraphs")
     s = Q.Study(spark, source_dir).stage_shared()
     rows = TR.major_paragraphs(s.appendix(), s.entry_wage())
-    write_paragraphs(rows, out, "text", [F.col("major_code"), F.col("major_label")])
+    _write_major_paragraphs(rows, out)
     return rows
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careerlens.functions.expressions import repair_programme_code
+from careerlens.functions.expressions import numeric_code_text, repair_programme_code
 from careerlens.operators.reshape import pack_slots
 from careerlens.plans.master import (
     MAJOR_OCCUPATIONS_SQL,
@@ -56,6 +56,17 @@ SELECT major_code, slot, raw, cip_code, cip_code IN (SELECT cip_code FROM cip2so
 """
 
 
+def numeric_code_matches(majors: DataFrame, cip2soc: DataFrame) -> DataFrame:
+    """SOC codes of each filled slot where a source has stored programme codes as numbers ('01.0100' as 1.01).
+
+    Codes that are plain decimal numbers match by value, others only as equal text.
+    A slot without a match keeps one row with NULL soc_code.
+    """
+    reach = cip2soc.select(numeric_code_text("cip_code").alias("_key"), "soc_code").distinct()
+    slots = major_slots(majors).withColumn("_key", numeric_code_text("cip_code"))
+    return slots.join(reach, "_key", "left").select("major_code", "slot", F.col("cip_code").alias("slot_code"), "soc_code")
+
+
 def major_summary(
     majors: DataFrame, cip2soc: DataFrame, major_occ: DataFrame, entry_wage: DataFrame
 ) -> DataFrame:

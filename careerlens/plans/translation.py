@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from careerlens.functions.expressions import render_template
 from careerlens.operators.aggregates import aligned_string_agg, ordered_string_agg
+from careerlens.operators.compare import fill_missing_values
 from careerlens.operators.joins import dictionary_lookup
 from careerlens.operators.ranking import first_per_key, with_position
+from careerlens.operators.reshape import union_labelled
 from careerlens.plans.master import ELIGIBLE_ELEMENTS_SQL, LIST_KEYS, MAJOR_OCCUPATIONS_SQL
 from careerlens.plans.profiles import (
     LIST_COLUMNS,
@@ -26,7 +28,9 @@ from careerlens.plans.profiles import (
     pivot_sql,
     with_bands,
 )
+from careerlens.schemas import DICTIONARIES
 from careerlens.settings import MAJOR_PARAGRAPH, MAX_EDUCATION_LEVEL, OCCUPATION_PARAGRAPH
+from careerlens.sources.tables import Tables
 
 APPENDIX_KEYS = ["major_code", "occ_title", "occ_label", "oj", "pt", "rw", "tot_emp", "a_mean", "a_median"]
 APPENDIX_COLUMNS = (
@@ -158,6 +162,39 @@ def untranslated_terms(
     return counted.join(usable, ["kind", "term"], "left_anti")
 
 
+def dictionary_order(c: str, language: str) -> list[Column]:
+    """Sort keys for text in the dictionary order of ``language`` (an ICU locale such as 'en' or 'zh').
+
+    Text that this order holds equal follows in code-point order.
+    """
+    return [F.collate(F.col(c), language), F.col(c)]
+
+
+def title_index_entries(appendix: DataFrame) -> dict[str, DataFrame]:
+    """By language, each occupation title of the appendix (``entry``) with the majors that lead there."""
+    def entries(title: str) -> DataFrame:
+        return appendix.where(F.col(title).isNotNull()).groupBy(F.col(title).alias("entry")).agg(
+            F.array_sort(F.collect_set("major_code")).alias("major_codes"))
+
+    return {"en": entries("occ_title"), "zh": entries("occ_label")}
+
+
+def merged_dictionaries(tables: Tables, returned: DataFrame) -> dict[str, DataFrame]:
+    """The three dictionaries by table name, with ``returned`` (kind, term, translation) where a term had no translation."""
+    merged = {}
+    for kind, (name, key, value) in DICTIONARIES.items():
+        own = returned.where(F.col("kind") == kind).select(F.col("term").alias(key), F.col("translation").alias(value))
+        merged[name] = fill_missing_values(getattr(tables, name), own, [key], value)
+    return merged
+
+
+def dictionary_entries(tables: Tables) -> DataFrame:
+    """All rows of the three dictionaries as (dictionary, lookup_key, translation), repeats kept."""
+    return union_labelled(
+        {kind: getattr(tables, name).select(F.col(key).alias("lookup_key"), F.col(value).alias("translation"))
+         for kind, (name, key, value) in DICTIONARIES.items()}, "dictionary").select("dictionary", "lookup_key", "translation")
+
+
 def _appendix_sql() -> str:
     k = ", ".join(LIST_KEYS)
     lists = f"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careerlens.operators.compare import changed_values
+from careerlens.plans import demand as D
 from careerlens.plans import lookups as LK
 from careerlens.plans import majors as MJ
 from careerlens.plans import master as M
@@ -18,6 +20,7 @@ from careerlens.plans import profiles as P
 from careerlens.plans import quality as QA
 from careerlens.plans import translation as TR
 from careerlens.plans import wages as W
+from careerlens.schemas import PROFILE_EDITS
 from careerlens.session import stage
 from careerlens.sources.tables import Tables
 
@@ -103,12 +106,15 @@ class Study:
             self.t.title_dict, self.t.major_dict,
         )
 
-
-    def stage_shared(self) -> Study:
-        """Write the major-occupation pairs and eligible element rows once, for
-        jobs that use them in more than one separately executed plan."""
-        self.__dict__["_major_occupations"] = stage(self.major_occupations(), "major_occupations")
-        self.__dict__["_eligible"] = stage(self.eligible(), "eligible_elements")
+    @_once
+    def eligible_occupations(self) -> DataFrame:
+        return D.eligible_occupations(self.major_occupations(), self.requirements())
+
+    def stage_shared(self, *names: str) -> Study:
+        """Write products once, by default the major-occupation pairs and eligible element rows,
+        for jobs that use them in more than one separately executed plan."""
+        for name in names or ("major_occupations", "eligible"):
+            self.__dict__[f"_{name}"] = stage(getattr(self, name)(), name)
         return self
 
 
@@ -253,6 +259,38 @@ def major_element_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.major_element_demand(s.major_occupations(), s.eligible())
 
 
+# Demand ------------------------------------------------------------------------
+
+def element_requirement_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The elements that a major's occupations rank among their top elements more often than other majors' do."""
+    s = Study(spark, source_dir)
+    return D.element_requirement_gap(s.eligible_occupations(), s.top())
+
+
+def element_wage_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per element, what occupations with it among their top elements pay, and what those without it pay."""
+    s = Study(spark, source_dir)
+    return D.element_wage_premium(s.t.occ2soc, s.t.wages, s.top())
+
+
+def major_level_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per major, how many of its occupations need less, as much or more schooling than the programme awards."""
+    s = Study(spark, source_dir)
+    return D.major_level_fit(s.t.majors, s.t.major_levels, s.major_occupations(), s.requirements())
+
+
+def major_technology_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per major, the software and tools that its occupations list and how many list each."""
+    s = Study(spark, source_dir)
+    return D.major_technology_demand(s.eligible_occupations(), s.t.tools)
+
+
+def major_rating_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per major and measure, how many ratings behind its element lists the survey advises to suppress."""
+    s = Study(spark, source_dir)
+    return D.major_rating_quality(s.eligible_occupations(), s.t.ratings)
+
+
 # Profiles and wages ------------------------------------------------------------
 
 def major_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,6 +330,20 @@ def occupation_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.occupation_profiles(M.element_lists(Study(spark, source_dir).occupation_elements()))
 
 
+def profile_edit_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per occupation title, the attributes that changed between two returned editor files."""
+    t = Tables(spark, source_dir)
+    return changed_values(t.profile_edits, t.profile_edits_next, "occ_title", t.profile_edits.columns[1:])
+
+
+PROFILE_EDIT_HISTORY_SQL = "\nUNION ALL\n".join(f"""
+SELECT coalesce(a.occ_title, b.occ_title) AS occ_title, '{c}' AS attribute,
+  CASE WHEN a.occ_title IS NULL THEN 'added' WHEN b.occ_title IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  a.{c} AS old_value, b.{c} AS new_value
+FROM profile_edits a FULL JOIN profile_edits_next b ON a.occ_title = b.occ_title WHERE a.{c} IS DISTINCT FROM b.{c}
+""" for c in PROFILE_EDITS.names[1:])
+
+
 # Translation and reports -------------------------------------------------------
 
 def title_worklist(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,6 +62,11 @@ PROFILE_EDITS = _schema(
     ("knowledge", S), ("skills", S), ("work_activities", S),
 )
 
+#: Terms that come back from translators.
+RETURNED_TERMS = _schema(("kind", S), ("term", S), ("translation", S))
+
+MAJOR_LEVELS = _schema(("major_code", S), ("programme_level", S))
+
 TABLES: dict[str, T.StructType] = {
     "ratings": RATINGS,
     "education": EDUCATION,
@@ -74,4 +79,13 @@ TABLES: dict[str, T.StructType] = {
     "title_dict": TITLE_DICT,
     "element_dict": ELEMENT_DICT,
     "profile_edits": PROFILE_EDITS,
+    "profile_edits_next": PROFILE_EDITS,
+    "major_levels": MAJOR_LEVELS,
+}
+
+#: Each translation dictionary's table, key column and translation column.
+DICTIONARIES = {
+    "title": ("title_dict", "occ_title", "final_translation"),
+    "major": ("major_dict", "major_code", "major_label"),
+    "element": ("element_dict", "element_name", "final_translation"),
 }

@@ -25,6 +25,9 @@ TOP_K = 10
 # Highest required education level a profile may need ("below a bachelor").
 MAX_EDUCATION_LEVEL = 6
 
+# The required-education level that each programme level prepares for.
+LEVEL_CUTOFFS = {"certificate": 3, "associate": 5, "bachelor": 6}
+
 # Experience band under which a profile counts as entry level.
 ENTRY_LEVEL_RW_BELOW = 7
 

@@ -7,7 +7,7 @@ import pytest
 
 from careerlens import queries as Q
 from careerlens.plans import jobs as J
-from careerlens.plans import lookups, majors, master, occupations, profiles, quality, translation, wages
+from careerlens.plans import demand, lookups, majors, master, occupations, profiles, quality, translation, wages
 from oracle import assert_same
 
 CASES = {
@@ -33,6 +33,12 @@ CASES = {
     "eligible_element_lists": (Q.eligible_element_lists, master.ELIGIBLE_ELEMENT_LISTS_SQL),
     "major_extracts": (Q.major_extracts, master.MAJOR_EXTRACTS_SQL),
     "major_element_demand": (Q.major_element_demand, master.MAJOR_ELEMENT_DEMAND_SQL),
+    "element_requirement_gap": (Q.element_requirement_gap, demand.ELEMENT_REQUIREMENT_GAP_SQL),
+    "element_wage_premium": (Q.element_wage_premium, demand.ELEMENT_WAGE_PREMIUM_SQL),
+    "major_level_fit": (Q.major_level_fit, demand.MAJOR_LEVEL_FIT_SQL),
+    "major_technology_demand": (Q.major_technology_demand, demand.MAJOR_TECHNOLOGY_DEMAND_SQL),
+    "major_rating_quality": (Q.major_rating_quality, demand.MAJOR_RATING_QUALITY_SQL),
+    "profile_edit_history": (Q.profile_edit_history, Q.PROFILE_EDIT_HISTORY_SQL),
     "major_profiles": (Q.major_profiles, profiles.MAJOR_PROFILES_SQL),
     "occupation_profiles": (Q.occupation_profiles, profiles.OCCUPATION_PROFILES_SQL),
     "major_entry_wage": (Q.major_entry_wage, profiles.MAJOR_ENTRY_WAGE_SQL),

@@ -140,12 +140,12 @@ def test_numeric_code_text(spark):
     assert [r[0] for r in df.select(numeric_code_text("c")).collect()] == ["1.01", "14"]
 
 
-def test_files_with_swapped_columns_fail_instead_of_loading(spark, scratch):
+def test_files_with_swapped_columns_are_mapped_by_their_own_headers(spark, scratch):
     for name, text in (("a", "id,name\n1,x\n"), ("b", "name,id\ny,2\n")):
         with open(f"{scratch}/{name}.csv", "w") as file:
             file.write(text)
-    with pytest.raises(Exception, match="(?s)header.*id"):
-        DL.read_text_table(spark, scratch, ",", quoted=True, null_value=None).collect()
+    tables = DL.read_text_tables(spark, scratch, ",", quoted=True, null_value=None)
+    assert sorted((r.id, r.name) for table in tables for r in table.collect()) == [("1", "x"), ("2", "y")]
 
 
 def test_wage_file_keeps_decimal_employment(spark, scratch):
