@@ -24,11 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careerlens.llm.tables import by_group, components, cut, spread
+from careerlens.llm.tables import components, cut, spread, uncut
 
 COSINE = 0.93
 CODES, BLOCKS, WORDS = 14, 2, 128
 CAPS = 3  # a vector's caps in each code, on average
+LARGE = 64  # rows of a cell that is compared by itself
 
 
 class Code:
@@ -92,12 +93,53 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return units / np.linalg.norm(units, axis=1, keepdims=True)
 
 
-def _compare(cell: pd.DataFrame, cosine: float) -> list[tuple[int, int, int]]:
-    """Per vector, how many rows it links to; and links that span the cell's groups."""
-    if len(kinds := cell.groupby(["label", "cap", cell["embedding"].map(len)], sort=False)) > 1:  # a hash collision
-        return [row for _, some in kinds for row in _compare(some, cosine)]
+def _unmet(caps: np.ndarray, a: np.ndarray, b: np.ndarray, cap: np.ndarray) -> np.ndarray:
+    """Which pairs of rows ``a``, ``b`` share no cap before ``cap``; pairs that do are counted there."""
+    new = np.ones(len(a), bool)
+    for at in range(0, len(a), 20_000):
+        some = slice(at, at + 20_000)
+        own, its = caps[a[some]], caps[b[some]]
+        own = np.where((own >= 0) & (own < cap[some, None]), own, -1)  # which its caps never hold
+        new[some] = ~(own[:, :, None] == its[:, None, :]).any(axis=(1, 2))
+    return new
+
+
+def _forest(near: np.ndarray) -> np.ndarray:
+    """For each of many small graphs (boolean matrices), the smallest node that each node reaches."""
+    size = near.shape[1]
+    lowest = np.broadcast_to(np.arange(size), near.shape[:2])
+    while True:
+        reached = np.minimum(lowest, np.where(near, lowest[:, None, :], size).min(axis=2))
+        reached = np.take_along_axis(reached, reached, axis=1)
+        if (reached == lowest).all():
+            return lowest
+        lowest = reached
+
+
+def _small_cells(batch: pd.DataFrame, units: np.ndarray, caps: np.ndarray, starts: np.ndarray, size: int, cosine: float) -> Iterator[np.ndarray]:
+    """Rows (a, b, n) for all cells of ``size`` rows at once."""
+    ids, copies, part, other, cap = (batch[x].to_numpy() for x in ("first_id", "copies", "part", "other", "cap"))
+    for at in range(0, len(starts), step := max(1, 2_000_000 // (size * max(size, units.shape[1])))):
+        rows = starts[at:at + step, None] + np.arange(size)
+        near = units[rows] @ units[rows].transpose(0, 2, 1) >= cosine
+        # Two rows of one part meet in the cell of that part alone.
+        near &= (part[rows][:, :, None] != part[rows][:, None, :]) | (part[rows] == other[rows])[:, :1, None]
+        cell, i, j = np.nonzero(np.triu(near, 1))
+        a, b = rows[cell, i], rows[cell, j]
+        new = _unmet(caps, a, b, cap[a])
+        cell, i, j, a, b = (x[new] for x in (cell, i, j, a, b))
+        linked = np.zeros(near.shape, bool)
+        linked[cell, i, j] = linked[cell, j, i] = True
+        node, lowest = np.broadcast_to(np.arange(size), rows.shape), _forest(linked)
+        spans = lowest != node
+        yield np.stack([ids[np.r_[a, b]], ids[np.r_[a, b]], copies[np.r_[b, a]]], axis=1)
+        yield np.stack([ids[rows[spans]], ids[np.take_along_axis(rows, lowest, axis=1)[spans]], np.zeros(spans.sum(), np.int64)], axis=1)
+
+
+def _large_cell(cell: pd.DataFrame, units: np.ndarray, cosine: float) -> np.ndarray:
+    """Rows (a, b, n) for one cell of many rows."""
     ids, copies, part = (cell[x].to_numpy() for x in ("first_id", "copies", "part"))
-    units, cap, alone = _units(cell["embedding"]), cell["cap"].iloc[0], cell["other"].iloc[0] == part[0]
+    cap, alone = cell["cap"].iloc[0], cell["other"].iloc[0] == part[0]
     near = np.zeros((len(ids), len(ids)), bool)
     counts = np.zeros(len(ids), np.int64)
     # Pairs that share an earlier cap are counted there.
@@ -125,7 +167,34 @@ def _compare(cell: pd.DataFrame, cosine: float) -> list[tuple[int, int, int]]:
         reached.extend(rest[hit])
         rest = rest[~hit]
     some = np.flatnonzero(counts)
-    return [*zip(ids[some], ids[some], counts[some]), *links]
+    return np.array([*zip(ids[some], ids[some], counts[some]), *links], np.int64).reshape(-1, 3)
+
+
+def _compared(batches: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFrame]:
+    """Rows (a, b, n): vector a = b links to n rows more; or n is 0 and links lead from a to b.
+
+    Rows come sorted by cell.  Cells of equal size are compared together; only
+    large ones are taken one by one.
+    """
+    for whole in uncut(batches, "cell"):
+        sizes = whole["embedding"].map(len).to_numpy()
+        for width in np.unique(sizes):
+            batch = whole[sizes == width]
+            units = _units(batch["embedding"])
+            # Cells with equal names by a collision of hashes differ in label or cap.
+            keys = batch[["cell", "label", "cap"]].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+            lengths = np.diff(np.r_[starts, len(batch)])
+            most = max(batch["caps"].map(len))
+            caps = np.full((len(batch), most), -2, np.int64)
+            for row, own in enumerate(batch["caps"]):
+                caps[row, :len(own)] = own
+            found = [x for n in np.unique(lengths[(lengths > 1) & (lengths <= LARGE)])
+                     for x in _small_cells(batch, units, caps, starts[lengths == n], n, cosine)]
+            found += [_large_cell(batch.iloc[at:at + n], units[at:at + n], cosine)
+                      for at, n in zip(starts[lengths > LARGE], lengths[lengths > LARGE])]
+            if found:
+                yield pd.DataFrame(np.concatenate(found), columns=["a", "b", "n"])
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -151,7 +220,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     met = (filtered.select("first_id", "label", F.size("embedding").alias("size"), F.explode("caps").alias("cap"))
            .select("first_id", "cap", F.xxhash64("label", "size", "cap").alias("key")))
     cells = spread(met, "key", "first_id", 2_000).join(filtered, "first_id")
-    found = cut(by_group(cells, "cell", lambda cell: _compare(cell, cosine), {"a": "long", "b": "long", "n": "long"}))
+    found = cut(cells.repartition("cell").sortWithinPartitions("cell", "label", "cap")
+                .mapInPandas(lambda x: _compared(x, cosine), "a long, b long, n long"))
     links = cut(found.groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("others")))
     groups = cut(components(found.where("a <> b")).withColumnRenamed("node", "first_id"))
     classes = cut(kinds.join(links, "first_id", "left").join(groups, "first_id", "left").select(

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careerlens.session import checkpoint_dir
+from careerlens.session import checkpoint_dir, stage
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -112,7 +112,7 @@ def by_group(rows: DataFrame, key: str, work: Callable[[pd.DataFrame], Iterable[
     millions of small groups.
     """
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _uncut(batches, key):
+        for batch in uncut(batches, key):
             keys = batch[key].to_numpy()
             edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
             made = [row for at in np.flatnonzero(np.diff(edges) > 1) for row in work(batch.iloc[edges[at]:edges[at + 1]])]
@@ -123,7 +123,7 @@ def by_group(rows: DataFrame, key: str, work: Callable[[pd.DataFrame], Iterable[
     return rows.repartition(key).sortWithinPartitions(key).mapInPandas(walk, kinds)
 
 
-def _uncut(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+def uncut(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """The same rows in batches that end where a group ends."""
     held: list[pd.DataFrame] = []
     for batch in batches:
@@ -154,7 +154,8 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = stars.union(stars.select("b", "a"))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        # Written first: Spark can then split the join where one node has very many neighbours.
+        low = stage(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "lowest-neighbours")
         stars = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = stars.groupBy("a").agg(F.min("b").alias("low"))
         stars = cut(stars.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
