@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careerlens.session import work_path
+from careerlens.session import stage
 
 # An ordering term: column name, "asc" or "desc", and whether NULLs go last.
 Order = tuple[str, str, bool]
@@ -124,11 +124,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     rather than recomputing a sort.  Position = rows in earlier partitions +
     index + 1; only one count per sorted partition is broadcast.
     """
-    spark = df.sparkSession
-    path = work_path(spark, "positions")
-    staged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    staged.write.mode("overwrite").parquet(path)
-    staged = spark.read.parquet(path)
+    staged = stage(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()), "positions")
     part = F.shiftrightunsigned("_rid", 33)
     counts = staged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.withColumn(

@@ -22,7 +22,7 @@ from careerlens.plans import master as M
 from careerlens.plans import quality as QA
 from careerlens.plans import translation as TR
 from careerlens.schemas import RETURNED_TERMS, TABLES
-from careerlens.session import stage, work_path
+from careerlens.session import stage, work_path, working_copies
 from careerlens.sources import delimited as DL
 from careerlens.sources.sinks import write_csv, write_paragraphs, write_table
 from careerlens.sources.strict import checked_lines, split_lines
@@ -116,15 +116,18 @@ def ratings_validation_job(
     """Split ratings into a clean table and a quarantine table with the first
     failed check, plus a count per reason; return the quarantined rows.
 
-    The check is a per-row projection of the immutable input, so each output
-    scans the input and recomputes it: cheaper than writing the checked table
-    once and reading it back three times, since nearly every row is clean."""
+    The check is a per-row projection of the immutable input, so each of the two
+    tables scans the input and recomputes it: cheaper than writing the checked
+    table first, since nearly every row is clean.  Rows are counted in what was
+    written, which for the clean ones reads no more than the files' footers."""
     out = _out(spark, output_dir, "ratings_validation")
     checked = QA.rating_check(Tables(spark, source_dir).ratings)
     write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
     write_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    write_table(checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")), f"{out}/reason_counts")
-    return spark.read.parquet(f"{out}/quarantine")
+    clean, quarantine = (spark.read.parquet(f"{out}/{name}") for name in ("clean", "quarantine"))
+    reasons = clean.select(F.lit(None).cast("string").alias("reason")).union(quarantine.select("reason"))
+    write_table(reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")), f"{out}/reason_counts")
+    return quarantine
 
 
 def load_tsv_job(spark: SparkSession, path: str, kind: str, output_dir: str | None = None) -> DataFrame:
@@ -190,13 +193,15 @@ def delivery_report_job(
     out = _out(spark, output_dir, "delivery_report")
     if missing := {"major_dict", "title_dict", "element_dict", "profile_edits"} - files.keys():
         raise ValueError(f"no file given for {', '.join(sorted(missing))}")
-    s = Q.Study(spark, load_study_job(spark, files, labels, f"{out}/tables", null_value)).stage_shared("top", "major_occupations", "eligible")
-    _write_extracts(s, f"{out}/major_extracts")
-    write_table(s.entry_wage(), f"{out}/major_entry_wage")
-    wage = spark.read.parquet(f"{out}/major_entry_wage").select("major_code", "wage", "wage_band")
-    _write_appendix(s.appendix(), f"{out}/appendix")
-    _write_major_paragraphs(TR.major_paragraphs(s.appendix(), wage), f"{out}/major_paragraphs")
-    _write_occupation_paragraphs(s, f"{out}/occupation_paragraphs")
+    tables = load_study_job(spark, files, labels, f"{out}/tables", null_value)
+    with working_copies(spark):
+        s = Q.Study(spark, tables).stage_shared("top", "major_occupations", "eligible")
+        _write_extracts(s, f"{out}/major_extracts")
+        write_table(s.entry_wage(), f"{out}/major_entry_wage")
+        wage = spark.read.parquet(f"{out}/major_entry_wage").select("major_code", "wage", "wage_band")
+        _write_appendix(s.appendix(), f"{out}/appendix")
+        _write_major_paragraphs(TR.major_paragraphs(s.appendix(), wage), f"{out}/major_paragraphs")
+        _write_occupation_paragraphs(s, f"{out}/occupation_paragraphs")
     return wage
 
 

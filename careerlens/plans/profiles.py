@@ -85,6 +85,26 @@ def major_entry_wage(
     return wage.withColumn("wage_band", wage_band("wage"))
 
 
+def repriced(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The later wage release with each SOC code's employment from the earlier one."""
+    employed = earlier.select("soc_code", "tot_emp").distinct()
+    return later.select("soc_code", "a_mean", "a_median").distinct().join(employed, "soc_code", "left")
+
+
+def wage_release_impact(old: DataFrame, new: DataFrame, same_mix: DataFrame) -> DataFrame:
+    """Entry-level wages per major by two releases, and by the new one's pay with the old employment (``same_mix``).
+
+    repriced_wage less old_wage is what pay changed; new_wage less repriced_wage is
+    what the mix of employment changed.
+    """
+    def named(wages: DataFrame, wage: str, band: str) -> DataFrame:
+        return wages.select("major_code", F.col("wage").alias(wage), F.col("wage_band").alias(band))
+
+    rows = (named(new, "new_wage", "new_band").join(named(old, "old_wage", "old_band"), "major_code", "left")
+            .join(named(same_mix, "repriced_wage", "_"), "major_code", "left"))
+    return rows.select("major_code", "old_wage", "new_wage", "repriced_wage", "old_band", "new_band")
+
+
 # Wage quartiles reported by major_wage_spread: output column -> fraction of employment.
 WAGE_QUARTILES = {"wage_p25": (1, 4), "wage_median": (1, 2), "wage_p75": (3, 4)}
 

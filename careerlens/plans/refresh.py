@@ -1,14 +1,18 @@
 """Keeping stored tables current: the programme master when ratings for some
-occupations arrive later, and the wage table when a new release arrives."""
+occupations arrive later, the wage table when a new release arrives, and the
+history of every rating while deliveries arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from careerlens.functions.expressions import month_year_key
+from careerlens.operators.joins import join_on
 from careerlens.plans import master as M
 from careerlens.plans import occupations as O
-from careerlens.sources.upsert import read_stored, replace_keys, store
+from careerlens.session import stage
+from careerlens.sources.upsert import last_change, read_stored, replace_keys, store
 
 
 class MasterInputs:
@@ -73,3 +77,61 @@ def merge_wage_release(spark: SparkSession, path: str, release: DataFrame) -> No
 
 def read_wage_table(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, ["soc_code"]).select(*WAGE_TABLE_COLUMNS)
+
+
+RATING_KEYS = ["occ_code", "element_id", "scale_id"]
+MONTH_KEYS = [*RATING_KEYS, "month"]
+
+
+def monthly_ratings(ratings: DataFrame) -> DataFrame:
+    """Each rating's value in each month that has rows: the largest one, NULL if all are missing.
+
+    Rows whose date isn't a month and a year are left out.
+    """
+    month = month_year_key("rated_on")
+    dated = ratings.withColumn("month", F.make_date(F.floor(month / 100).cast("int"), month % 100, F.lit(1)))
+    return dated.where(F.col("month").isNotNull()).groupBy(*MONTH_KEYS).agg(F.max("data_value").alias("data_value"))
+
+
+def apply_rating_delivery(spark: SparkSession, path: str, ratings: DataFrame) -> None:
+    """Add a delivery of ratings to the history stored at ``path``, which the first delivery creates.
+
+    The store keeps months, not periods: a late delivery may put a value between two
+    months that held the same one.  Only months whose value the delivery changes are
+    written, so deliveries may arrive in any order and more than once.
+    """
+    new = monthly_ratings(ratings)
+    if last_change(spark, path) is None:
+        store(new, path)
+        return
+    known = read_stored(spark, path, MONTH_KEYS).select(*MONTH_KEYS, F.col("data_value").alias("known"), F.lit(True).alias("stored"))
+    higher = F.col("data_value").isNotNull() & (F.col("known").isNull() | (F.col("data_value") > F.col("known")))
+    changed = stage(join_on(new, known, MONTH_KEYS, null_safe=True).where(F.col("stored").isNull() | higher)
+                    .select(*MONTH_KEYS, "data_value"), "changed_months")
+    if not changed.isEmpty():
+        replace_keys(changed, path, MONTH_KEYS)
+
+
+def rating_periods(months: DataFrame) -> DataFrame:
+    """The periods in which each rating held one value: valid_from up to, not including, valid_to (NULL: still valid)."""
+    by_month = Window.partitionBy(*RATING_KEYS).orderBy("month")
+    starts = (F.row_number().over(by_month) == 1) | ~F.lag("data_value").over(by_month).eqNullSafe(F.col("data_value"))
+    return months.withColumn("_starts", starts).where("_starts").select(
+        *RATING_KEYS, F.col("month").alias("valid_from"), F.lead("month").over(by_month).alias("valid_to"), "data_value")
+
+
+def read_rating_history(spark: SparkSession, path: str) -> DataFrame:
+    return rating_periods(read_stored(spark, path, MONTH_KEYS).select(*MONTH_KEYS, "data_value"))
+
+
+RATING_HISTORY_SQL = """
+WITH m AS (
+  SELECT occ_code, element_id, scale_id, max(data_value) AS data_value,
+    make_date(CAST(rated_on[4:7] AS INTEGER), CAST(rated_on[1:2] AS INTEGER), 1) AS month
+  FROM ratings WHERE regexp_full_match(rated_on, '(0[1-9]|1[0-2])/[0-9]{4}') GROUP BY ALL),
+s AS (SELECT *, row_number() OVER w = 1 OR lag(data_value) OVER w IS DISTINCT FROM data_value AS starts
+      FROM m WINDOW w AS (PARTITION BY occ_code, element_id, scale_id ORDER BY month))
+SELECT occ_code, element_id, scale_id, month AS valid_from,
+  lead(month) OVER (PARTITION BY occ_code, element_id, scale_id ORDER BY month) AS valid_to, data_value
+FROM s WHERE starts
+"""

@@ -40,6 +40,10 @@ def _once(method):
     return wrapper
 
 
+#: Products that several others use and that don't depend on wages.
+WITHOUT_WAGES = ["top", "requirements", "tool_counts", "crosswalk", "major_occupations"]
+
+
 class Study:
     """The study's intermediate products over one source folder, built lazily."""
 
@@ -110,6 +114,14 @@ class Study:
     def eligible_occupations(self) -> DataFrame:
         return D.eligible_occupations(self.major_occupations(), self.requirements())
 
+    def priced(self, wages: DataFrame) -> Study:
+        """The same study with other wages; it shares the products that don't depend on them."""
+        other = Study(self.t.spark, self.t.source_dir)
+        other.t.__dict__["wages"] = wages
+        for name in WITHOUT_WAGES:
+            other.__dict__[f"_{name}"] = getattr(self, name)()
+        return other
+
     def stage_shared(self, *names: str) -> Study:
         """Write products once, by default the major-occupation pairs and eligible element rows,
         for jobs that use them in more than one separately executed plan."""
@@ -305,6 +317,14 @@ def major_entry_wage(spark: SparkSession, source_dir: str) -> DataFrame:
     return Study(spark, source_dir).entry_wage()
 
 
+def wage_release_impact(spark: SparkSession, source_dir: str, earlier: DataFrame) -> DataFrame:
+    """Each major's entry-level wage by an ``earlier`` wage release and by the study's own, and whether pay or employment moved it."""
+    s = Study(spark, source_dir).stage_shared(*WITHOUT_WAGES)
+    later = s.t.wages
+    old, new, same_mix = (s.priced(wages).entry_wage() for wages in (earlier, later, P.repriced(earlier, later)))
+    return P.wage_release_impact(old, new, same_mix)
+
+
 def major_wage_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employment-weighted lower, middle and upper wage quartiles of each major's entry-level
     profile rows, with the spread between the outer two."""

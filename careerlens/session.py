@@ -10,6 +10,9 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +38,27 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/careerlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
+@contextmanager
+def working_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stage`` writes inside this block at its end.
+
+    For jobs whose results are all written by then: a DataFrame made in the block
+    that still reads a staged table can't be used after it.
+    """
+    made: list[str] = []
+    token = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a table under the checkpoint folder and read it back.
 
@@ -43,6 +67,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     read the written files instead of recomputing the upstream joins.
     """
     path = work_path(df.sparkSession, name)
+    if (copies := _copies.get()) is not None:
+        copies.append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

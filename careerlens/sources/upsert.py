@@ -5,7 +5,11 @@ from 0, the first content.  A change holds its new rows, and its keys alone wher
 a key may have lost all of its rows.  Once it is written whole, its number is
 added to the folder ``done`` as a single file; readers pass over changes without
 one.  So a stop at any point loses nothing, and a change applied again leaves the
-same table.  To merge many changes, store what ``read_stored`` gives in a new folder.
+same table.
+
+Reads go through all changes since the last whole one.  After ``MERGE_AFTER`` changes
+the current rows are written as a new whole change, so reads cost about the same
+however long a table has been kept.  Older changes stay on disk, unread.
 """
 
 from __future__ import annotations
@@ -18,22 +22,31 @@ from pyspark.sql import functions as F
 
 CHANGE = "change_no"
 KEY_ONLY = "_key_only"
+WHOLE = "whole"
+MERGE_AFTER = 20
 
 
-def last_change(spark: SparkSession, path: str) -> int | None:
-    """The number of the newest finished change, None where no table is stored."""
+def _changes(spark: SparkSession, path: str) -> tuple[int | None, int | None]:
+    """The numbers of the newest whole change and of the newest change, None where no table is stored."""
     try:
-        return spark.read.schema(f"{CHANGE} int").parquet(f"{path}/done").agg(F.max(CHANGE)).first()[0]
+        done = spark.read.schema(f"{CHANGE} int, {WHOLE} boolean").parquet(f"{path}/done")
+        # Tables stored before changes were merged have one whole change, the first.
+        return done.agg(F.max(F.when(F.coalesce(WHOLE, F.col(CHANGE) == 0), F.col(CHANGE))), F.max(CHANGE)).first()[:]
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e):
-            return None
+            return None, None
         raise
 
 
-def _add(rows: DataFrame, path: str, number: int) -> None:
+def last_change(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest finished change, None where no table is stored."""
+    return _changes(spark, path)[1]
+
+
+def _add(rows: DataFrame, path: str, number: int, whole: bool = False) -> None:
     # Replaces only what a stopped attempt at the same change left.
     rows.write.mode("overwrite").parquet(f"{path}/rows/{CHANGE}={number}")
-    done = rows.sparkSession.range(number, number + 1, 1, 1).select(F.col("id").cast("int").alias(CHANGE))
+    done = rows.sparkSession.range(number, number + 1, 1, 1).select(F.col("id").cast("int").alias(CHANGE), F.lit(whole).alias(WHOLE))
     done.write.mode("append").parquet(f"{path}/done")
 
 
@@ -41,26 +54,42 @@ def store(df: DataFrame, path: str) -> None:
     """Store ``df`` as a new table at ``path``, which must not hold one yet."""
     if last_change(df.sparkSession, path) is not None:
         raise ValueError(f"{path} already holds a stored table")
-    _add(df.withColumn(KEY_ONLY, F.lit(False)), path, 0)
+    _add(df.withColumn(KEY_ONLY, F.lit(False)), path, 0, whole=True)
+
+
+def merge_changes(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Write the current rows as a whole change, from which reads start from now on."""
+    rows = read_stored(spark, path, keys).withColumn(KEY_ONLY, F.lit(False))
+    _add(rows, path, last_change(spark, path) + 1, whole=True)
 
 
-def replace_keys(new_rows: DataFrame, path: str, keys: Sequence[str], replaced_keys: DataFrame | None = None) -> None:
+def replace_keys(
+    new_rows: DataFrame, path: str, keys: Sequence[str], replaced_keys: DataFrame | None = None, merge_after: int | None = MERGE_AFTER
+) -> None:
     """Replace the stored rows of every key in ``new_rows`` and ``replaced_keys`` by ``new_rows``.
 
     A key of ``replaced_keys`` without new rows disappears.  Only the change itself
-    is written.  One job at a time may change a table.
+    is written, and every ``merge_after`` changes (None: never) the merged table.
+    Always pass the same ``keys``.  One job at a time may change a table.
     """
+    spark = new_rows.sparkSession
+    whole, last = _changes(spark, path)
+    if merge_after is not None and last - whole >= merge_after:
+        merge_changes(spark, path, keys)
+        last += 1
     rows = new_rows.withColumn(KEY_ONLY, F.lit(False))
     if replaced_keys is not None:
         gone = replaced_keys.select(*keys).distinct().withColumn(KEY_ONLY, F.lit(True))
         rows = rows.unionByName(gone, allowMissingColumns=True)
-    _add(rows, path, last_change(new_rows.sparkSession, path) + 1)
+    _add(rows, path, last + 1)
 
 
 def read_stored(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current rows: those of each key's newest change.  NULL key parts are equal."""
-    rows = spark.read.parquet(f"{path}/rows").where(F.col(CHANGE) <= last_change(spark, path))
-    newest = (rows.where(F.col(CHANGE) > 0).groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    whole, last = _changes(spark, path)
+    # Only the folders that count are listed and read.
+    rows = spark.read.option("basePath", f"{path}/rows").parquet(*[f"{path}/rows/{CHANGE}={n}" for n in range(whole, last + 1)])
+    newest = (rows.where(F.col(CHANGE) > whole).groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys])
               .agg(F.max(CHANGE).alias("_newest")))
     older = F.col(CHANGE) < F.col("_newest")
     for k in keys:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from careerlens import queries as Q
 from careerlens.plans import jobs as J
 from careerlens.plans import translation as TR
+from careerlens.session import checkpoint_dir
 from careerlens.sources import delimited as DL
 from careerlens.sources.sinks import write_csv
 from careerlens.sources.tables import Tables
@@ -44,8 +45,11 @@ def delivery(spark, data_dir, tmp_path_factory):
 
 def test_all_reports_equal_those_from_the_tables(spark, delivery, scratch):
     source, files, labels = delivery
+    copies = f"{checkpoint_dir(spark).removeprefix('file:')}/careerlens"
+    before = {*glob.glob(f"{copies}/*")}
     for _ in range(2):  # a rerun replaces earlier output
         wage = J.delivery_report_job(spark, files, labels, scratch, null_value="NA")
+    assert {*glob.glob(f"{copies}/*")} == before  # no working copies are left
     assert multiset(wage.collect()) == multiset(Q.major_entry_wage(spark, source).collect())
     extracts = Q.major_extracts(spark, source)
     written = spark.read.schema(extracts.schema).parquet(f"{scratch}/major_extracts").select(*extracts.columns)

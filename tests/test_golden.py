@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from careerlens import schemas
+from careerlens.plans import majors as MJ
 from careerlens.plans import master as M
 from careerlens.plans import occupations as O
 from careerlens.plans import profiles as P
+from careerlens.plans import quality as QA
 from careerlens.plans import translation as TR
 
 NA = None
@@ -76,7 +78,9 @@ def study(spark):
     profiles = P.major_profiles(mo, M.element_lists(eligible))
     appendix = TR.translated_appendix(mo, eligible, element_dict, empty_titles, empty_majors)
     return dict(top=top, req=req, tc=tc, master=master, mo=mo, occ_el=occ_el, profiles=profiles,
-                wage=P.major_entry_wage(profiles), appendix=appendix)
+                wage=P.major_entry_wage(profiles), appendix=appendix, eligible=eligible, ratings=ratings, education=education,
+                tools=tools, occ2soc=occ2soc, cip2soc=cip2soc, wages=wages, majors=majors, element_dict=element_dict,
+                title_dict=empty_titles, major_dict=empty_majors)
 
 
 def by(df, key):
@@ -148,3 +152,52 @@ def test_translated_lists_print_missing_translations_and_keep_report_order(study
     assert analyst.knowledge == "数学,NA,艺术"
     assert [r.occ_title for r in a if r.major_code == "M1"] == ["Clerk", "Analyst", "Builder"]
     assert [r.position for r in a] == list(range(1, len(a) + 1))
+
+
+def test_occupation_coverage(study):
+    got = QA.occupation_coverage(*[study[x] for x in ("occ2soc", "ratings", "education", "tools", "wages")])
+    assert sorted(map(tuple, got.collect())) == [
+        ("A", "S1", 7, 4, 3, True), ("B", "S1", 1, 3, 1, True), ("C", "S2", 1, 3, 0, True),
+        ("D", "S3", 1, 3, 0, False), ("E", "S4", 1, 2, 0, True), ("F", "S5", 1, 3, 0, True)]
+
+
+def test_programme_coverage(study):
+    got = QA.programme_coverage(*[study[x] for x in ("cip2soc", "occ2soc", "ratings", "wages")])
+    assert sorted(map(tuple, got.collect())) == [
+        ("01.0100", 2, 3, 3, 2), ("02.0100", 1, 1, 1, 1), ("03.0100", 1, 1, 1, 0), ("04.0100", 1, 1, 1, 1),
+        ("05.0100", 1, 1, 1, 1), ("06.0100", 1, 0, 0, 0)]
+
+
+def test_major_summary(study):
+    got = MJ.major_summary(*[study[x] for x in ("majors", "cip2soc", "mo", "wage")])
+    assert sorted(map(tuple, got.collect())) == [
+        ("M1", 2, 2, 3, 78000.0, "5万-10万"), ("M2", 1, 1, 1, 50000.0, None), ("M3", 2, 2, 2, None, None),
+        ("M4", 2, 2, 2, None, None), ("M5", 2, 1, 0, None, None)]
+
+
+def test_untranslated_terms(study):
+    got = TR.untranslated_terms(*[study[x] for x in ("eligible", "profiles", "element_dict", "title_dict", "major_dict")])
+    assert sorted(map(tuple, got.collect())) == [
+        ("element", "Balance", 1), ("element", "Directing", 1), ("element", "Law", 1), ("element", "Repair", 1),
+        ("major", "M1", 3), ("major", "M2", 1), ("major", "M3", 2), ("major", "M4", 1),
+        ("title", "Analyst", 1), ("title", "Builder", 1), ("title", "Clerk", 3), ("title", "Dancer", 1), ("title", "Foreman", 1)]
+
+
+def test_major_paragraph(study):
+    text = {r.major_code: r.text for r in TR.major_paragraphs(study["appendix"], study["wage"]).collect()}
+    assert text["M1"] == ("以美国2015年的数据为例，NA所对应的主要就业岗位包括NA,NA,NA。根据美国职业信息库的调查,"
+                          "该专业对应的初级岗位在美国平均工资区间为5万-10万美元。")
+    assert text["M4"].endswith("包括NA。根据美国职业信息库的调查,该专业对应的初级岗位在美国平均工资区间为NA美元。")
+
+
+def test_occupation_paragraph(spark, study):
+    # A made-up edit of one title; the others have none.
+    edits = frame(spark, schemas.PROFILE_EDITS, [dict(
+        occ_title="Foreman", occ_label="工头", rw_band="高级", skills="指挥", knowledge=None, work_activities="巡查,报告")])
+    labels = frame(spark, schemas.MAJOR_DICT, [dict(major_code="M4", major_label="建筑")])
+    rows = TR.occupation_paragraphs(study["appendix"], edits, labels)
+    text = {(r.major_code, r.occ_title): r.text for r in rows.collect()}
+    assert len(text) == 7
+    assert text["M4", "Foreman"] == ("建筑高级\n工头 (Foreman) 所需要的培训时间为NA。该岗位的工作任务包括巡查,报告。"
+                                     "按重要性排列，要求掌握的技能有指挥；知识包括NA。\n")
+    assert text["M2", "Clerk"].startswith("NANA\nNA (Clerk) 所需要的培训时间为NA。")

@@ -1,7 +1,9 @@
 """Stored-table updates, the incremental master and the latest-ratings stream
 on small made-up inputs, compared with a full recomputation."""
 
+import datetime
 import os
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from careerlens import schemas
 from careerlens.plans import master as M
 from careerlens.plans import occupations as O
 from careerlens.plans.refresh import (
-    MasterInputs, apply_ratings_change, merge_wage_release, read_master, read_wage_table,
-    store_master, store_wage_table,
+    MasterInputs, apply_rating_delivery, apply_ratings_change, merge_wage_release, read_master, read_rating_history,
+    read_wage_table, store_master, store_wage_table,
 )
 from careerlens.sources.tables import Tables
 from careerlens.sources.upsert import read_stored, replace_keys, store
@@ -94,3 +96,45 @@ def test_replaced_keys_leave_no_stale_row_and_stopped_changes_do_not_count(spark
     assert multiset(read_stored(spark, path, keys)) == want
     store(read_stored(spark, path, keys), f"{scratch}/merged")
     assert multiset(read_stored(spark, f"{scratch}/merged", keys)) == want
+
+
+def test_merged_changes_read_like_all_changes(spark, scratch):
+    rng = random.Random(3)
+    want = {k: -1 for k in range(8)}
+    store(spark.createDataFrame([*want.items()], "k int, v int"), f"{scratch}/t")
+    for n in range(12):
+        new, gone = {rng.randrange(10): n for _ in range(2)}, rng.randrange(10)
+        keys = spark.createDataFrame([(gone,)], "k int")
+        replace_keys(spark.createDataFrame([*new.items()], "k int, v int"), f"{scratch}/t", ["k"], keys, merge_after=3)
+        want.pop(gone, None)
+        want |= new
+        stored = read_stored(spark, f"{scratch}/t", ["k"])
+        assert {r.k: r.v for r in stored.collect()} == want
+        # However many changes there were, a read lists the last few.
+        assert len({os.path.dirname(x) for x in stored.inputFiles()}) <= 4
+
+
+def brute_force_history(rows):
+    months = {}
+    for occ, element, scale, value, date in rows:
+        if len(date) == 7 and date[:2].isdigit() and 1 <= int(date[:2]) <= 12:
+            own = months.setdefault((occ, element, scale), {})
+            month = datetime.date(int(date[3:]), int(date[:2]), 1)
+            own[month] = max((x for x in (own.get(month), value) if x is not None), default=None)
+    periods = []
+    for key, own in months.items():
+        starts = [m for n, m in enumerate(sorted(own)) if n == 0 or own[m] != own[sorted(own)[n - 1]]]
+        periods += [(*key, a, b, own[a]) for a, b in zip(starts, [*starts[1:], None])]
+    return Counter(periods)
+
+
+def test_rating_history_is_the_same_for_all_orders_of_deliveries(spark, scratch):
+    rng = random.Random(4)
+    rows = [(rng.choice("AB"), rng.choice("xy"), "LV", rng.choice([1.0, 2.0, 2.0, None]), f"{rng.randrange(1, 13):02}/20{rng.randrange(10, 12)}") for _ in range(80)]
+    rows += [("A", "x", "LV", 9.0, "13/2010"), ("A", "x", "LV", 9.0, "1/2010")]
+    table = spark.createDataFrame([(*r, n % 3) for n, r in enumerate(rows)], "occ_code string, element_id string, scale_id string, data_value double, rated_on string, part int")
+    for order in ([0, 1, 2], [2, 0, 2, 1, 0]):
+        path = f"{scratch}/history{len(order)}"
+        for part in order:
+            apply_rating_delivery(spark, path, table.where(F.col("part") == part))
+        assert multiset(read_rating_history(spark, path)) == brute_force_history(rows)
