@@ -20,9 +20,11 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from careerlens.llm.tables import cut, numbered, texts
 from careerlens.session import stage
@@ -32,6 +34,10 @@ END = 0
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The pattern's engine fails on runs of white space some ten times as long.
+LONG_RUN = regex.compile(r"\p{White_Space}{100000,}")
+
+
 @lru_cache(maxsize=1)
 def byte_level_encoding(tokenizer: str) -> tiktoken.Encoding:
     """The byte-level BPE of a tokenizers JSON file's text, merges ranked by id."""
@@ -44,6 +50,23 @@ def byte_level_encoding(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def _library(tokenizer: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer)
+
+
+def token_ids(text: str, tokenizer: str) -> np.ndarray:
+    """The ids of ``text``.  Very long runs of white space are taken out and encoded by themselves."""
+    encoding, made, at = byte_level_encoding(tokenizer), [], 0
+    for run in LONG_RUN.finditer(text) if len(text) >= 100_000 else ():
+        # The last white-space character belongs to the word that follows, unless a special string or nothing does.
+        end = run.end() - (run.end() < len(text) and not text.startswith((*encoding.special_tokens_set,), run.end()))
+        made.append(encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"))
+        made.append(np.array(_library(tokenizer).encode(text[run.start():end], add_special_tokens=False).ids))
+        at = end
+    return np.concatenate([*made, encoding.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end: int = END) -> DataFrame:
     """doc_id, start, length, ids and doc_tokens of each piece of at most ``window`` tokens.
 
@@ -55,10 +78,8 @@ def pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end: int
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = byte_level_encoding(tokenizer)
         for batch in batches:
-            yield batch.map(lambda text: np.append(
-                encoding.encode_to_numpy(text, allowed_special="all"), end).astype("<u4").tobytes())
+            yield batch.map(lambda text: np.append(token_ids(text, tokenizer), end).astype("<u4").tobytes())
 
     rows = texts(docs).select("doc_id", encoded("text").alias("all"))
     tokens = F.octet_length("all").cast("long") / 4
