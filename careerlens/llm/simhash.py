@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careerlens.llm.tables import by_group, components, cut, spread, text_hash, texts, without
+from careerlens.session import stage
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -131,7 +132,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     groups = cut(components(linked(prints, distance)))
     first = (prints.join(groups, F.col("fingerprint") == F.col("node"), "left")
              .withColumn("component", F.coalesce("component", "fingerprint")))
-    lowest = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Written first: Spark can then split the join where one component has very many fingerprints.
+    lowest = stage(first.groupBy("component").agg(F.min("first_id").alias("component_id")), "components")
     named = cut(first.join(lowest, "component").select("fingerprint", "component_id"))
     return rows.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
