@@ -115,8 +115,9 @@ def shortened(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rows = texts(docs).where("doc_id is not null").withColumn("text_hash", text_hash(F.col("text")))
     own = stage(rows.select("doc_id", "text_hash", spans("text").alias("own")).where("size(own.minimiser) > 0"), "super-kmers")
     own = own.select("doc_id", "text_hash", F.col("own.start").alias("starts"), F.posexplode("own.minimiser").alias("at", "minimiser"))
-    shared = cut(own.groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                 .where("a < b").select("minimiser"))
+    # A table keeps no partitioning by minimiser, so Spark can split the join with it where one is very common.
+    shared = stage(own.groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                   .where("a < b").select("minimiser"), "shared-minimisers")
     own = own.select("doc_id", "text_hash", "minimiser", F.col("starts")[F.col("at")].alias("start"),
                      (F.col("starts")[F.col("at") + 1] - F.col("starts")[F.col("at")]).alias("count"))
     suspects = own.join(shared, "minimiser").groupBy("doc_id", "text_hash").agg(
@@ -127,7 +128,7 @@ def shortened(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                .select("doc_id", "text_hash", F.explode(F.arrays_zip("own", "words")).alias("one"))
                .select("doc_id", "text_hash", "one.own.*", "one.words").withColumn("name", F.unhex(F.sha2("words", 256))))
     kinds = stage(strings.groupBy("minimiser", "name", "words").agg(F.min("doc_id").alias("first_id")), "strings")
-    owners = by_group(spread(kinds, "minimiser", "name", 5_000), "cell", lambda cell: _owners(cell, window),
+    owners = by_group(spread(kinds, "minimiser", "name", 5_000, hot=True), "cell", lambda cell: _owners(cell, window),
                       {"minimiser": "long", "name": "binary", "owners": "array<long>"})
     # A string that is alone in its bucket has one first document for all of its windows.
     alone = F.when(F.col("first_id") < F.col("doc_id"), F.sequence(F.lit(0), F.col("count") - 1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careerlens.llm import (bpe, divergence, embedding_dedup, exact_dedup, licences, packing, passages, pivot_search, sharding,
                             simhash, token_counts, toxicity)
-from careerlens.llm.tables import documents
+from careerlens.llm.tables import documents, text_hash
 
 
 def _tokenizer(name: str) -> str:
@@ -70,10 +70,11 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's words, how many lie in passages of earlier documents, and a digest of the others."""
     docs = documents(spark, source_dir)
-    less = passages.shortened(docs).select("doc_id", "n_removed", F.sha2(passages.one_spaced(F.col("text")), 256).alias("less"))
+    less = passages.shortened(docs).select("doc_id", "text_hash", "n_removed", F.sha2(passages.one_spaced(F.col("text")), 256).alias("less"))
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    whole = docs.select("doc_id", words.alias("n_words"), F.sha2(passages.one_spaced(F.col("text")), 256).alias("whole"))
-    return whole.join(less, "doc_id", "left").select(
+    whole = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), words.alias("n_words"),
+                        F.sha2(passages.one_spaced(F.col("text")), 256).alias("whole"))
+    return whole.join(less, ["doc_id", "text_hash"], "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("less", "whole").alias("kept_sha256"))
 
 

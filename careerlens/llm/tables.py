@@ -86,7 +86,7 @@ def numbered(rows: DataFrame, groups: list[str], order: list[str], block_rows: i
             .drop("_block", "_start"))
 
 
-def spread(rows: DataFrame, key: str, member: str, most: int = 20_000) -> DataFrame:
+def spread(rows: DataFrame, key: str, member: str, most: int = 20_000, hot: bool = False) -> DataFrame:
     """Give ``rows`` a ``cell`` such that any two rows of a key share a cell.
 
     Rows that are alone with their key are left out.  A key of up to ``most`` rows is one cell.  A larger one is cut into g parts
@@ -94,10 +94,14 @@ def spread(rows: DataFrame, key: str, member: str, most: int = 20_000) -> DataFr
     has to hold more than two parts.  ``part`` and ``other`` name the two parts
     of the cell, the row's own first; two rows of one part also meet in other
     cells than their own part's, where part and other are equal.
+
+    Where single keys may have very many rows (``hot``), the counts are written
+    first: Spark can then split the join with them, or needs no shuffle for it.
+    ``rows`` is evaluated twice in that case; pass a written table.
     """
     shared = (rows.groupBy(key).count().where("count > 1")
               .select(key, F.ceil(F.col("count") / most).alias("_parts")))
-    return (rows.join(shared, key)
+    return (rows.join(stage(shared, "shared-keys") if hot else shared, key)
             .withColumn("part", F.pmod(F.xxhash64(member), "_parts"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
             .withColumn("cell", F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")))
