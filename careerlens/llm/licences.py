@@ -41,6 +41,10 @@ _NO_HOLDER = (r"(?:notices?|holders?|owners?|ownership|laws?|licen[cs]es?|line|d
               r"|the (?:software|library|program|licen[cs]es))")
 
 
+# Anything on a line but letters and digits of any language.
+_MARKS = r"[^\p{L}\p{N}\n\r\u0085\u2028\u2029]"
+
+
 def full_texts() -> Iterator[tuple[str, str]]:
     """(SPDX identifier, text) of the licences in licences.json, each with every opening, ending and wording in use.
 
@@ -76,13 +80,14 @@ KNOWN = [
 
 def canonical(text: Column) -> Column:
     """The words of a text in one spelling, without its copyright lines and holder's name."""
-    kept = F.regexp_replace(text, rf"(?im)^\W*(?:copyright\b|\(c\)|©)(?!\W+{_NO_HOLDER}\b).*$", " ")
+    kept = F.regexp_replace(text, rf"(?im)^{_MARKS}*(?:copyright\b|\(c\)|©)(?!{_MARKS}+{_NO_HOLDER}\b).*$", " ")
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     # Two spaces between words, so that neighbours are both replaced.
     one = reduce(lambda x, pair: F.replace(x, F.lit(f" {pair[0].replace(' ', '  ')} "), F.lit(f" {pair[1]} ")),
                  SPELLINGS.items(), words)
     # Some licences name the holder in a clause too.
-    one = F.regexp_replace(one, "neither  the  name  of .{1,200}? nor  the  names  of", "neither  the  name  nor  the  names  of")
+    one = F.regexp_replace(one, "neither  the  name  of (?:(?!neither  the  name  of ).)+? nor  the  names  of",
+                           "neither  the  name  nor  the  names  of")
     return F.trim(F.regexp_replace(one, " +", " "))
 
 
