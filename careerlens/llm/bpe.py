@@ -17,13 +17,14 @@ import json
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
-from unicodedata import normalize
+from unicodedata import category, normalize
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from careerlens.llm.tables import texts
 
@@ -44,6 +45,11 @@ class Remembered(dict):
         return found
 
 
+def unassigned(text: str) -> bool:
+    """Whether Python's Unicode tables don't know some character; other tables may be newer and see a letter there."""
+    return not text.isascii() and any(category(x) == "Cn" for x in set(text))
+
+
 class Vocabulary:
     """A word-level BPE vocabulary (tokenizers JSON text) whose words end in a marked symbol."""
 
@@ -59,15 +65,25 @@ class Vocabulary:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]  # written as the characters from 256 on
         self.bytes = {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
+        self._tokenizer = tokenizer
         self._words = regex.compile(told["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
     @cached_property
     def _specials(self) -> regex.Pattern:
         return regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
+    @cached_property
+    def _library(self) -> Callable[[str], list[str]]:
+        """Splits texts by the vocabulary's own library: slower, with character tables of its own."""
+        library, back = Tokenizer.from_str(self._tokenizer), {c: b for b, c in self.bytes.items()}
+        split, normal = library.pre_tokenizer.pre_tokenize_str, library.normalizer.normalize_str
+        return lambda text: [bytes(map(back.__getitem__, word)).decode() for word, _ in split(normal(text))]
+
     def words(self, text: str) -> list[str]:
         """The words of ``text``; special strings stand as they are."""
         if not any(x in text for x in self.special):
+            if unassigned(text):
+                return self._library(text)
             # Sigma is the only letter whose lower case Python picks by its neighbours.
             return self._words.findall(normalize("NFC", text).replace("Σ", "σ").lower())
         parts = self._specials.split(text)
