@@ -29,9 +29,6 @@ from careerlens.llm.bpe import Remembered
 from careerlens.llm.tables import texts
 
 START_LETTERS = 4
-MOST_POSITIVES = 4_000
-MOST_UNLABELLED = 8_000
-MOST_FEATURES = 512
 #: How many standard deviations more often positives must show a feature.
 SIGNIFICANT = 5.0
 _WORD = re.compile(r"\w+")
@@ -71,8 +68,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _telling(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
-    """Features that positives show significantly more often, at most ``MOST_FEATURES``."""
+def _telling(positive: list[np.ndarray], unlabelled: list[np.ndarray], most: int) -> np.ndarray:
+    """The ``most`` features that positives show most significantly more often."""
     kinds, counts = np.unique(np.concatenate([np.unique(x) for x in positive]), return_counts=True)
     other = np.concatenate([np.unique(x) for x in unlabelled])
     other = np.bincount(np.searchsorted(kinds, other[np.isin(other, kinds)]), minlength=len(kinds))
@@ -80,11 +77,11 @@ def _telling(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.nda
     # The standard error of the difference between the two shares.
     error = np.sqrt(share * (1 - share) * (1 / len(positive) + 1 / len(unlabelled))) + 1e-12
     excess = (counts / len(positive) - other / len(unlabelled)) / error
-    best = np.argsort(-excess, kind="stable")[:MOST_FEATURES]
+    best = np.argsort(-excess, kind="stable")[:most]
     return np.sort(kinds[best[(excess[best] > SIGNIFICANT) & (counts[best] > 2)]])
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
+def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, most_features: int = 512,
         steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> Model:
     """Minimise the non-negative risk with the logistic loss, by Adam steps over all rows.
 
@@ -93,7 +90,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
     bias = float(np.log(prior / (1 - prior)))
-    if not positive or not unlabelled or not len(kinds := _telling(positive, unlabelled)):
+    if not positive or not unlabelled or not len(kinds := _telling(positive, unlabelled, most_features)):
         return Model({}, bias)
 
     def matrix(rows: list[np.ndarray]) -> np.ndarray:
@@ -124,12 +121,14 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Model:
+def train(docs: DataFrame, labels: DataFrame, most_positives: int = 4_000, most_unlabelled: int = 8_000,
+          most_features: int = 512) -> Model:
     """Fit a model to texts that ``labels`` (doc_id, toxic) confirm as toxic, and unlabelled ones.
 
-    Only documents that aren't held out are used: up to ``MOST_POSITIVES``
-    toxic and ``MOST_UNLABELLED`` others, drawn by a hash of doc_id.  The labels
-    also give the share of toxic texts.
+    Only documents that aren't held out are used.  The sample is bounded, since it is
+    fitted in one place: up to ``most_positives`` toxic and ``most_unlabelled`` other
+    texts, drawn by a hash of doc_id, and the ``most_features`` features that tell
+    toxic ones best.  The share of toxic texts comes from all labels.
     """
     labels = labels.where(~held_out() & F.col("toxic").isNotNull())
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
@@ -143,7 +142,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
         rows = texts(docs).join(F.broadcast(some), "doc_id").select(extracted("text").alias("own"))
         return [np.frombuffer(own, np.uint32) for own, in rows.collect()]
 
-    return fit(drawn(labels.where("toxic = 1"), MOST_POSITIVES), drawn(docs.where(~held_out()), MOST_UNLABELLED), prior)
+    return fit(drawn(labels.where("toxic = 1"), most_positives), drawn(docs.where(~held_out()), most_unlabelled), prior, most_features)
 
 
 def score(text: str | Column, model: Model) -> Column:
