@@ -261,7 +261,8 @@ def translation_return_job(
     merged = TR.merged_dictionaries(Tables(spark, source_dir), returned)
     for name, rows in merged.items():
         write_table(rows, table_path(out, name))
-    return TR.dictionary_entries(Tables(spark, out))
+    t = Tables(spark, out)
+    return QA.dictionary_entries(t.title_dict, t.major_dict, t.element_dict)
 
 
 def majors_load_job(spark: SparkSession, source_dir: str) -> DataFrame:

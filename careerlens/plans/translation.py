@@ -16,7 +16,6 @@ from careerlens.operators.aggregates import aligned_string_agg, ordered_string_a
 from careerlens.operators.compare import fill_missing_values
 from careerlens.operators.joins import dictionary_lookup
 from careerlens.operators.ranking import first_per_key, with_position
-from careerlens.operators.reshape import union_labelled
 from careerlens.plans.master import ELIGIBLE_ELEMENTS_SQL, LIST_KEYS, MAJOR_OCCUPATIONS_SQL
 from careerlens.plans.profiles import (
     LIST_COLUMNS,
@@ -188,13 +187,6 @@ def merged_dictionaries(tables: Tables, returned: DataFrame) -> dict[str, DataFr
     return merged
 
 
-def dictionary_entries(tables: Tables) -> DataFrame:
-    """All rows of the three dictionaries as (dictionary, lookup_key, translation), repeats kept."""
-    return union_labelled(
-        {kind: getattr(tables, name).select(F.col(key).alias("lookup_key"), F.col(value).alias("translation"))
-         for kind, (name, key, value) in DICTIONARIES.items()}, "dictionary").select("dictionary", "lookup_key", "translation")
-
-
 def _appendix_sql() -> str:
     k = ", ".join(LIST_KEYS)
     lists = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from careerlens import queries as Q
 from careerlens.plans import jobs as J
+from careerlens.plans import quality as QA
 from careerlens.plans import translation as TR
 from careerlens.session import checkpoint_dir
 from careerlens.sources import delimited as DL
@@ -95,5 +96,5 @@ def test_returned_terms_fill_the_dictionaries_once(spark, data_dir, scratch):
     assert left.count() == 0
     again = TR.merged_dictionaries(new, returned.withColumn("translation", F.lit("other")))
     assert {k: multiset(v.collect()) for k, v in again.items()} == {k: multiset(getattr(new, k).collect()) for k in again}
-    had = TR.dictionary_entries(t).where("translation is not null")
+    had = QA.dictionary_entries(t.title_dict, t.major_dict, t.element_dict).where("translation is not null")
     assert not multiset(had.collect()) - multiset(merged.collect())
