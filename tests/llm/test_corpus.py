@@ -121,6 +121,24 @@ def test_word_bpe_matches_the_library(spark, odd):
         assert r.text == library.decode(np.frombuffer(r.ids, "<u4").tolist(), skip_special_tokens=False)
 
 
+def test_usual_words_are_merged_side_by_side_like_one_by_one(monkeypatch):
+    file = vocabulary("word_bpe_49k.json")
+    library, own = Tokenizer.from_file(file), bpe.Vocabulary(bpe.read(file))
+    rng = random.Random(7)
+    # Made-up words; those of more than 64 bytes are merged by the queue.
+    words = ["".join(rng.choice("aaehnorst'é1中") for _ in range(rng.randint(1, 20))) for _ in range(2000)]
+    texts = [" ".join(words), "\n".join(words[:300]), "", "  ", "a" * 64 + " " + "a" * 65 + " b", "a <|endoftext|>"]
+    queued = []
+    merge = bpe.Vocabulary.merge
+    monkeypatch.setattr(bpe.Vocabulary, "merge", lambda self, symbols: queued.append(len(symbols)) or merge(self, symbols))
+    monkeypatch.setattr(bpe, "PIECES", 700)
+    got = own.encode_texts(texts)
+    assert got[-1] is None
+    for text, ids in zip(texts[:-1], got):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert queued == [65]
+
+
 def test_packed_tokens_are_those_of_the_library(spark):
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     rng = random.Random(4)
