@@ -29,6 +29,21 @@ def _readable(text: Column, kind: T.DataType) -> Column:
     return text.isNull() | (text.rlike(pattern) & text.try_cast(kind).isNotNull())
 
 
+def _fitting(names: list[str], schema: T.StructType, null_text: str) -> str:
+    """A pattern of lines that certainly fit: a single test for nearly every line.  Others may fit too, such as those with long numbers."""
+    kinds = {names.index(f.name): f.dataType for f in schema.fields}
+
+    def field(kind: T.DataType | None) -> str:
+        if not isinstance(kind, T.NumericType):
+            return r"[^\t]*+"
+        number = NUMBER[1:-2] if isinstance(kind, (T.DoubleType, T.FloatType)) else "[+-]?[0-9]{1,2}"
+        if isinstance(kind, (T.IntegerType, T.LongType)):
+            number = "[+-]?[0-9]{1,9}"
+        return rf"(?:\Q{null_text}\E|{number})"
+
+    return "^" + r"\t".join(field(kinds.get(n)) for n in range(len(names))) + r"\z"
+
+
 def checked_lines(spark: SparkSession, path: str, schema: T.StructType, source: str, null_text: str = "NA") -> DataFrame:
     """Every line of the files at ``path`` but their headers: the columns of ``schema``, and of MALFORMED.
 
@@ -41,15 +56,18 @@ def checked_lines(spark: SparkSession, path: str, schema: T.StructType, source:
         names = [HEADER_ALIASES.get(n, n) for n in map(normalize_header, header.split("\t"))]
         if missing := [n for n in schema.names if n not in names]:
             raise ValueError(f"{source}: missing required column(s) {', '.join(missing)}")
-        fields, count = F.split("line", "\t", -1), F.size(F.split("line", "\t", -1))
-        values = {f.name: F.nullif(F.get(fields, F.lit(names.index(f.name))), F.lit(null_text)) for f in schema.fields}
+        # Split in a step of its own, so that Spark splits a line once and not for every column.
+        lines = spark.read.text(files).select(F.col("value").alias("line")).where(F.col("line") != header)
+        lines = lines.select("line", F.split("line", "\t", -1).alias("fields"))
+        count = F.size("fields")
+        values = {f.name: F.nullif(F.get("fields", F.lit(names.index(f.name))), F.lit(null_text)) for f in schema.fields}
         numbers = all_of([_readable(values[f.name], f.dataType) for f in schema.fields])
-        reason = (F.when(count < len(names), "too_few_fields").when(count > len(names), "too_many_fields").when(~numbers, "bad_number"))
-        rows = spark.read.text(files).select(F.col("value").alias("line")).where(F.col("line") != header)
-        rows = rows.select("line", reason.alias("reason"), count.alias("n_fields"), F.get(fields, F.lit(0)).alias("first"))
+        reason = (F.when(F.col("line").rlike(_fitting(names, schema, null_text)), F.lit(None).cast("string"))
+                  .when(count < len(names), "too_few_fields").when(count > len(names), "too_many_fields").when(~numbers, "bad_number"))
+        rows = lines.select("line", "fields", reason.alias("reason"))
         parts.append(rows.select(
             *[F.when(F.col("reason").isNull(), values[f.name].try_cast(f.dataType)).alias(f.name) for f in schema.fields],
-            F.struct(F.lit(source).alias("source"), F.col("first").alias("occ_code"), "n_fields", "reason", "line").alias("malformed")))
+            F.struct(F.lit(source).alias("source"), F.get("fields", F.lit(0)).alias("occ_code"), count.alias("n_fields"), "reason", "line").alias("malformed")))
     if not parts:
         raise ValueError(f"{source}: no lines at {path}")
     return reduce(DataFrame.unionByName, parts)

@@ -49,6 +49,16 @@ def test_numbers_are_read_as_written(spark, scratch):
         checked_lines(spark, f"{scratch}/x.txt", schemas.EDUCATION, "education")
 
 
+def test_a_line_is_split_once_and_not_for_every_column(spark, scratch):
+    write(f"{scratch}/r.txt", "\t".join(schemas.RATINGS.names) + "\n" + "\t".join(["1"] * len(schemas.RATINGS)) + "\n")
+    good, _ = split_lines(checked_lines(spark, f"{scratch}/r.txt", schemas.RATINGS, "ratings"))
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert good.count() == 1
+    # Once for the columns, and in the filter only for lines that its first test doesn't settle.
+    projected = "\n".join(x for x in plan.splitlines() if "Filter" not in x)
+    assert projected.count("split(") == 1
+
+
 @pytest.mark.parametrize("language, words", [
     ("en", ["apiary", "Bakery", "cafe", "Cafe", "café", "Éclair maker", "Ecology", "Zoo"]), ("zh", ["八", "工程师", "会计", "教师", "医生"])])
 def test_titles_sort_as_in_a_dictionary(spark, language, words):
