@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careerlens.functions.expressions import month_year_key
-from careerlens.operators.joins import join_on
 from careerlens.plans import master as M
 from careerlens.plans import occupations as O
-from careerlens.session import stage
-from careerlens.sources.upsert import last_change, read_stored, replace_keys, store
+from careerlens.sources.upsert import add_rows, read_combined, read_stored, replace_keys, store
 
 
 class MasterInputs:
@@ -90,26 +88,21 @@ def monthly_ratings(ratings: DataFrame) -> DataFrame:
     """
     month = month_year_key("rated_on")
     dated = ratings.withColumn("month", F.make_date(F.floor(month / 100).cast("int"), month % 100, F.lit(1)))
-    return dated.where(F.col("month").isNotNull()).groupBy(*MONTH_KEYS).agg(F.max("data_value").alias("data_value"))
+    return largest_values(dated.where(F.col("month").isNotNull()))
+
+
+def largest_values(months: DataFrame) -> DataFrame:
+    return months.groupBy(*MONTH_KEYS).agg(F.max("data_value").alias("data_value"))
 
 
 def apply_rating_delivery(spark: SparkSession, path: str, ratings: DataFrame) -> None:
     """Add a delivery of ratings to the history stored at ``path``, which the first delivery creates.
 
     The store keeps months, not periods: a late delivery may put a value between two
-    months that held the same one.  Only months whose value the delivery changes are
-    written, so deliveries may arrive in any order and more than once.
+    months that held the same one.  The largest value of a month counts, so deliveries
+    may arrive in any order and more than once, and adding one doesn't read the store.
     """
-    new = monthly_ratings(ratings)
-    if last_change(spark, path) is None:
-        store(new, path)
-        return
-    known = read_stored(spark, path, MONTH_KEYS).select(*MONTH_KEYS, F.col("data_value").alias("known"), F.lit(True).alias("stored"))
-    higher = F.col("data_value").isNotNull() & (F.col("known").isNull() | (F.col("data_value") > F.col("known")))
-    changed = stage(join_on(new, known, MONTH_KEYS, null_safe=True).where(F.col("stored").isNull() | higher)
-                    .select(*MONTH_KEYS, "data_value"), "changed_months")
-    if not changed.isEmpty():
-        replace_keys(changed, path, MONTH_KEYS)
+    add_rows(monthly_ratings(ratings), path, largest_values)
 
 
 def rating_periods(months: DataFrame) -> DataFrame:
@@ -121,7 +114,7 @@ def rating_periods(months: DataFrame) -> DataFrame:
 
 
 def read_rating_history(spark: SparkSession, path: str) -> DataFrame:
-    return rating_periods(read_stored(spark, path, MONTH_KEYS).select(*MONTH_KEYS, "data_value"))
+    return rating_periods(read_combined(spark, path, largest_values))
 
 
 RATING_HISTORY_SQL = """

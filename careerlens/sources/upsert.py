@@ -10,11 +10,15 @@ same table.
 Reads go through all changes since the last whole one.  After ``MERGE_AFTER`` changes
 the current rows are written as a new whole change, so reads cost about the same
 however long a table has been kept.  Older changes stay on disk, unread.
+
+Where the current rows follow from all rows that ever arrived, in any order and
+however often (such as the largest value of each key), ``add_rows`` adds rows
+without reading the table, and ``read_combined`` combines them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,11 +88,37 @@ def replace_keys(
     _add(rows, path, last + 1)
 
 
+def _rows_since(spark: SparkSession, path: str, whole: int, last: int) -> DataFrame:
+    # Only the folders that count are listed and read.
+    return spark.read.option("basePath", f"{path}/rows").parquet(*[f"{path}/rows/{CHANGE}={n}" for n in range(whole, last + 1)])
+
+
+def add_rows(new_rows: DataFrame, path: str, combine: Callable[[DataFrame], DataFrame], merge_after: int = MERGE_AFTER) -> None:
+    """Add ``new_rows`` to the table at ``path``, which is created if need be.
+
+    ``combine`` gives the current rows of all rows that arrived; combining combined
+    rows with further ones must give the same.  One job at a time may change a table.
+    """
+    spark = new_rows.sparkSession
+    whole, last = _changes(spark, path)
+    if last is None:
+        store(new_rows, path)
+        return
+    if last - whole >= merge_after:
+        last += 1
+        _add(read_combined(spark, path, combine).withColumn(KEY_ONLY, F.lit(False)), path, last, whole=True)
+    _add(new_rows.withColumn(KEY_ONLY, F.lit(False)), path, last + 1)
+
+
+def read_combined(spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current rows of a table that ``add_rows`` keeps."""
+    return combine(_rows_since(spark, path, *_changes(spark, path)).drop(CHANGE, KEY_ONLY))
+
+
 def read_stored(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current rows: those of each key's newest change.  NULL key parts are equal."""
     whole, last = _changes(spark, path)
-    # Only the folders that count are listed and read.
-    rows = spark.read.option("basePath", f"{path}/rows").parquet(*[f"{path}/rows/{CHANGE}={n}" for n in range(whole, last + 1)])
+    rows = _rows_since(spark, path, whole, last)
     newest = (rows.where(F.col(CHANGE) > whole).groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys])
               .agg(F.max(CHANGE).alias("_newest")))
     older = F.col(CHANGE) < F.col("_newest")

@@ -138,3 +138,24 @@ def test_rating_history_is_the_same_for_all_orders_of_deliveries(spark, scratch)
         for part in order:
             apply_rating_delivery(spark, path, table.where(F.col("part") == part))
         assert multiset(read_rating_history(spark, path)) == brute_force_history(rows)
+
+
+def test_deliveries_are_added_without_reading_the_history(spark, scratch, monkeypatch):
+    from careerlens.sources import upsert
+
+    # Made-up ratings, one delivery a month.
+    kind, path = "occ_code string, element_id string, scale_id string, data_value double, rated_on string", f"{scratch}/history"
+    rows = [("A", None, "LV", float(n // 2), f"{n + 1:02}/2010") for n in range(5)]
+    read = []
+    since = upsert._rows_since
+    monkeypatch.setattr(upsert, "_rows_since", lambda *args: read.append(args) or since(*args))
+    for row in rows:
+        apply_rating_delivery(spark, path, spark.createDataFrame([row], kind))
+    assert not read
+    want = brute_force_history(rows)
+    assert multiset(read_rating_history(spark, path)) == want
+    from careerlens.plans.refresh import largest_values, monthly_ratings
+    for row in [*rows, rows[0]]:
+        upsert.add_rows(monthly_ratings(spark.createDataFrame([row], kind)), path, largest_values, merge_after=2)
+    assert multiset(read_rating_history(spark, path)) == want
+    assert len({os.path.dirname(x) for x in read_rating_history(spark, path).inputFiles()}) <= 3
