@@ -12,8 +12,12 @@ from careerlens.schemas import CIP2SOC, RATINGS
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row duplicates removed (NULL equals NULL), values unchanged."""
-    return df.distinct()
+    """Whole-row duplicates removed (NULL equals NULL), values unchanged.
+
+    Rows are shuffled first: few repeat, so removing repeats before the shuffle
+    too would fill the memory of a task with its whole input and spill it.
+    """
+    return df.repartition(*df.columns).distinct()
 
 
 DISTINCT_CROSSWALK_SQL = "SELECT DISTINCT cip_code, cip_title, soc_code, soc_title FROM cip2soc"

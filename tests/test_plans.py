@@ -16,6 +16,7 @@ from careerlens.operators.ranking import first_per_key
 from careerlens.operators.reshape import pivot_values, unpivot_slots
 from careerlens.plans import occupations as O
 from careerlens.plans import profiles as P
+from careerlens.plans.lookups import distinct_rows
 
 QUERIES = sorted(
     n for n, f in inspect.getmembers(Q, inspect.isfunction)
@@ -174,3 +175,11 @@ def test_wage_quartiles_are_ordered_and_exist_where_the_mean_does(spark, data_di
         assert r.wage_spread == r.wage_p75 - r.wage_p25
     mean = {r.major_code: r.wage for r in Q.major_entry_wage(spark, source).collect()}
     assert all(mean[r.major_code] is not None for r in spread)
+
+
+def test_repeated_rows_are_shuffled_before_they_are_removed(spark):
+    # Removing repeats before the shuffle as well would hold, and spill, nearly the whole input of a task.
+    rows = distinct_rows(spark.createDataFrame([("x", 1), ("x", 1), ("x", None), ("x", None), (None, 1)], "a string, b int"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert Counter(map(tuple, rows.collect())) == Counter([("x", 1), ("x", None), (None, 1)])
