@@ -1,10 +1,11 @@
 """Keep the latest-ratings table current while rating files keep arriving.
 
 Rating files land in a folder; a Structured Streaming query reads them in
-batches, keeps the best row per (occupation, element, scale) in its state
-store, and adds each batch's changed keys to a stored table.  Progress and state
-live in the checkpoint folder, so a stopped query resumes where it left off: a
-replayed batch replaces its rows by the same ones.
+batches and adds each batch's best row per (occupation, element, scale) to a
+stored table, which gives the best of all batches when it is read.  The table is
+the stream's only memory of ratings, so the work of a batch doesn't grow with what
+arrived before.  Progress lives in the checkpoint folder, so a stopped query
+resumes where it left off: a batch added twice changes nothing.
 """
 
 from __future__ import annotations
@@ -14,23 +15,22 @@ from pyspark.sql import functions as F
 
 from careerlens.functions.expressions import month_year_key
 from careerlens.schemas import RATINGS
-from careerlens.sources.upsert import last_change, read_stored, replace_keys, store
+from careerlens.sources.upsert import add_rows, last_change, read_combined, store
 
 KEYS = ["occ_code", "element_id", "scale_id"]
 COLUMNS = ["occ_code", "measure", "element_id", "element_name", "scale_id", "data_value", "n_resp", "rated_on"]
 PAYLOAD = [c for c in COLUMNS if c not in KEYS]
-# State store that keeps the per-key state on executor disk instead of the JVM
-# heap; the state grows with the number of (occupation, element, scale) keys.
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
 def best_rating(rows: DataFrame) -> DataFrame:
-    """The latest rating per key as a streaming-safe ``min`` over a sort struct.
+    """The latest rating per key as a ``min`` over a sort struct.
 
     Order: latest readable month/year first (unreadable last), rows with a
     value first, larger value, larger respondent count; remaining ties are
     broken by the other columns, exactly as the batch keep-first does.
+
+    Most keys have few rows, so rows are brought together by key first and sorted
+    once there, not also before the shuffle.
     """
     when = month_year_key("rated_on")
     v, n = F.col("data_value"), F.col("n_resp")
@@ -40,7 +40,7 @@ def best_rating(rows: DataFrame) -> DataFrame:
         n.isNull().alias("_o2n"), (-n).alias("_o2"),
         F.struct(*[F.col(c) for c in PAYLOAD]).alias("_row"),
     )
-    best = rows.groupBy(*KEYS).agg(F.min(sort).alias("_best"))
+    best = rows.repartition(*KEYS).groupBy(*KEYS).agg(F.min(sort).alias("_best"))
     return best.select(*[F.col(c) if c in KEYS else F.col(f"_best._row.{c}").alias(c) for c in COLUMNS])
 
 
@@ -50,7 +50,6 @@ def run_latest_ratings(
     table_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
-    state_store_provider: str | None = ROCKSDB_STATE_STORE,
 ) -> None:
     """Process every rating file now in ``source_folder`` and stop.
 
@@ -58,8 +57,8 @@ def run_latest_ratings(
     skipped and earlier keys are only replaced by better rows.  The stored
     table at ``table_path`` is created empty on the first run.
 
-    ``state_store_provider`` is used for this query only (None keeps the
-    session's); a checkpoint made earlier keeps the provider it was made with.
+    A checkpoint of a stream that kept its ratings in a state store can't be resumed:
+    give a new ``checkpoint_path``.  All files are then read again, which changes nothing.
     """
     if last_change(spark, table_path) is None:
         store(spark.createDataFrame([], RATINGS).select(*COLUMNS), table_path)
@@ -67,26 +66,17 @@ def run_latest_ratings(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source_folder).select(*COLUMNS)
-    previous = spark.conf.get(STATE_STORE_CONF, None)
-    if state_store_provider:
-        spark.conf.set(STATE_STORE_CONF, state_store_provider)
-    try:
-        query = (
-            best_rating(rows).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint_path)
-            .foreachBatch(lambda batch, _: replace_keys(batch.select(*COLUMNS), table_path, KEYS))
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        if previous is None:
-            spark.conf.unset(STATE_STORE_CONF)
-        else:
-            spark.conf.set(STATE_STORE_CONF, previous)
+    query = (
+        rows.writeStream
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(lambda batch, _: add_rows(best_rating(batch), table_path, best_rating))
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def read_latest_ratings(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_stored(spark, table_path, KEYS).select(*COLUMNS)
+    return read_combined(spark, table_path, best_rating)

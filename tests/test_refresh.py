@@ -66,15 +66,14 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch):
 
 
 def test_stream_keeps_its_state_in_rocksdb_and_leaves_the_session_as_it_was(spark, data_dir, scratch):
-    from careerlens.streaming.latest_ratings import ROCKSDB_STATE_STORE, STATE_STORE_CONF
-
+    """The stored table is the only memory of ratings: no state store grows beside it, in RocksDB or elsewhere."""
+    store_conf = "spark.sql.streaming.stateStore.providerClass"
     ratings = Tables(spark, os.path.join(data_dir, "sf0.001")).ratings
     ratings.repartition(2).write.parquet(f"{scratch}/in")
-    before = spark.conf.get(STATE_STORE_CONF, None)
+    before = spark.conf.get(store_conf, None)
     run_latest_ratings(spark, f"{scratch}/in", f"{scratch}/latest", f"{scratch}/ckpt", 1)
-    assert spark.conf.get(STATE_STORE_CONF, None) == before
-    with open(f"{scratch}/ckpt/offsets/0") as f:
-        assert ROCKSDB_STATE_STORE in f.read()
+    assert spark.conf.get(store_conf, None) == before
+    assert os.path.exists(f"{scratch}/ckpt/offsets/0") and not os.path.exists(f"{scratch}/ckpt/state")
     assert multiset(read_latest_ratings(spark, f"{scratch}/latest")) == multiset(O.latest_ratings(ratings))
 
 
