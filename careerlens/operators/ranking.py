@@ -50,7 +50,8 @@ def top_k_with_ties(
     Rows are first counted per group and value, which Spark does map-side, and only
     the ``k`` largest values of a group are ranked.  The ranks are then joined back
     to the rows.  So no task has to hold a group, nor all rows tied at its boundary:
-    a join can be split where one value has many rows.
+    a join can be split where one value has many rows.  The ranks are the small side
+    of that join and are hashed, so the rows needn't be sorted for it.
     """
     rows = df.where(F.col(value).isNotNull())
     largest = Window.partitionBy(*keys).orderBy(F.col(value).desc())
@@ -62,7 +63,7 @@ def top_k_with_ties(
     same = F.col(value) == F.col(f"_kept_{value}")
     for c in keys:
         same &= F.col(c).eqNullSafe(F.col(f"_kept_{c}"))
-    return rows.join(kept, same).select(*df.columns, rank_col)
+    return rows.join(kept.hint("shuffle_hash"), same).select(*df.columns, rank_col)
 
 
 def _sort_key(order: Sequence[Order], dtypes: dict[str, T.DataType]) -> list[Column] | None:
