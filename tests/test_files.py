@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from careerlens import schemas
 from careerlens.sources import delimited as DL
 from careerlens.sources.sinks import write_csv, write_paragraphs
 
@@ -167,3 +168,13 @@ def test_majors_and_occupations_keep_codes_as_text(spark, scratch):
         "007", "Arts, general", " 01.0101", "01.0100", None)
     assert DL.read_occupations(spark, f"{scratch}/occupations.csv").first()[:] == (
         "11-1011.00", 'Chief, "acting"', "11-1011", None)
+
+
+def test_rows_of_rating_files_do_not_look_up_their_file_name(spark, scratch):
+    names = ["a+b %20 [1].txt", "c {2}.txt", "d\\3.txt"]
+    header = "\t".join(f.name for f in schemas.RATINGS.fields if f.name != "measure") + "\n"
+    for n, name in enumerate(names):
+        write(f"{scratch}/in/{name}", header + f"A\te{n}\tName\tLV\t1.5\t5\t0.1\t1\t2\tN\tN\t07/2010\tAnalyst\n")
+    df = DL.read_rating_files(spark, f"{scratch}/in", dict(zip(names, ["Skills", "Knowledge", "Skills"])))
+    assert {(r.element_id, r.measure) for r in df.collect()} == {("e0", "Skills"), ("e1", "Knowledge"), ("e2", "Skills")}
+    assert "file_name" not in df._jdf.queryExecution().optimizedPlan().toString()
