@@ -178,3 +178,16 @@ def test_rows_of_rating_files_do_not_look_up_their_file_name(spark, scratch):
     df = DL.read_rating_files(spark, f"{scratch}/in", dict(zip(names, ["Skills", "Knowledge", "Skills"])))
     assert {(r.element_id, r.measure) for r in df.collect()} == {("e0", "Skills"), ("e1", "Knowledge"), ("e2", "Skills")}
     assert "file_name" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_unquoted_files_are_split_instead_of_parsed(spark, scratch):
+    # Made-up lines: blank ones, short and long ones, text with quotes and a NUL character, and a header further down.
+    write(f"{scratch}/a.txt", "a\tb\tc\n1\t\tNA\n\n\t \t\n \"x\t\\\n'\t#\t \tmore\r\ny\0\t\0\tna")
+    write(f"{scratch}/b.txt", "\na\tb\n1\t2\n")
+    table = DL.read_text_tables(spark, f"{scratch}/a.txt", "\t", quoted=False, null_value="NA")[0]
+    assert table.columns == ["a", "b", "c"]
+    assert [tuple(r) for r in table.collect()] == [
+        ("1", None, None), (' "x', "\\", None), ("'", "#", " "), ("y\0", "\0", "na")]
+    assert "FileScan text" in table._jdf.queryExecution().executedPlan().toString()
+    late = DL.read_text_tables(spark, f"{scratch}/b.txt", "\t", quoted=False, null_value="NA")[0]
+    assert [r.asDict() for r in late.collect()] == [{"a": "1", "b": "2"}]

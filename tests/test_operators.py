@@ -36,6 +36,15 @@ def test_top_k_with_ties_matches_brute_force(spark):
     assert got == want
 
 
+def test_top_k_limits_groups_before_any_shuffle(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), (F.col("id") / 7).alias("v"))
+    plan = top_k_with_ties(df, ["g"], "v", 10)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of the limited groups, and one of each side of the join.
+    assert plan.count("Exchange") == 3
+    partial = next(x for x in plan.splitlines() if "WindowGroupLimit" in x and "Partial" in x)
+    assert "Exchange" not in plan[plan.index(partial):]
+
+
 def test_top_k_plans_a_partial_limit_before_the_shuffle(spark):
     df = spark.createDataFrame([("a", 1.0)], "g string, v double")
     plan = top_k_with_ties(df, ["g"], "v", 10)._jdf.queryExecution().executedPlan().toString()
