@@ -115,12 +115,16 @@ def programme_master(
     requirements: DataFrame,
     tool_counts: DataFrame,
     wages: DataFrame,
+    top_is_distinct: bool = False,
 ) -> DataFrame:
     """One row per (programme, occupation, element name) with the element's
     level, the occupation's requirements and tool counts, and the SOC code's
-    wage rows (repeated wage rows multiply rows; wage text stays raw)."""
+    wage rows (repeated wage rows multiply rows; wage text stays raw).
+
+    Pass ``top_is_distinct`` where ``top`` comes from :func:`element_rows`.
+    """
     m = _occupation_facts(crosswalk_pairs(crosswalk), requirements, tool_counts)
-    m = m.join(element_rows(top), "occ_code", "left")
+    m = m.join(top if top_is_distinct else element_rows(top), "occ_code", "left")
     m = m.join(wages.select("soc_code", *WAGE_COLUMNS), "soc_code", "left")
     return m.select(*MASTER_COLUMNS)
 
@@ -158,6 +162,7 @@ def occupation_elements(
     requirements: DataFrame,
     tool_counts: DataFrame,
     wages: DataFrame,
+    top_is_distinct: bool = False,
 ) -> DataFrame:
     """The master without programme and SOC columns, distinct rows.
 
@@ -166,13 +171,13 @@ def occupation_elements(
     joined once; unmatched programmes add their first SOC code's wage rows.
     Reached rows are distinct by construction (one row per occupation and
     element name and distinct wage row), so only the small unmatched part
-    needs a distinct.
+    needs a distinct.  ``top_is_distinct``: as in :func:`programme_master`.
     """
     w = wages.select("soc_code", *WAGE_COLUMNS).distinct()
     occupations = crosswalk.where(F.col("occ_code").isNotNull()).select(
         "occ_code", "occ_title", "soc_code").distinct()
     reached = _occupation_facts(
-        occupations.join(element_rows(top), "occ_code", "left"), requirements, tool_counts
+        occupations.join(top if top_is_distinct else element_rows(top), "occ_code", "left"), requirements, tool_counts
     ).join(w, "soc_code", "left").select(*OCCUPATION_ELEMENT_COLUMNS)
     unmatched = crosswalk_pairs(crosswalk.where(F.col("occ_code").isNull())).join(w, "soc_code", "left")
     schema = {f.name: f.dataType for f in reached.schema.fields}

@@ -54,6 +54,11 @@ class Study:
     def top(self) -> DataFrame:
         return O.top_elements(self.t.ratings)
 
+    @_once
+    def elements(self) -> DataFrame:
+        """The top elements with one row per occupation and element name."""
+        return M.element_rows(self.top())
+
     @_once
     def requirements(self) -> DataFrame:
         return O.occupation_requirements(self.t.education)
@@ -69,7 +74,7 @@ class Study:
     @_once
     def master(self) -> DataFrame:
         return M.programme_master(
-            self.crosswalk(), self.top(), self.requirements(), self.tool_counts(), self.t.wages
+            self.crosswalk(), self.elements(), self.requirements(), self.tool_counts(), self.t.wages, top_is_distinct=True
         )
 
     @_once
@@ -77,8 +82,8 @@ class Study:
         """The master over distinct wage rows: the same distinct rows as the
         master, without repeats from repeated wage rows."""
         return M.programme_master(
-            self.crosswalk(), self.top(), self.requirements(), self.tool_counts(),
-            self.t.wages.select("soc_code", *M.WAGE_COLUMNS).distinct(),
+            self.crosswalk(), self.elements(), self.requirements(), self.tool_counts(),
+            self.t.wages.select("soc_code", *M.WAGE_COLUMNS).distinct(), top_is_distinct=True,
         )
 
     @_once
@@ -88,7 +93,7 @@ class Study:
     @_once
     def occupation_elements(self) -> DataFrame:
         return M.occupation_elements(
-            self.crosswalk(), self.top(), self.requirements(), self.tool_counts(), self.t.wages
+            self.crosswalk(), self.elements(), self.requirements(), self.tool_counts(), self.t.wages, top_is_distinct=True
         )
 
     @_once

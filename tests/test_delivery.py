@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from careerlens import queries as Q
 from careerlens.plans import jobs as J
+from careerlens.plans import master as M
 from careerlens.plans import quality as QA
 from careerlens.plans import translation as TR
 from careerlens.session import checkpoint_dir
@@ -63,6 +64,36 @@ def test_all_reports_equal_those_from_the_tables(spark, delivery, scratch):
         assert sorted(x.strip("\n") for x in text.split("\n\n") if x.strip("\n")) == sorted(r.text.strip("\n") for r in rows.collect())
 
 
+def test_rankings_and_requirements_are_found_once_for_all_reports(spark, delivery, scratch, monkeypatch):
+    _, files, labels = delivery
+    read, write = {}, J.write_table
+
+    def noted(df, path, **options):
+        read[os.path.basename(path)] = df.inputFiles()
+        write(df, path, **options)
+
+    monkeypatch.setattr(J, "write_table", noted)
+    J.delivery_report_job(spark, files, labels, scratch, null_value="NA")
+    for report in ("major_extracts", "major_entry_wage"):
+        assert read[report] and not [x for x in read[report] if "/ratings.parquet/" in x or "/education.parquet/" in x]
+
+
+def test_element_rows_found_before_give_the_same_master(spark):
+    # Made-up rows: missing codes and names, repeated rows, and a name under two measures.
+    top = spark.createDataFrame([
+        ("A", "Skills", "2", "Reading", 5.0, "01/2010", 1), ("A", "Skills", "2", "Reading", 5.0, "01/2010", 1), ("A", "Abilities", "1", "Reading", 3.0, "01/2010", 1),
+        ("A", "Skills", "3", None, 4.0, None, 2), ("A", "Skills", "4", None, 4.0, "02/2010", 2), (None, "Skills", "2", "Reading", 5.0, "01/2010", 1),
+    ], "occ_code string, measure string, element_id string, element_name string, data_value double, rated_on string, rank int")
+    crosswalk = spark.createDataFrame([("1", "p", "S", "s", "A", "a")] * 2 + [("2", "q", "S", "s", None, None), ("3", "r", None, None, "B", "b")], ", ".join(f"{c} string" for c in M.CROSSWALK_COLUMNS))
+    requirements = spark.createDataFrame([("A", 1, 2, None, 4)], "occ_code string, oj int, pt int, rl int, rw int")
+    tools = spark.createDataFrame([("A", 1, None)], "occ_code string, technology long, tools long")
+    wages = spark.createDataFrame([("S", 5, "*", "1")] * 2 + [(None, 1, "1", "1")], "soc_code string, tot_emp long, a_mean string, a_median string")
+    for build in (M.programme_master, M.occupation_elements):
+        own = build(crosswalk, top, requirements, tools, wages)
+        given = build(crosswalk, M.element_rows(top), requirements, tools, wages, top_is_distinct=True)
+        assert multiset(given.collect()) == multiset(own.collect()) and own.count() > 3
+
+
 def test_a_missing_column_or_file_fails_by_name(spark, delivery, scratch):
     _, files, labels = delivery
     with pytest.raises(ValueError, match="title_dict"):
