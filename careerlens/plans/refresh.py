rating_history_job: combine stored months in sorted order

Symptom: Reading the rating history spills when tasks have little memory.
Evidence: Stored months hardly repeat, yet they were combined in a hash table before and after a first shuffle, then shuffled again and sorted. With 6.9 million ratings, 8 tasks at a time and a 1 GB heap, all three steps spilled.
Fix: Stored rows are shuffled once by rating and sorted once; the months' largest values and the periods both follow from that order.
Effect: at 1 GB of input CPU 1778 -> 1693 s, shuffle 4.88 -> 3.66 GB, spill 0.89 -> 0.00 GB, read 4.68 -> 4.68 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 919 -> 268 MB; at 6 GB of input CPU 7504 -> 7402 s, shuffle 29.96 -> 22.08 GB, spill 10.58 -> 0.00 GB, read 28.28 -> 28.28 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 1804 -> 436 MB; with hot keys, at 1 GB of input CPU 1430 -> 1635 s, shuffle 4.93 -> 3.66 GB, spill 1.27 -> 0.00 GB, read 4.68 -> 4.68 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 885 -> 268 MB.

@@ -95,6 +95,18 @@ def largest_values(months: DataFrame) -> DataFrame:
     return months.groupBy(*MONTH_KEYS).agg(F.max("data_value").alias("data_value"))
 
 
+def largest_stored_values(months: DataFrame) -> DataFrame:
+    """``largest_values`` of stored months, in order of rating and month.
+
+    Each delivery stores a month at most once, so combining rows before the shuffle
+    would fill the memory of a task with its whole input, and no rating can fill a
+    task.  Rows are shuffled by rating and sorted; the largest value, as a struct, is
+    then found in that order without a hash table, and periods need no other shuffle or sort.
+    """
+    largest = F.max(F.struct("data_value")).alias("largest")
+    return months.repartition(*RATING_KEYS).groupBy(*MONTH_KEYS).agg(largest).select(*MONTH_KEYS, "largest.data_value")
+
+
 def apply_rating_delivery(spark: SparkSession, path: str, ratings: DataFrame) -> None:
     """Add a delivery of ratings to the history stored at ``path``, which the first delivery creates.
 
@@ -102,7 +114,7 @@ def apply_rating_delivery(spark: SparkSession, path: str, ratings: DataFrame) ->
     months that held the same one.  The largest value of a month counts, so deliveries
     may arrive in any order and more than once, and adding one doesn't read the store.
     """
-    add_rows(monthly_ratings(ratings), path, largest_values)
+    add_rows(monthly_ratings(ratings), path, largest_stored_values)
 
 
 def rating_periods(months: DataFrame) -> DataFrame:
@@ -114,7 +126,7 @@ def rating_periods(months: DataFrame) -> DataFrame:
 
 
 def read_rating_history(spark: SparkSession, path: str) -> DataFrame:
-    return rating_periods(read_combined(spark, path, largest_values))
+    return rating_periods(read_combined(spark, path, largest_stored_values))
 
 
 RATING_HISTORY_SQL = """

@@ -158,3 +158,19 @@ def test_deliveries_are_added_without_reading_the_history(spark, scratch, monkey
         upsert.add_rows(monthly_ratings(spark.createDataFrame([row], kind)), path, largest_values, merge_after=2)
     assert multiset(read_rating_history(spark, path)) == want
     assert len({os.path.dirname(x) for x in read_rating_history(spark, path).inputFiles()}) <= 3
+
+
+def test_stored_months_are_shuffled_and_sorted_once_for_their_periods(spark, scratch):
+    # Made-up ratings: missing codes and values, a value that isn't a number, and repeated rows.
+    kind = "occ_code string, element_id string, scale_id string, data_value double, rated_on string"
+    rows = [("A", "x", "LV", 1.0, "01/2010"), ("A", "x", "LV", None, "02/2010"), (None, "x", "LV", 2.0, "01/2010"), (None, "x", "LV", 2.0, "01/2010"),
+            ("B", None, "LV", None, "01/2010"), ("B", None, "LV", None, "03/2010"), ("A", "x", "IM", 3.0, "01/2010"), ("A", "x", "IM", -3.0, "02/2010")]
+    later = [("A", "x", "LV", 4.0, "02/2010"), ("A", "x", "LV", 0.5, "01/2010"), ("B", None, "LV", 5.0, "02/2010"), ("C", "x", "LV", float("nan"), "01/2010"), ("C", "x", "LV", 1.0, "01/2010")]
+    for part in (rows, later, rows):
+        apply_rating_delivery(spark, f"{scratch}/history", spark.createDataFrame(part, kind))
+    history = read_rating_history(spark, f"{scratch}/history")
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count(" Sort [") == 1 and "HashAggregate" not in plan
+    number = F.col("data_value").isNull() | ~F.isnan("data_value")
+    assert multiset(history.where(number)) == brute_force_history([*rows, *later[:3]])
+    assert [r.occ_code for r in history.where(~number).collect()] == ["C"]
